@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.timecols import (BUSINESS_OFFSET_HOURS, floor_ts, hour_of, local_date,
                                             local_hour, minute_of, month_of_date, ts_lit)
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _one_hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def minute_heat(events: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def day_to_date(heat: DataFrame, offset_hours: int = BUSINESS_OFFSET_HOURS) -> D
 
 
 def period_delta(series: DataFrame, key: str = "code", bucket: str = "hour",
-                 step=HOUR) -> DataFrame:
+                 step=None) -> DataFrame:
     """Change per key between a bucket and the one ``step`` before it.
 
     A side that is missing counts as zero, so a key that disappears gets a
@@ -85,6 +88,7 @@ def period_delta(series: DataFrame, key: str = "code", bucket: str = "hour",
     last bucket of the series are not emitted. Full outer self-join on the
     shifted bucket (``lag`` would miss keys that vanish).
     """
+    step = _one_hour() if step is None else step
     cur = series.select(key, bucket, F.col("count").alias("__cur"))
     prev = series.select(key, (F.col(bucket) + step).alias(bucket), F.col("count").alias("__prev"))
     last = series.select(F.max(bucket)).scalar()
@@ -96,8 +100,9 @@ def period_delta(series: DataFrame, key: str = "code", bucket: str = "hour",
 
 
 def strict_delta(series: DataFrame, keys: tuple[str, ...] = ("code",), bucket: str = "hour",
-                 step=HOUR) -> DataFrame:
+                 step=None) -> DataFrame:
     """Change only where a key has a count in both a bucket and the one before."""
+    step = _one_hour() if step is None else step
     cur = series.select(*keys, bucket, F.col("count"))
     prev = series.select(*keys, (F.col(bucket) + step).alias(bucket),
                          F.col("count").alias("previous"))
