@@ -47,6 +47,20 @@ def url_string(host: str = "host", uri: str = "uri") -> Column:
     return F.concat(F.coalesce(F.col(host), F.lit("")), F.coalesce(F.col(uri), F.lit("")))
 
 
+def spread_for_matching(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before the CPU-heavy rule chain.
+
+    Only when the input has fewer partitions than the cluster has cores (a
+    scan of one large row group, a small micro-batch); a scan of a large
+    table already has more splits than cores and is left untouched, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2)
+
+
 def _hit(s: Column, rule: Rule) -> Column:
     return F.struct(F.lit(rule.rule_id).alias("rule_id"),
                     F.regexp_extract(s, rule.pattern, 1).alias("token"),
@@ -98,6 +112,6 @@ def with_match(df: DataFrame, rules: list[Rule], how: str = "last", name: str =
     """
     pick = last_match if how == "last" else first_match
     s = "__url"
-    base = df.withColumn(s, url_string(host, uri))
+    base = spread_for_matching(df).withColumn(s, url_string(host, uri))
     out = base.select("*", F.explode(F.array_compact(F.array(pick(F.col(s), rules)))).alias(name))
     return out.drop(s)

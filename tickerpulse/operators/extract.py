@@ -41,7 +41,7 @@ def match_first(clicks: DataFrame, rules: list[R.Rule]) -> DataFrame:
 
 def match_any(clicks: DataFrame, rules: list[R.Rule]) -> DataFrame:
     """Whole click records matched by at least one rule, once each."""
-    return clicks.where(R.any_match(R.url_string(), rules))
+    return R.spread_for_matching(clicks).where(R.any_match(R.url_string(), rules))
 
 
 def rule_coverage(clicks: DataFrame, rules_df: DataFrame, rules: list[R.Rule]) -> DataFrame:
@@ -50,7 +50,7 @@ def rule_coverage(clicks: DataFrame, rules_df: DataFrame, rules: list[R.Rule]) -
     Rules that match nothing are kept with zero counts (right join from the
     rule table), which exposes dead rules.
     """
-    ids = clicks.select(R.all_matches(R.url_string(), rules).alias("ids"))
+    ids = R.spread_for_matching(clicks).select(R.all_matches(R.url_string(), rules).alias("ids"))
     per_rule = (ids.select(F.explode("ids").alias("rule_id"), (F.size("ids") > 1).alias("shared"))
                 .groupBy("rule_id")
                 .agg(F.count(F.lit(1)).alias("matches"), F.count_if("shared").alias("overlapping")))

@@ -142,30 +142,45 @@ def term_lengths(vocabulary: DataFrame) -> list[int]:
     return sorted(ks)
 
 
+def _grams(df: DataFrame, text: str, ks: list[int]) -> DataFrame:
+    """Every substring of ``text`` whose length is one of ``ks`` (as ``term``)."""
+    return (df.withColumn("__k", F.explode(F.array(*[F.lit(k) for k in ks])))
+            .where(F.length(text) >= F.col("__k"))
+            .withColumn("__i", F.explode(F.sequence(F.lit(1), F.length(text) - F.col("__k") + 1)))
+            .withColumn("term", F.substring(F.col(text), F.col("__i"), F.col("__k")))
+            .drop("__k", "__i"))
+
+
 def entity_mentions(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Distinct dictionary terms of each kind found as substrings of an article's text.
 
-    The text is the article's remaining tokens, title first, joined by spaces.
-    Matching is an equi-join of the text's substrings of every length a term
-    has against the vocabulary, so no article x term pairs are formed.
+    The text is the article's remaining tokens, title first, joined by single
+    spaces. A term without white space can only occur inside one token, so
+    those terms are matched against the substrings of the *distinct* tokens
+    (an equi-join, no article x term pairs) and mapped back to articles; the
+    rare terms that contain a space are matched against substrings of the
+    joined texts.
     """
-    ordered = tokens.select("url", F.struct(F.when(F.col("field") == "title", 0).otherwise(1).alias("f"),
-                                            "pos", "term").alias("t"))
-    texts = ordered.groupBy("url").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list("t")), lambda x: x["term"]), " ").alias("text"))
-    ks = term_lengths(vocabulary) or [1]
-    grams = (texts.select("url", "text", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
-             .where(F.length("text") >= F.col("k"))
-             .select("url", "k", F.explode(F.sequence(F.lit(1), F.length("text") - F.col("k") + 1)).alias("i"),
-                     "text")
-             .select("url", F.substring(F.col("text"), F.col("i"), F.col("k")).alias("term"))
-             .distinct())
-    found = grams.join(vocabulary, "term").select("url", "kind", "term").distinct()
-    counts = found.groupBy("url").agg(
+    plain = vocabulary.where(~F.col("term").rlike(r"\s"))
+    spaced = vocabulary.where(F.col("term").rlike(r"\s"))
+    ks = term_lengths(plain) or [1]
+    distinct_tokens = tokens.select(F.col("term").alias("token")).distinct()
+    token_hits = (_grams(distinct_tokens, "token", ks).join(plain, "term")
+                  .select("token", "kind", "term").distinct())
+    found = (tokens.select("url", F.col("term").alias("token")).distinct()
+             .join(token_hits, "token").select("url", "kind", "term"))
+    ks_spaced = term_lengths(spaced)
+    if ks_spaced:
+        ordered = tokens.select("url", F.struct(
+            F.when(F.col("field") == "title", 0).otherwise(1).alias("f"), "pos", "term").alias("t"))
+        texts = ordered.groupBy("url").agg(F.array_join(
+            F.transform(F.sort_array(F.collect_list("t")), lambda x: x["term"]), " ").alias("text"))
+        found = found.unionByName(_grams(texts, "text", ks_spaced).join(spaced, "term")
+                                  .select("url", "kind", "term"))
+    return found.distinct().groupBy("url").agg(
         F.count_if(F.col("kind") == "industry").alias("industries"),
         F.count_if(F.col("kind") == "section").alias("sections"),
         F.count_if(F.col("kind") == "stock").alias("stocks"))
-    return counts
 
 
 def collect_tags(tags: DataFrame) -> DataFrame:
@@ -225,8 +240,14 @@ def rank_shift(current: DataFrame, previous: DataFrame, top: int = 5) -> DataFra
 class NewsPipeline:
     """The hot-word pipeline over one set of articles, stop words and tags."""
 
-    def __init__(self, articles: DataFrame, entity_dict: DataFrame, tags: DataFrame | None = None):
-        self.cleaned = clean_news(articles)
+    def __init__(self, articles: DataFrame, entity_dict: DataFrame, tags: DataFrame | None = None,
+                 materialize_cleaned: bool = True):
+        cleaned = clean_news(articles)
+        if materialize_cleaned:
+            # Decoding and cleaning feed four branches; run them once.
+            from tickerpulse.session import materialize
+            cleaned = materialize(cleaned)
+        self.cleaned = cleaned
         self.articles = tokenisable(self.cleaned)
         self.tokens = tokenise(self.articles, stop_words(entity_dict))
         self.idf = idf(self.tokens, self.articles)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators import alerts, follows, heat
 from tickerpulse.plans.common import minute_heat, table
+from tickerpulse.session import materialize
 
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
@@ -46,4 +47,4 @@ def spike_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """Hour-over-hour jumps of follow, search and visit heat against fixed thresholds."""
     hourly = heat.hourly_heat(minute_heat(spark, root)).select("action", "code", "hour", "count")
     follow = follow_heat_job(spark, root).select(F.lit("follow").alias("action"), "code", "hour", "count")
-    return alerts.spike_alerts(hourly.unionByName(follow))
+    return alerts.spike_alerts(materialize(hourly.unionByName(follow)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.timecols import hour_of
 from tickerpulse.operators import heat, resolve
 from tickerpulse.plans.common import minute_heat, resolved_clicks, table, utc8
+from tickerpulse.session import materialize
 
 
 def minute_heat_job(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +48,8 @@ def day_to_date_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visit_hours(spark: SparkSession, root: str) -> DataFrame:
-    return heat.hourly_heat(minute_heat(spark, root), "visit").select("code", "hour", "count")
+    """Visit heat per code and hour, materialised because deltas read it several times."""
+    return materialize(heat.hourly_heat(minute_heat(spark, root), "visit").select("code", "hour", "count"))
 
 
 def period_delta_job(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +71,7 @@ def instrument_series_job(spark: SparkSession, root: str, code: str | None = Non
                           after: dt.datetime | None = None,
                           before: dt.datetime | None = None) -> DataFrame:
     """One stock's visit series; by default the stock with the most visit heat."""
-    h = minute_heat(spark, root)
+    h = materialize(minute_heat(spark, root))
     chosen = code if code is not None else heat.top_code(h, "visit")
     return heat.instrument_series(h, chosen, after or utc8(2025, 3, 4), before or utc8(2025, 3, 5))
 
@@ -102,9 +104,12 @@ def attach_sectors_job(spark: SparkSession, root: str) -> DataFrame:
 def merge_counts_job(spark: SparkSession, root: str, split: dt.datetime | None = None) -> DataFrame:
     """Minute heat of early arrivals merged additively with that of later arrivals."""
     from tickerpulse.operators.sinks import merge_counts
+    from tickerpulse.functions.timecols import minute_of, ts_lit
     split = split or utc8(2025, 3, 10)
     ev = resolved_clicks(spark, root)
-    from tickerpulse.functions.timecols import ts_lit
-    target = heat.minute_heat(ev.where(F.col("arrival") < ts_lit(split)))
-    inc = heat.minute_heat(ev.where(F.col("arrival") >= ts_lit(split)))
+    by_side = materialize(ev.groupBy("action", "code", minute_of("ts").alias("minute"),
+                                     (F.col("arrival") < ts_lit(split)).alias("early"))
+                          .agg(F.count(F.lit(1)).alias("count")))
+    target = by_side.where(F.col("early"))
+    inc = by_side.where(~F.col("early"))
     return merge_counts(target, inc, ["action", "code", "minute"])

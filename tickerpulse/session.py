@@ -29,6 +29,35 @@ def build_session(app_name: str = "tickerpulse", master: str | None = None,
     return builder.getOrCreate()
 
 
+def ensure_work_root(spark: SparkSession) -> str:
+    """The shared work folder, creating a fresh one only for a local-mode session.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir``; a
+    local-mode session (one machine, where a local folder is the shared
+    folder) without one gets a new temporary folder as its checkpoint dir.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        return shared_work_root(spark)
+    import tempfile
+    root = tempfile.mkdtemp(prefix="tickerpulse-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used for small aggregated tables that a job reads several times, so the
+    expensive scan and rule matching behind them run once, and so that a lost
+    executor does not force recomputation from the raw input.
+    """
+    ensure_work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
@@ -48,4 +77,4 @@ def shared_work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job under the shared work root."""
-    return f"{shared_work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    return f"{ensure_work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
