@@ -88,3 +88,106 @@ def minute_heat(root: str) -> dict:
         k = (h[1], code, minute)
         out[k] = out.get(k, 0) + 1
     return out
+
+
+def listed_codes(root: str) -> set[str]:
+    return {r["code"] for r in rows(root, "instruments") if r["code"] != "000001"}
+
+
+def fuzzy(root: str) -> dict:
+    """(ad, ts, token, rule_id, action, code) -> occurrences, by the older fuzzy lookup."""
+    inst = [r for r in rows(root, "instruments") if r["code"] != "000001"]
+    codes = {r["code"] for r in inst}
+    out: dict = {}
+    for h in rows(root, "scored_hits"):
+        rid, t = h["rule_id"], h["token"]
+        if rid is None or t is None:
+            continue
+        if 1 <= rid <= 42:
+            action = "search"
+        elif 43 <= rid <= 91:
+            action = "visit"
+        else:
+            continue
+        found = []
+        if action == "visit":
+            if t in codes:
+                found = [t]
+        elif len(t) >= 4:
+            c0 = t[0]
+            if "0" <= c0 <= "9":
+                if len(t) >= 6:
+                    found = [r["code"] for r in inst if t in r["code"]]
+            elif c0 == "%":
+                if t.count("%") >= 8:
+                    found = [r["code"] for r in inst if r["name_encoded"] and t.upper() in r["name_encoded"]]
+            elif c0.isascii() and c0.isalpha():
+                found = [r["code"] for r in inst
+                         if r["short_spelling"] and t.lower() in r["short_spelling"].strip().lower()]
+        for code in found:
+            k = (h["ad"], h["ts"], t, rid, action, code)
+            out[k] = out.get(k, 0) + 1
+    return out
+
+
+QUOTED_CODE = re.compile(r'"([0-9]{6})(?=")')
+USER_ID = re.compile(r"\['userid'\]\s*=\s*'([0-9]+)'")
+
+
+def follow_heat(root: str) -> dict:
+    listed = listed_codes(root)
+    out: dict = {}
+    for p in rows(root, "page_snapshots"):
+        hour = p["ts"].replace(minute=0, second=0, microsecond=0)
+        for code in QUOTED_CODE.findall(p["content"] or ""):
+            if code in listed:
+                out[(code, hour)] = out.get((code, hour), 0) + 1
+    return out
+
+
+def relay_validation(root: str) -> dict:
+    out = {}
+    lo = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(2101, 1, 1, tzinfo=dt.timezone.utc)
+    for r in rows(root, "relay_lines"):
+        parts = r["line"].split("\t")
+        reason, ts = None, None
+        if len(parts) != 12:
+            reason = "field_count"
+        else:
+            f = parts[1]
+            if not re.fullmatch(r"[0-9]+", f) or int(f) > 2**63 - 1:
+                reason = "bad_ts"
+            else:
+                t = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=int(f))
+                if t < lo or t >= hi:
+                    reason = "bad_ts"
+                else:
+                    ts = t
+        out[r["offset"]] = (len(parts), reason is None, reason, ts)
+    return out
+
+
+def sequence_audit(root: str) -> dict:
+    by_part: dict = {}
+    for r in rows(root, "relay_lines"):
+        by_part.setdefault(r["partition"], set()).add(r["offset"])
+    out = {}
+    for p, offs in by_part.items():
+        s = sorted(offs)
+        span = s[-1] - s[0] + 1
+        gap = max([b - a - 1 for a, b in zip(s, s[1:])] or [0])
+        out[p] = (len(s), span, span - len(s), gap, gap > 20)
+    return out
+
+
+def rule_coverage(root: str) -> dict:
+    rules = compiled_rules(root)
+    counts = {rid: [0, 0] for rid, _, _ in rules}
+    for c in rows(root, "click_log"):
+        ms = matches(url(c), rules)
+        for rid, _, _ in ms:
+            counts[rid][0] += 1
+            if len(ms) > 1:
+                counts[rid][1] += 1
+    return {k: tuple(v) for k, v in counts.items()}
