@@ -48,7 +48,7 @@ def classify_by_era(hits: DataFrame, switch: dt.date = dt.date(2016, 6, 13),
     """
     day = local_date("ts", offset_hours)
     rid = F.col("rule_id")
-    first = F.substring(rid.cast("string"), 1, 1).cast("int")
+    first = F.substring(rid.cast("string"), 1, 1).try_cast("int")
     old = F.when(first.between(0, 5), F.lit("visit")).when(first.between(6, 9), F.lit("search"))
     new = F.when(rid.between(0, 41), F.lit("search")).when(rid.between(42, 95), F.lit("visit"))
     action = F.when(rid.isNull(), F.lit(None)).when(day < F.lit(switch), old).otherwise(new)
