@@ -191,3 +191,29 @@ def rule_coverage(root: str) -> dict:
             if len(ms) > 1:
                 counts[rid][1] += 1
     return {k: tuple(v) for k, v in counts.items()}
+
+
+def news_tokens(root: str) -> dict:
+    """(url, field, pos) -> term, by the documented cleaning and tokenising rules."""
+    stops = {r["name"].strip() for r in rows(root, "entity_dict") if r["kind"] == "stop"}
+    markers = ("/*正文内嵌内容*/", "container", "title : {", "var ", "宋体")
+    out = {}
+    for a in rows(root, "news_articles"):
+        raw = a["content"] or b""
+        try:
+            text = raw.decode("utf-8")
+        except UnicodeDecodeError:
+            text = raw.decode("gbk", errors="replace")
+        body = re.sub(r"&[a-zA-Z]{1,10}", "", text)
+        body = re.sub(r"<[^>]*>", "", body)
+        body = re.sub(r"[\r\n\t]", "", body)
+        if body == "" or any(m in body for m in markers):
+            continue
+        if "http" in a["title"] or "http" in body:
+            continue
+        for field, s in (("title", a["title"]), ("body", body)):
+            s = re.sub(r"\[.*\]", "", s, flags=re.S)
+            for i, tok in enumerate(s.split(), start=1):
+                if tok not in stops:
+                    out[(a["url"], field, i)] = tok
+    return out
