@@ -1,0 +1,75 @@
+"""Headerless binary Avro click messages decoded into the ten-column click table.
+
+The writer schema is a flat record: ``ad``, ``ts`` (long, epoch ms), ``host``,
+``uri``, ``referrer``, ``srcip``, ``dstip``, ``ua``, ``cookie``, ``accept``;
+every string field is a union of null and string. Spark's ``from_avro`` needs
+the separate ``spark-avro`` package; without it, an Arrow-batched pandas UDF
+reads the record's binary encoding (zig-zag varints and length-prefixed
+UTF-8), which is all this flat schema uses. ``CLICK_AVRO_SCHEMA`` is the schema
+to hand to ``from_avro`` where that package is installed.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+CLICK_FIELDS = ("ad", "ts", "host", "uri", "referrer", "srcip", "dstip", "ua", "cookie", "accept")
+
+CLICK_AVRO_SCHEMA = json.dumps({
+    "type": "record", "name": "Click",
+    "fields": [{"name": f, "type": "long" if f == "ts" else ["null", "string"]} for f in CLICK_FIELDS],
+})
+
+_STRUCT = T.StructType([T.StructField(f, T.LongType() if f == "ts" else T.StringType())
+                        for f in CLICK_FIELDS])
+
+
+def _varint(buf: bytes, i: int) -> tuple[int, int]:
+    shift = result = 0
+    while True:
+        b = buf[i]
+        i += 1
+        result |= (b & 0x7F) << shift
+        if not b & 0x80:
+            return (result >> 1) ^ -(result & 1), i
+        shift += 7
+
+
+def _decode(buf) -> dict | None:
+    if buf is None:
+        return None
+    buf = bytes(buf)
+    out, i = {}, 0
+    try:
+        for f in CLICK_FIELDS:
+            if f == "ts":
+                out[f], i = _varint(buf, i)
+                continue
+            branch, i = _varint(buf, i)
+            if branch == 0:
+                out[f] = None
+                continue
+            n, i = _varint(buf, i)
+            out[f] = buf[i:i + n].decode("utf-8")
+            i += n
+    except (IndexError, UnicodeDecodeError):
+        return None
+    return out if i == len(buf) else None
+
+
+@F.pandas_udf(_STRUCT)
+def _decode_clicks(messages: pd.Series) -> pd.DataFrame:
+    rows = [_decode(m) or dict.fromkeys(CLICK_FIELDS) for m in messages]
+    return pd.DataFrame(rows, columns=list(CLICK_FIELDS))
+
+
+def ingest_avro(messages: DataFrame, column: str = "value") -> DataFrame:
+    """One click row per message; ``ts`` becomes a timestamp."""
+    d = messages.select(_decode_clicks(F.col(column)).alias("c"))
+    return d.select(*[F.timestamp_millis("c.ts").alias("ts") if f == "ts" else F.col(f"c.{f}").alias(f)
+                      for f in CLICK_FIELDS])
