@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same files."""
+"""Jobs compared with their expected-result SQL run by DuckDB over the same files."""
 
 import datetime as dt
 import math

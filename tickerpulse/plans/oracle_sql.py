@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for jobs whose result plain SQL can state.
+"""Expected-result SQL, in DuckDB's dialect, for jobs whose result plain SQL can state.
 
 Each constant is a full query over views named after the input tables
 (``scored_hits``, ``relay_lines``, ``news_tags``, ...). Business days are
