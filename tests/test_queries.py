@@ -81,3 +81,18 @@ def test_keyed_messages_have_unique_keys(spark, odd):
         table, ttl, key, value = r.message.split("\x01")
         assert (table, ttl, key) == ("hits", "1", r.key)
         assert len(value.split("\t")) == 3
+
+
+def test_follow_totals_and_month_table_laws(spark, sf):
+    heat_total = sum(r["count"] for r in follow_jobs.follow_heat_job(spark, sf).collect())
+    assert sum(r.total for r in follow_jobs.follow_hourly_totals_job(spark, sf).collect()) == heat_total
+    # Deltas telescope: per stock, the month table's days sum to its final hourly count, which is
+    # zero once the stock has vanished (the deltas end with the vanishing row).
+    deltas = follow_jobs.hourly_follow_job(spark, sf).collect()
+    last = {}
+    for r in sorted(deltas, key=lambda r: r.hour):
+        last[r.code] = r["count"]
+    month = {}
+    for r in follow_jobs.follow_month_matrix_job(spark, sf).collect():
+        month[r.code] = month.get(r.code, 0) + sum(r.days.values())
+    assert month == last

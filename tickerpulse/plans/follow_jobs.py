@@ -48,3 +48,18 @@ def spike_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     hourly = heat.hourly_heat(minute_heat(spark, root)).select("action", "code", "hour", "count")
     follow = follow_heat_job(spark, root).select(F.lit("follow").alias("action"), "code", "hour", "count")
     return alerts.spike_alerts(materialize(hourly.unionByName(follow)))
+
+
+def follow_hourly_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Follow occurrences over all listed stocks per hour, kept only when positive."""
+    f = follow_heat_job(spark, root)
+    return f.groupBy("hour").agg(F.sum("count").alias("total")).where(F.col("total") > 0)
+
+
+def follow_month_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Month table of follows: per month and stock, each business day's summed
+    hour-over-hour deltas (the follow job adds deltas, not counts)."""
+    deltas = hourly_follow_job(spark, root)
+    as_heat = deltas.select(F.lit("follow").alias("action"), "code", F.col("hour").alias("minute"),
+                            F.col("delta").alias("count"))
+    return heat.month_matrix(as_heat)
