@@ -217,3 +217,35 @@ def news_tokens(root: str) -> dict:
                 if tok not in stops:
                     out[(a["url"], field, i)] = tok
     return out
+
+
+def silence_alerts(root: str, every: int = 12) -> set:
+    mins = sorted({r["arrival"].replace(second=0, microsecond=0) for r in rows(root, "click_log")})
+    busy = set(mins)
+    out = set()
+    t, run_start, n = mins[0], None, 0
+    step = dt.timedelta(minutes=1)
+    while t <= mins[-1]:
+        if t in busy:
+            run_start, n = None, 0
+        else:
+            if run_start is None:
+                run_start = t
+            n += 1
+            if (n - 1) % every == 0:
+                out.add((t, run_start, n))
+        t += step
+    return out
+
+
+def feed_gaps(root: str) -> set:
+    slots = sorted({int(r["arrival"].timestamp()) // 5 * 5 for r in rows(root, "relay_lines")})
+    busy = set(slots)
+    out, run = set(), None
+    for s in range(slots[0], slots[-1] + 1, 5):
+        if s in busy:
+            run = None
+        else:
+            run = run if run is not None else s
+            out.add((s, run))
+    return out

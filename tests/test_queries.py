@@ -96,3 +96,14 @@ def test_follow_totals_and_month_table_laws(spark, sf):
     for r in follow_jobs.follow_month_matrix_job(spark, sf).collect():
         month[r.code] = month.get(r.code, 0) + sum(r.days.values())
     assert month == last
+
+
+def test_silence_alerts_match_brute_force(spark, sf):
+    got = {(utc(r.minute), utc(r.run_start), r.n) for r in ingest_jobs.silence_alerts_job(spark, sf).collect()}
+    assert got == brute.silence_alerts(sf)
+
+
+def test_feed_gaps_match_brute_force(spark, odd):
+    got = {(int(utc(r.slot_start).timestamp()), int(utc(r.run_start).timestamp()))
+           for r in ingest_jobs.feed_gap_report_job(spark, odd).collect()}
+    assert got == brute.feed_gaps(odd)

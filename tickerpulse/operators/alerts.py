@@ -42,17 +42,14 @@ def silence_alerts(arrivals: DataFrame, every: int = 12) -> DataFrame:
 
     Works on the distinct arrival minutes only: each gap between consecutive
     busy minutes is a run of empty minutes, expanded with ``sequence`` so a
-    row exists only for alarm minutes. The ``lag`` runs over globally ordered
-    distinct minutes (one per minute of the feed's span), which is bounded by
-    the span, not by traffic.
+    row exists only for alarm minutes. The gaps come from a day-ranged,
+    two-level ordering (see ``ingest.gap_runs``), so no task sorts the whole
+    span.
     """
+    from tickerpulse.operators.ingest import gap_runs
     busy = arrivals.select(minute_of("arrival").alias("minute")).distinct()
-    w = Window.orderBy("minute")
-    gaps = (busy.withColumn("prev", F.lag("minute").over(w))
-            .where(F.col("prev").isNotNull())
-            .withColumn("empty", ((F.unix_seconds("minute") - F.unix_seconds("prev")) / 60 - 1).cast("int"))
-            .where(F.col("empty") > 0)
-            .select((F.col("prev") + F.expr("INTERVAL 1 MINUTE")).alias("run_start"), "empty"))
+    gaps = gap_runs(busy, "minute", 60).select(
+        (F.col("prev") + F.expr("INTERVAL 1 MINUTE")).alias("run_start"), F.col("missing").alias("empty"))
     alarms = gaps.select("run_start", F.explode(F.sequence(F.lit(1), F.col("empty"), F.lit(every))).alias("n"))
     return alarms.select(
         (F.col("run_start") + F.make_dt_interval(F.lit(0), F.lit(0), (F.col("n") - 1).cast("int")))
