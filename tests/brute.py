@@ -249,3 +249,67 @@ def feed_gaps(root: str) -> set:
             run = run if run is not None else s
             out.add((s, run))
     return out
+
+
+def events(root: str) -> list[dict]:
+    """Resolved clicks (last rule, non-empty token) with their click fields."""
+    rules = compiled_rules(root)
+    al = aliases(root)
+    out = []
+    for c in rows(root, "click_log"):
+        h = last_hit(url(c), rules)
+        if h is None or h[2] == "":
+            continue
+        code = resolve(h[2], al)
+        if code is not None:
+            out.append(dict(c, action=h[1], code=code, rule_id=h[0], token=h[2]))
+    return out
+
+
+def first_hits(root: str) -> list[tuple]:
+    rules = compiled_rules(root)
+    out = []
+    for c in rows(root, "click_log"):
+        ms = matches(url(c), rules)
+        if ms:
+            rid, action, tok = ms[0]
+            out.append((c["ad"], c["ts"], c["host"], c["uri"], rid, tok, action))
+    return out
+
+
+def norm_host(h: str) -> str:
+    for n in ("www.", "https://", "http://"):
+        h = h.replace(n, "")
+    return h
+
+
+def allowed_set(root: str) -> set:
+    out = set()
+    for r in rows(root, "allowed_hosts"):
+        h = norm_host(r["host"].lstrip("﻿").strip().lstrip("﻿").strip())
+        if h:
+            out.add(h)
+    return out
+
+
+def category(host: str | None):
+    h = (host or "").lower()
+    for cat, frag in (("car", "autohome"), ("gov", "gov"), ("weibo", "weibo")):
+        if frag in h:
+            return cat
+    bare = re.sub(r"^[a-z][a-z0-9+.-]*://", "", h)
+    bare = re.sub(r"^www\.", "", bare)
+    bare = bare.replace(".com", "").replace(".cn", "")
+    return "takeout" if bare == "takeout.fooddash.example" else None
+
+
+def page_follows(root: str):
+    """(snapshot, ts, user_id, pos, code) for every quoted code occurrence."""
+    out = []
+    for p in rows(root, "page_snapshots"):
+        content = p["content"] or ""
+        m = USER_ID.search(content)
+        uid = m.group(1) if m else None
+        for i, code in enumerate(QUOTED_CODE.findall(content), start=1):
+            out.append((p["snapshot"], p["ts"], uid, i, code))
+    return out
