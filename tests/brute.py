@@ -313,3 +313,122 @@ def page_follows(root: str):
         for i, code in enumerate(QUOTED_CODE.findall(content), start=1):
             out.append((p["snapshot"], p["ts"], uid, i, code))
     return out
+
+
+class News:
+    """The hot-word rules in plain Python over a list of article rows."""
+
+    MARKERS = ("/*正文内嵌内容*/", "container", "title : {", "var ", "宋体")
+
+    def __init__(self, root: str, articles: list[dict] | None = None):
+        self.root = root
+        arts = rows(root, "news_articles") if articles is None else articles
+        self.stops = {r["name"].strip() for r in rows(root, "entity_dict") if r["kind"] == "stop"}
+        self.cleaned = {}
+        for a in arts:
+            raw = a["content"] or b""
+            try:
+                text = raw.decode("utf-8")
+            except UnicodeDecodeError:
+                text = raw.decode("gbk", errors="replace")
+            body = re.sub(r"[\r\n\t]", "", re.sub(r"<[^>]*>", "", re.sub(r"&[a-zA-Z]{1,10}", "", text)))
+            if body and not any(m in body for m in self.MARKERS):
+                self.cleaned[a["url"]] = (a, body)
+        self.tok = {}
+        for url, (a, body) in self.cleaned.items():
+            if "http" in a["title"] or "http" in body:
+                continue
+            fields = {}
+            for field, s in (("title", a["title"]), ("body", body)):
+                s = re.sub(r"\[.*\]", "", s, flags=re.S)
+                fields[field] = [(i, t) for i, t in enumerate(s.split(), start=1) if t not in self.stops]
+            self.tok[url] = fields
+        n = len(self.tok)
+        df: dict = {}
+        for fields in self.tok.values():
+            for t in {t for f in fields.values() for _, t in f}:
+                df[t] = df.get(t, 0) + 1
+        import math
+        self.idf = {t: math.log(n / d) for t, d in df.items()}
+
+    def phrases(self):
+        out = {}
+        for url, (a, _) in self.cleaned.items():
+            title, start = a["title"], 0
+            for pos in (1, 2):
+                i = title.find("“", start)
+                if i < 0:
+                    break
+                j = title.find("”", i + 1)
+                if j < 0:
+                    break
+                w = title[i + 1:j]
+                if 2 <= len(w) <= 8:
+                    out[(url, pos)] = w
+                start = j + 1
+        return out
+
+    def keywords(self):
+        out = {}
+        for url, fields in self.tok.items():
+            cand = [t for _, t in fields["title"] if len(t) >= 2 and not re.search(r"\d", t)]
+            if len(cand) < 2:
+                continue
+            s = sorted(cand, key=lambda t: self.idf[t])
+            out[(url, 1)] = s[-1]
+            out[(url, 2)] = s[-2]
+        return out
+
+    def entities(self):
+        ents = {}
+        for r in rows(self.root, "news_tags"):
+            cols = (r["stocks"], r["industries"], r["sections"])
+            if any(c is None or c.strip() == "" for c in cols):
+                continue
+            for kind, c in zip(("stock", "industry", "section"), cols):
+                for e in c.split(","):
+                    if e.strip():
+                        ents.setdefault(r["url"], set()).add((kind, e.strip()))
+        return ents
+
+    def entity_counts(self):
+        words = list(self.keywords().items()) + list(self.phrases().items())
+        ents = self.entities()
+        out: dict = {}
+        for (url, _), w in words:
+            for kind, e in ents.get(url, ()):
+                out[(kind, e, w)] = out.get((kind, e, w), 0) + 1
+        return out
+
+    def ranks(self, top=100):
+        counts = self.entity_counts()
+        by = {}
+        for (k, e, w), n in counts.items():
+            by.setdefault((k, e), []).append((w, n))
+        out = {}
+        for (k, e), items in by.items():
+            for w, n in items:
+                r = 1 + sum(1 for _, n2 in items if n2 > n)
+                if r <= top:
+                    out[(k, e, w)] = (n, r)
+        return out
+
+
+def hot_word_shift(root: str, split: dt.datetime, top=5):
+    cur = News(root).ranks()
+    prev = News(root, [a for a in rows(root, "news_articles") if a["ts"] < split]).ranks()
+    size = {}
+    for (k, e, w) in prev:
+        size[(k, e)] = size.get((k, e), 0) + 1
+    scored = {}
+    for (k, e, w), (n, r) in cur.items():
+        if (k, e) not in size:
+            s = -r
+        else:
+            s = prev.get((k, e, w), (None, size[(k, e)] + 1))[1] - r
+        scored.setdefault((k, e), []).append((w, s, n))
+    out = {}
+    for (k, e), items in scored.items():
+        for i, (w, s, n) in enumerate(sorted(items, key=lambda x: (-x[1], x[0]))[:top], start=1):
+            out[(k, e, i)] = (w, s, n)
+    return out
