@@ -66,21 +66,25 @@ def instrument_aliases(instruments: DataFrame,
             .groupBy("kind", "alias").agg(F.max("code").alias("code")))
 
 
-def exact_lookup(aliases: DataFrame) -> DataFrame:
-    """Lookup keyed by (shape, key): ``code``, ``encoded`` and ``spelling``.
+def exact_lookup(instruments: DataFrame, exclude: tuple[str, ...] = INDEX_CODES) -> DataFrame:
+    """Lookup keyed by (shape, key) with shapes ``code``, ``encoded`` and ``spelling``.
 
     A spelling resolves by short spelling first and by long name only when no
-    short spelling equals it.
+    short spelling equals it; within a kind the highest code wins. Built in
+    one pass: all alias rows, then one aggregation on (shape, key).
     """
-    direct = aliases.where(F.col("kind").isin("code", "encoded")).select(
-        F.col("kind").alias("shape"), F.col("alias").alias("key"), "code")
-    spelled = (aliases.where(F.col("kind").isin("short", "long"))
-               .groupBy("alias")
-               .agg(F.max(F.struct(F.when(F.col("kind") == "short", 1).otherwise(0).alias("p"),
-                                   F.col("code"))).alias("best"))
-               .select(F.lit("spelling").alias("shape"), F.col("alias").alias("key"),
-                       F.col("best.code").alias("code")))
-    return direct.unionByName(spelled)
+    inst = listed(instruments, exclude)
+    rows = F.explode(F.array(
+        F.struct(F.lit("code").alias("shape"), F.col("code").alias("key"), F.lit(1).alias("p")),
+        F.struct(F.lit("encoded").alias("shape"), F.col("name_encoded").alias("key"), F.lit(1).alias("p")),
+        F.struct(F.lit("spelling").alias("shape"), F.upper(F.trim("short_spelling")).alias("key"),
+                 F.lit(1).alias("p")),
+        F.struct(F.lit("spelling").alias("shape"), F.upper(F.trim("long_name")).alias("key"),
+                 F.lit(0).alias("p"))))
+    a = inst.select("code", rows.alias("a")).select("a.shape", "a.key", "a.p", "code")
+    return (a.where(_usable(F.col("key")))
+            .groupBy("shape", "key").agg(F.max(F.struct("p", "code")).alias("best"))
+            .select("shape", "key", F.col("best.code").alias("code")))
 
 
 def token_shape(token: Column) -> Column:
@@ -97,7 +101,7 @@ def token_key(token: Column) -> Column:
 def resolve_exact(hits: DataFrame, instruments: DataFrame, token: str = "token",
                   exclude: tuple[str, ...] = INDEX_CODES) -> DataFrame:
     """Add ``code`` to every hit whose token resolves; drop the others."""
-    lookup = exact_lookup(instrument_aliases(instruments, exclude))
+    lookup = exact_lookup(instruments, exclude)
     t = F.col(token)
     keyed = hits.withColumn("__shape", token_shape(t)).withColumn("__key", token_key(t))
     return (keyed.join(lookup, (keyed["__shape"] == lookup["shape"]) & (keyed["__key"] == lookup["key"]))
