@@ -30,14 +30,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
      .partitionBy("batch_id", *partition_by).format(fmt).save(path))
 
 
-def land_feed(df: DataFrame, path: str, by: str = "arrival", offset_hours: int = BUSINESS_OFFSET_HOURS) -> None:
+def land_feed(df: DataFrame, path: str, by: str = "arrival", offset_hours: int = BUSINESS_OFFSET_HOURS,
+              mode: str = "overwrite") -> None:
     """Land a table as one folder of Parquet files per business day of ``by``.
 
     The file source then sees the feed as a series of arrivals it can take in
     order (one day per micro-batch with ``maxFilesPerTrigger``).
     """
     (df.withColumn("land_day", local_date(by, offset_hours))
-     .repartition("land_day").write.mode("overwrite").partitionBy("land_day").parquet(path))
+     .repartition("land_day").write.mode(mode).partitionBy("land_day").parquet(path))
 
 
 def read_landed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = 4) -> DataFrame:
