@@ -51,7 +51,10 @@ def rule_coverage(clicks: DataFrame, rules_df: DataFrame, rules: list[R.Rule]) -
     rule table), which exposes dead rules.
     """
     ids = R.spread_for_matching(clicks).select(R.all_matches(R.url_string(), rules).alias("ids"))
-    per_rule = (ids.select(F.explode("ids").alias("rule_id"), (F.size("ids") > 1).alias("shared"))
+    # Exploding an expression (not the bare column) keeps the optimizer from
+    # inferring a size(ids) > 0 filter and pushing the 91-pattern array below
+    # this projection, which would evaluate every pattern twice.
+    per_rule = (ids.select(F.explode(F.array_compact("ids")).alias("rule_id"), (F.size("ids") > 1).alias("shared"))
                 .groupBy("rule_id")
                 .agg(F.count(F.lit(1)).alias("matches"), F.count_if("shared").alias("overlapping")))
     return (rules_df.select("rule_id", "action").join(per_rule, "rule_id", "left")

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerpulse.functions.compute import compute_once
+
 # Body markers of script or style residue; an article containing one is dropped.
 SCRIPT_MARKERS = ("/*正文内嵌内容*/", "container", "title : {", "var ", "宋体")
 ENTITY_PATTERN = r"&[a-zA-Z]{1,10}"
@@ -36,8 +38,8 @@ def decode_corpus(news: DataFrame) -> DataFrame:
     as_text = F.col("content").cast("string")
     valid = F.coalesce(F.is_valid_utf8(as_text), F.lit(False))
     gbk = _decode_gbk(F.when(~valid, F.col("content")))
-    return (news.withColumn("charset", F.when(valid, F.lit("utf-8")).otherwise(F.lit("gbk")))
-            .withColumn("text", F.when(valid, as_text).otherwise(gbk)))
+    return compute_once(news, charset=F.when(valid, F.lit("utf-8")).otherwise(F.lit("gbk")),
+                        text=F.when(valid, as_text).otherwise(gbk))
 
 
 def clean_body(text: Column) -> Column:
@@ -48,7 +50,7 @@ def clean_body(text: Column) -> Column:
 
 def clean_news(news: DataFrame, markers=SCRIPT_MARKERS) -> DataFrame:
     """Decoded, cleaned bodies; empty or script-laden articles dropped."""
-    d = decode_corpus(news).withColumn("body", clean_body(F.col("text")))
+    d = compute_once(decode_corpus(news), body=clean_body(F.col("text")))
     bad = F.lit(False)
     for m in markers:
         bad = bad | F.col("body").contains(m)

@@ -240,8 +240,9 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
     stock = "array<struct<code:string,value:bigint>>"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        m = batch.select("action", "minute", F.from_json(F.get_json_object("value", "$.stock"), stock).alias("s"))
-        parts = (m.select("action", local_date("minute", offset_hours).alias("day"), F.explode("s").alias("e"))
+        m = batch.select("action", "minute", "value")
+        entries = F.explode(F.from_json(F.get_json_object("value", "$.stock"), stock))
+        parts = (m.select("action", local_date("minute", offset_hours).alias("day"), entries.alias("e"))
                  .groupBy("action", "day", F.col("e.code").alias("code"))
                  .agg(F.sum("e.value").alias("count")))
         _write_batch(parts, f"{out}/daily_increments", batch_id)
