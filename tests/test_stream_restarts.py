@@ -59,3 +59,14 @@ def test_daily_consumer_equals_daily_sums(spark, sf, tmp_path):
     closed = spark.read.parquet(str(tmp_path / "out" / "closed_days"))
     last_day = want.agg(F.max("day")).first()[0]
     assert closed.where(F.col("day") == F.lit(last_day)).count() == 0
+
+
+def test_compacted_store_equals_summed_batches(spark, tmp_path):
+    path = str(tmp_path / "store")
+    a = spark.createDataFrame([("visit", "600000", 3), ("visit", "600001", 1)], "action string, code string, count bigint")
+    b = spark.createDataFrame([("visit", "600000", 4)], "action string, code string, count bigint")
+    sinks.write_increments(a, path, 0)
+    sinks.write_increments(b, path, 1)
+    compacted = sinks.compact_increments(spark, path, ["action", "code"], str(tmp_path / "compacted"))
+    want = sinks.read_summed(spark, path, ["action", "code"])
+    assert compacted.exceptAll(want).count() == 0 and want.exceptAll(compacted).count() == 0
