@@ -32,10 +32,12 @@ def floor_ts(ts: Column | str, seconds: int) -> Column:
 
 
 def minute_of(ts: Column | str) -> Column:
+    """Floor an instant to its minute."""
     return floor_ts(ts, 60)
 
 
 def hour_of(ts: Column | str) -> Column:
+    """Floor an instant to its hour."""
     return floor_ts(ts, 3600)
 
 
@@ -58,10 +60,12 @@ def month_of_date(d: Column | str) -> Column:
 
 
 def epoch_ms(ts: Column | str) -> Column:
+    """Epoch milliseconds of an instant."""
     return F.unix_millis(_col(ts))
 
 
 def epoch_seconds(ts: Column | str) -> Column:
+    """Epoch seconds of an instant."""
     return F.unix_seconds(_col(ts))
 
 

@@ -13,6 +13,7 @@ SPIKE_THRESHOLDS = {"follow": 400, "search": 600, "visit": 2000}
 
 
 def thresholds_table(spark: SparkSession, thresholds: dict[str, int]) -> DataFrame:
+    """Per-action spike thresholds as a small table."""
     return spark.createDataFrame([(k, int(v)) for k, v in thresholds.items()],
                                  "action string, threshold bigint")
 

@@ -24,6 +24,7 @@ def keyed_message(table: str, ttl_days: int, key: Column, value: Column) -> Colu
 
 
 def hit_value(token: Column, ts: Column, rule_id: Column) -> Column:
+    """A hit's stored value: token, epoch milliseconds and rule id joined by tabs."""
     return F.concat_ws("\t", token, F.unix_millis(ts).cast("string"), rule_id.cast("string"))
 
 

@@ -43,6 +43,7 @@ def decode_corpus(news: DataFrame) -> DataFrame:
 
 
 def clean_body(text: Column) -> Column:
+    """Remove entities, tags, line breaks and tabs from a body."""
     t = F.regexp_replace(text, ENTITY_PATTERN, "")
     t = F.regexp_replace(t, TAG_PATTERN, "")
     return F.regexp_replace(t, "[\r\n\t]", "")
@@ -67,6 +68,7 @@ def quoted_phrases(cleaned: DataFrame, keep: int = 2, min_len: int = 2, max_len:
 
 
 def stop_words(entity_dict: DataFrame) -> DataFrame:
+    """Trimmed stop words of the entity dictionary."""
     return (entity_dict.where(F.col("kind") == "stop")
             .select(F.trim(F.col("name")).alias("term")).distinct())
 
@@ -96,6 +98,7 @@ def tokenise(articles: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def term_counts(tokens: DataFrame) -> DataFrame:
+    """Occurrences of each term per article over title and body."""
     return tokens.groupBy("url", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -205,6 +208,7 @@ def url_entities(collected: DataFrame) -> DataFrame:
 
 
 def event_words(keywords: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Title keywords and quoted phrases pooled as the articles' event words."""
     return keywords.select("url", "word").unionByName(phrases.select("url", "word"))
 
 

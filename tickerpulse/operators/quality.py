@@ -24,11 +24,13 @@ ABNORMAL_ABOVE = 2
 
 
 def action_of(rule_id: Column, search_ids=SEARCH_IDS, visit_ids=VISIT_IDS) -> Column:
+    """'search' or 'visit' by rule-id range, null outside both."""
     return (F.when(rule_id.between(*search_ids), F.lit("search"))
             .when(rule_id.between(*visit_ids), F.lit("visit")))
 
 
 def is_abnormal(level: Column, above: int = ABNORMAL_ABOVE) -> Column:
+    """True when the level is above the limit; a null level is normal."""
     return F.coalesce(level > above, F.lit(False))
 
 
@@ -98,6 +100,7 @@ def abnormal_share(scored: DataFrame, instruments: DataFrame,
 
 
 def round_half_up(x: Column) -> Column:
+    """Round to the nearest integer, halves up."""
     return F.floor(x + F.lit(0.5)).cast("bigint")
 
 
@@ -154,4 +157,5 @@ def region_rollup(events: DataFrame, offset_hours: int = BUSINESS_OFFSET_HOURS)
 
 
 def rule_yield(events: DataFrame) -> DataFrame:
+    """Resolved events per region and rule."""
     return events.groupBy("region", "rule_id").agg(F.count(F.lit(1)).alias("count"))

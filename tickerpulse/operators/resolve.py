@@ -35,6 +35,7 @@ def listed(instruments: DataFrame, exclude: tuple[str, ...] = INDEX_CODES) -> Da
 
 
 def listed_codes(instruments: DataFrame, exclude: tuple[str, ...] = INDEX_CODES) -> DataFrame:
+    """Distinct codes of listed stocks."""
     return listed(instruments, exclude).select("code").distinct()
 
 
@@ -95,6 +96,7 @@ def token_shape(token: Column) -> Column:
 
 
 def token_key(token: Column) -> Column:
+    """The lookup key of a token: upper-cased when it is a spelling, else as is."""
     return F.when(token.rlike(SPELLING_SHAPE), F.upper(token)).otherwise(token)
 
 

@@ -16,10 +16,12 @@ UTC8 = dt.timezone(dt.timedelta(hours=8))
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one input table of the folder."""
     return read_table(spark, root, name)
 
 
 def rules(spark: SparkSession, root: str) -> list[R.Rule]:
+    """The URL rules of the folder, in rule-id order."""
     return R.load_rules(table(spark, root, "url_rules"))
 
 
@@ -36,10 +38,12 @@ def resolved_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minute_heat(spark: SparkSession, root: str) -> DataFrame:
+    """Minute heat of the folder's clicks."""
     return heat.minute_heat(resolved_clicks(spark, root))
 
 
 def utc8(year: int, month: int, day: int, hour: int = 0, minute: int = 0) -> dt.datetime:
+    """A UTC+8 wall time as a UTC instant."""
     return local_instant(year, month, day, hour, minute)
 
 

@@ -11,30 +11,37 @@ from tickerpulse.session import materialize
 
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored portfolio pages."""
     return table(spark, root, "page_snapshots")
 
 
 def extract_follows_job(spark: SparkSession, root: str) -> DataFrame:
+    """User id and every quoted code occurrence of each stored page."""
     return follows.extract_follows(pages(spark, root))
 
 
 def follow_heat_job(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of listed codes per code and hour."""
     return follows.follow_heat(pages(spark, root), table(spark, root, "instruments"))
 
 
 def distinct_follow_heat_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pages per code and hour that name the code."""
     return follows.distinct_follow_heat(pages(spark, root), table(spark, root, "instruments"))
 
 
 def snapshot_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pages scanned per hour, pages naming a user and distinct users."""
     return follows.snapshot_counts(pages(spark, root).select("ts", "content"))
 
 
 def duplicate_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Page bodies stored more than once, with copies and first capture."""
     return follows.duplicate_pages(pages(spark, root).select("ts", "content"))
 
 
 def follow_gains_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Positive hour-over-hour follow gains by stock-hour, hour, stock-day and day."""
     return follows.follow_gains(follow_heat_job(spark, root))
 
 

@@ -28,22 +28,27 @@ def instrument_aliases_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bucket_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Total heat over all stocks per action and minute."""
     return heat.bucket_totals(minute_heat(spark, root))
 
 
 def month_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily heat per action, month and stock as a day-of-month map."""
     return heat.month_matrix(minute_heat(spark, root))
 
 
 def peak_stock_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hottest stock per action and hour."""
     return heat.peak_stock(minute_heat(spark, root))
 
 
 def freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newest minute with heat per action."""
     return heat.freshness(minute_heat(spark, root))
 
 
 def day_to_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running heat per stock within each business day."""
     return heat.day_to_date(minute_heat(spark, root))
 
 
@@ -53,15 +58,18 @@ def visit_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_delta_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hour-over-hour change of visit heat per stock, missing hours counting as zero."""
     return heat.period_delta(visit_hours(spark, root))
 
 
 def strict_delta_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hour-over-hour change of visit heat where both hours have heat."""
     return heat.strict_delta(visit_hours(spark, root))
 
 
 def dense_series_job(spark: SparkSession, root: str, start: dt.datetime | None = None,
                      end: dt.datetime | None = None) -> DataFrame:
+    """Visit heat for every minute of a range, zero for quiet minutes."""
     start = start or utc8(2025, 3, 4, 9, 0)
     end = end or utc8(2025, 3, 4, 15, 0)
     return heat.dense_series(minute_heat(spark, root), start, end)
@@ -77,26 +85,32 @@ def instrument_series_job(spark: SparkSession, root: str, code: str | None = Non
 
 
 def instrument_totals_job(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 3, 5)) -> DataFrame:
+    """Heat per action and stock over one business day."""
     return heat.instrument_totals(minute_heat(spark, root), day)
 
 
 def active_cells_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stock-hours with heat per action and business day."""
     return heat.active_cells(minute_heat(spark, root))
 
 
 def daily_heat_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Search, visit and total heat per business day, with a grand total."""
     return heat.daily_report(minute_heat(spark, root))
 
 
 def heat_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """One message per action and minute listing every stock's heat."""
     return heat.heat_messages(minute_heat(spark, root))
 
 
 def serving_rollups_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Hourly serving counters still alive at the as-of time."""
     return heat.serving_rollups(resolved_clicks(spark, root), as_of or utc8(2025, 3, 16))
 
 
 def attach_sectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visit heat with each stock's name, industries and concepts."""
     daily = heat.daily_heat(minute_heat(spark, root), "visit")
     return heat.attach_sectors(daily, table(spark, root, "instruments"))
 

@@ -18,19 +18,23 @@ CLICK_COLUMNS = ["ad", "ts", "host", "uri", "referrer", "srcip", "dstip", "ua",
 
 
 def clicks(spark: SparkSession, root: str) -> DataFrame:
+    """The click log of the folder."""
     return table(spark, root, "click_log")
 
 
 def match_first_rule_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each click's lowest matching rule, token and action."""
     c = clicks(spark, root).select("ad", "ts", "host", "uri")
     return extract.match_first(c, rules(spark, root))
 
 
 def match_any_rule_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whole click records that any rule matches."""
     return extract.match_any(clicks(spark, root), rules(spark, root))
 
 
 def rule_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks each rule matches, and how many of them other rules match too."""
     c = clicks(spark, root).select("host", "uri")
     return extract.rule_coverage(c, table(spark, root, "url_rules"), rules(spark, root))
 
@@ -43,6 +47,7 @@ def keyed_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_hit_key(h: DataFrame, prefix: str = "") -> DataFrame:
+    """Add a unique hit key: event second (UTC+8) and a gap-free number within it."""
     second = F.date_format(F.col("ts") + F.expr(f"INTERVAL {BUSINESS_OFFSET_HOURS} HOURS"),
                            "yyyyMMddHHmmss")
     keyed = dense_sequence(h.withColumn("__second", second), ["__second"],
@@ -52,6 +57,7 @@ def with_hit_key(h: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def extract_hits_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Hits of the last matching rule with their unique keys (batch form of the extractor)."""
     return keyed_hits(spark, root).select("ad", "ts", "srcip", "token", "rule_id", "action", "hit_key")
 
 
@@ -64,14 +70,17 @@ def relay_keyed_messages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relay_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landed relay feed of the folder."""
     return table(spark, root, "relay_lines")
 
 
 def validate_relay_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each relay offset's field count, validity, first failing check and time."""
     return relay.validate_lines(relay_lines(spark, root)).select("offset", "fields", "valid", "reason", "ts")
 
 
 def ingest_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival minute: lines kept after parsing and staleness, and malformed ones."""
     return ingest.ingest_quality(relay_lines(spark, root))
 
 
@@ -87,6 +96,7 @@ def offline_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def offline_extract_hits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Valid relay lines' first-rule hits, numbered within each event second."""
     return offline_hits(spark, root)
 
 
@@ -102,36 +112,44 @@ def relay_pack_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed relay row with its arrival hour and five-second slot."""
     return ingest.compact_hourly(relay_lines(spark, root))
 
 
 def feed_gap_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-second relay deliveries that never arrived, with their run start."""
     return ingest.feed_gaps(relay_lines(spark, root).select("arrival"))
 
 
 def sequence_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, span, missing offsets and longest gap per feed partition."""
     return ingest.sequence_audit(relay_lines(spark, root).select("partition", "offset"))
 
 
 def keep_allowed_hosts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks on allow-listed or fragment-matched hosts."""
     c = clicks(spark, root).select("ad", "ts", "host", "uri", "arrival")
     return ingest.keep_allowed_hosts(c, table(spark, root, "allowed_hosts")).select(
         "ad", "ts", "host", "uri", "norm_host", "arrival")
 
 
 def allowed_host_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """The normalised host allow-list."""
     return ingest.allowed_host_list(table(spark, root, "allowed_hosts"))
 
 
 def categorise_hosts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks and subscribers per site category."""
     return ingest.categorise_hosts(clicks(spark, root).select("host", "ad"))
 
 
 def store_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    """First record per category and (time, subscriber) key."""
     return ingest.store_by_category(clicks(spark, root).select("ad", "ts", "host", "uri", "arrival"))
 
 
 def keyword_clicks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks that carry a search-engine keyword."""
     return ingest.keyword_clicks(clicks(spark, root))
 
 
@@ -147,6 +165,7 @@ def watchlist_trails_job(spark: SparkSession, root: str, first: str = "600000",
 
 
 def silence_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alarm minutes of quiet runs of the click feed."""
     return alerts.silence_alerts(clicks(spark, root).select("arrival"))
 
 
@@ -157,6 +176,7 @@ def orc_rule_export_job(spark: SparkSession, root: str, key: bytes | None = None
 
 
 def envelopes_export(matched: DataFrame, key: bytes) -> DataFrame:
+    """Records joined by tab, AES-encrypted and base64-encoded, with their shard."""
     parts = []
     for name, dtype in matched.dtypes:
         col = F.col(name)

@@ -13,56 +13,69 @@ from tickerpulse.plans.common import table, utc8
 
 
 def pipeline(spark: SparkSession, root: str, articles: DataFrame | None = None) -> news.NewsPipeline:
+    """The hot-word pipeline over the folder's articles (or a given subset)."""
     a = articles if articles is not None else table(spark, root, "news_articles")
     return news.NewsPipeline(a, table(spark, root, "entity_dict"), table(spark, root, "news_tags"))
 
 
 def decode_corpus_job(spark: SparkSession, root: str) -> DataFrame:
+    """News bodies decoded as UTF-8, or GBK when not valid UTF-8."""
     return news.decode_corpus(table(spark, root, "news_articles")).select("url", "charset", "text")
 
 
 def clean_news_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned news bodies; empty or script-laden articles dropped."""
     return news.clean_news(table(spark, root, "news_articles"))
 
 
 def quoted_phrases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Up to two curly-quoted title phrases of 2-8 characters per article."""
     return pipeline(spark, root).phrases
 
 
 def tokenise_news_job(spark: SparkSession, root: str) -> DataFrame:
+    """Title and body tokens without bracketed text and stop words."""
     return pipeline(spark, root).tokens
 
 
 def term_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Term frequency per article."""
     return news.term_counts(pipeline(spark, root).tokens)
 
 
 def news_idf_job(spark: SparkSession, root: str) -> DataFrame:
+    """Document frequency and unsmoothed IDF per term."""
     return pipeline(spark, root).idf
 
 
 def title_keywords_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's two highest-IDF candidate words."""
     return pipeline(spark, root).keywords
 
 
 def entity_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Industry, section and stock terms of the dictionaries."""
     return news.entity_vocabulary(table(spark, root, "entity_dict"))
 
 
 def entity_mentions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct dictionary terms of each kind found in each article."""
     p = pipeline(spark, root)
     return news.entity_mentions(p.tokens, news.entity_vocabulary(table(spark, root, "entity_dict")))
 
 
 def collect_tags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tag rows naming a stock, an industry and a section."""
     return news.collect_tags(table(spark, root, "news_tags"))
 
 
 def entity_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """Event words counted per tagged stock, industry and section."""
     return pipeline(spark, root).entity_counts()
 
 
 def rank_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's words ranked by falling count, top 100."""
     return pipeline(spark, root).ranks()
 
 
@@ -96,5 +109,6 @@ def news_hot_words_job(spark: SparkSession, root: str, as_of: dt.datetime | None
 
 
 def top_news_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Top-news rows with the day's price change and volume and a sentiment label."""
     r = news.top_news_report(table(spark, root, "top_news"), table(spark, root, "daily_quotes"))
     return r.drop("__order")

@@ -13,6 +13,7 @@ from tickerpulse.plans.common import minute_heat, region_of, table, utc8
 
 
 def scored(spark: SparkSession, root: str) -> DataFrame:
+    """Scored hits of the folder."""
     return table(spark, root, "scored_hits")
 
 
@@ -31,27 +32,33 @@ def resolve_fuzzy_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_level_job(spark: SparkSession, root: str, max_level: int = 2) -> DataFrame:
+    """Scored hits whose level is known and at most the limit."""
     return quality.filter_level(scored(spark, root), max_level).select("token", "ts", "rule_id", "level")
 
 
 def classify_by_era_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per action and business day under the rule-id scheme of their date."""
     return quality.classify_by_era(scored(spark, root).select("ts", "rule_id"))
 
 
 def daily_traffic_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per day, subscriber, site, URL, token, code, minute, action and abnormality."""
     return quality.traffic_profile(scored(spark, root), table(spark, root, "instruments"))
 
 
 def host_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per month, host, action and abnormality."""
     return quality.host_quality(scored(spark, root).select("ts", "host", "rule_id", "level"))
 
 
 def abnormal_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, abnormal visits and their share per stock and business day."""
     return quality.abnormal_share(scored(spark, root).select("ts", "token", "rule_id", "level"),
                                   table(spark, root, "instruments"))
 
 
 def corrected_visit_heat_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visit heat discounted by the abnormal-traffic share."""
     daily = heat.daily_heat(minute_heat(spark, root), "visit")
     shares = abnormal_share_job(spark, root)
     return quality.discount_heat(daily, shares)
@@ -89,13 +96,16 @@ def replace_counts_job(spark: SparkSession, root: str,
 
 
 def regional_events(spark: SparkSession, root: str) -> DataFrame:
+    """Scored hits with their feed region, resolved by the fuzzy lookup."""
     s = scored(spark, root).select("ad", "ts", "token", "rule_id").withColumn("region", region_of("ad"))
     return quality.fuzzy_events(s, table(spark, root, "instruments"))
 
 
 def regional_hourly_heat_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fuzzy-resolved counts by four grains, per region and overall."""
     return quality.region_rollup(regional_events(spark, root))
 
 
 def rule_yield_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fuzzy-resolved events per region and rule."""
     return quality.rule_yield(regional_events(spark, root))

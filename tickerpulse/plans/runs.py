@@ -17,30 +17,37 @@ def run_offline_extract(spark: SparkSession, root: str, out: str) -> None:
 
 
 def run_watchlist_trails(spark: SparkSession, root: str, out: str) -> None:
+    """Write watch-list trails, one folder per code."""
     writers.write_trails(ingest_jobs.watchlist_trails_job(spark, root), out)
 
 
 def run_top_news_report(spark: SparkSession, root: str, out: str) -> None:
+    """Write the top-news report under month and date folders."""
     report = news.top_news_report(table(spark, root, "top_news"), table(spark, root, "daily_quotes"))
     writers.write_news_report(report, out)
 
 
 def run_compact_hourly(spark: SparkSession, root: str, out: str) -> None:
+    """Rewrite the relay feed into hourly folders."""
     writers.write_compacted(ingest_jobs.compact_hourly_job(spark, root), out)
 
 
 def run_traffic_profile(spark: SparkSession, root: str, out: str) -> None:
+    """Write the daily traffic profile as quoted CSV, one file per day."""
     writers.write_profile_csv(quality_jobs.daily_traffic_profile_job(spark, root), out)
 
 
 def run_orc_export(spark: SparkSession, root: str, out: str, key: bytes) -> None:
+    """Write the encrypted export, one folder per shard."""
     writers.write_export_shards(ingest_jobs.orc_rule_export_job(spark, root, key=key), out)
 
 
 def run_spike_alerts(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Deliver raised spike alerts and record the largest delta per action."""
     return writers.deliver_alerts(follow_jobs.spike_alerts_job(spark, root), out)
 
 
 def run_store_by_category(spark: SparkSession, root: str, out: str) -> None:
+    """Insert categorised clicks whose key is not yet stored."""
     writers.insert_absent(spark, ingest_jobs.store_by_category_job(spark, root), out,
                           ["category", "key"], ["category"])

@@ -42,6 +42,7 @@ def read_orc_logs(spark: SparkSession, path: str, url_column: str | None = None)
 
 
 def strip_bom(c: Column) -> Column:
+    """Remove a leading byte-order mark."""
     return F.regexp_replace(c, r"^\x{FEFF}", "")
 
 

@@ -69,6 +69,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table's Parquet dataset in a folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -44,6 +44,7 @@ def land_feed(df: DataFrame, path: str, by: str = "arrival", offset_hours: int =
 
 
 def read_landed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = 4) -> DataFrame:
+    """A landed feed folder as a file stream with the table's declared schema."""
     schema = T.StructType(list(SCHEMAS[table].fields) + [T.StructField("land_day", T.DateType())])
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -210,6 +211,7 @@ def run_hourly_follows(spark: SparkSession, landed: str, instruments: DataFrame,
 
 
 def follow_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Follow counts summed over all stored batches."""
     return sinks.read_summed(spark, f"{out}/follow_increments", ["code", "hour"])
 
 
