@@ -3,8 +3,6 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
-import pytest
-
 import brute
 from tickerpulse.plans import ingest_jobs, quality_jobs, stream_jobs
 

@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from tickerpulse.operators import feeds, heat
 from tickerpulse.plans import common
 from tickerpulse.sources import logs

@@ -80,3 +80,43 @@ def ts_lit(value: dt.datetime) -> Column:
     """A timestamp literal for an aware datetime, independent of the session zone."""
     us = int(value.timestamp() * US_PER_SECOND)
     return F.timestamp_micros(F.lit(us))
+
+
+def local_stamp(ts: Column | str, fmt: str = "yyyyMMddHHmmss",
+                offset_hours: int = BUSINESS_OFFSET_HOURS) -> Column:
+    """An instant's wall time in a fixed-offset zone as digits, whatever the session zone.
+
+    ``fmt`` is ``yyyyMMddHHmmss`` (to the second) or ``yyyyMMddHHmm`` (to the minute).
+    """
+    secs = F.unix_seconds(_col(ts)) + F.lit(offset_hours * 3600)
+    day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
+    sod = F.pmod(secs, F.lit(86400))
+    hh, mm, ss = (sod / 3600).cast("int"), (F.pmod(sod, F.lit(3600)) / 60).cast("int"), F.pmod(sod, F.lit(60))
+    if fmt == "yyyyMMddHHmmss":
+        clock = F.format_string("%02d%02d%02d", hh, mm, ss.cast("int"))
+    elif fmt == "yyyyMMddHHmm":
+        clock = F.format_string("%02d%02d", hh, mm)
+    else:
+        raise ValueError(f"unsupported format: {fmt}")
+    return F.concat(F.date_format(day, "yyyyMMdd"), clock)
+
+
+def parse_local_stamp(text: Column | str, fmt: str = "yyyyMMddHHmm",
+                      offset_hours: int = BUSINESS_OFFSET_HOURS) -> Column:
+    """The instant of a fixed-offset wall-time string of digits (null when it does not parse).
+
+    ``fmt`` is ``yyyyMMddHHmm`` or ``yyyyMMddHHmmss``; the zone is explicit, so
+    the result does not depend on the session zone.
+    """
+    t = _col(text)
+    if fmt not in ("yyyyMMddHHmm", "yyyyMMddHHmmss"):
+        raise ValueError(f"unsupported format: {fmt}")
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).try_cast("int")
+    secs = part(13, 2) if fmt.endswith("ss") else F.lit(0)
+    sign = "+" if offset_hours >= 0 else "-"
+    zone = F.lit(f"{sign}{abs(offset_hours):02d}:00")
+    ok = t.rlike("^[0-9]{%d}$" % len(fmt))
+    return F.when(ok, F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
+                                           secs.cast("decimal(16,6)"), zone))

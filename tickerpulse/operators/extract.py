@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import rules as R
+from tickerpulse.functions.sequence import dense_sequence
+from tickerpulse.functions.timecols import local_stamp
 
 # Tokens longer than this are junk (a single query-string value cannot be a
 # stock) and are dropped by the extractors.
@@ -61,3 +63,12 @@ def rule_coverage(clicks: DataFrame, rules_df: DataFrame, rules: list[R.Rule]) -
             .select("rule_id", "action",
                     F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
                     F.coalesce("overlapping", F.lit(0)).cast("bigint").alias("overlapping")))
+
+
+def with_hit_key(h: DataFrame, prefix: str = "", offset_hours: int = 8) -> DataFrame:
+    """Add a unique hit key: event second (UTC+8) and a gap-free number within it."""
+    second = local_stamp("ts", "yyyyMMddHHmmss", offset_hours)
+    keyed = dense_sequence(h.withColumn("__second", second), ["__second"],
+                           ["ts", "ad", "token", "rule_id"], name="__seq")
+    key = F.concat(F.lit(prefix), F.col("__second"), F.lit("_"), F.format_string("%06d", F.col("__seq")))
+    return keyed.withColumn("hit_key", key).drop("__second", "__seq")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.timecols import (BUSINESS_OFFSET_HOURS, floor_ts, hour_of, local_date,
+from tickerpulse.functions.timecols import (BUSINESS_OFFSET_HOURS, hour_of, local_date,
                                             local_hour, minute_of, month_of_date, ts_lit)
 
 
@@ -174,7 +174,6 @@ def heat_messages(heat: DataFrame, offset_hours: int = BUSINESS_OFFSET_HOURS) ->
     msgs = (heat.groupBy("action", "minute")
             .agg(F.sort_array(F.collect_list(F.struct(F.col("code"), F.col("count").alias("value"))))
                  .alias("stock")))
-    local = F.col("minute") + F.expr(f"INTERVAL {offset_hours} HOURS")
     return msgs.select(
         "action", "minute", F.unix_seconds("minute").alias("stamp"),
         F.month(local_date("minute", offset_hours)).alias("month"),

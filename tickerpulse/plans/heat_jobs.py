@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.timecols import hour_of
 from tickerpulse.operators import heat, resolve
 from tickerpulse.plans.common import minute_heat, resolved_clicks, table, utc8
 from tickerpulse.session import materialize

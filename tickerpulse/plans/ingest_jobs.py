@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.sequence import dense_sequence
-from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS
-from tickerpulse.operators import alerts, envelopes, extract, ingest, resolve
+from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS, local_stamp
+from tickerpulse.operators import alerts, envelopes, extract, ingest
 from tickerpulse.plans.common import hits, rules, table
 from tickerpulse.sources import relay
 
@@ -43,17 +43,7 @@ def keyed_hits(spark: SparkSession, root: str) -> DataFrame:
     """Hits of the last matching rule, each with a unique key: event second and a
     gap-free number within that second."""
     h = hits(spark, root).select("ad", "ts", "srcip", "token", "rule_id", "action")
-    return with_hit_key(h)
-
-
-def with_hit_key(h: DataFrame, prefix: str = "") -> DataFrame:
-    """Add a unique hit key: event second (UTC+8) and a gap-free number within it."""
-    second = F.date_format(F.col("ts") + F.expr(f"INTERVAL {BUSINESS_OFFSET_HOURS} HOURS"),
-                           "yyyyMMddHHmmss")
-    keyed = dense_sequence(h.withColumn("__second", second), ["__second"],
-                           ["ts", "ad", "token", "rule_id"], name="__seq")
-    key = F.concat(F.lit(prefix), F.col("__second"), F.lit("_"), F.format_string("%06d", F.col("__seq")))
-    return keyed.withColumn("hit_key", key).drop("__second", "__seq")
+    return extract.with_hit_key(h)
 
 
 def extract_hits_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +78,7 @@ def offline_hits(spark: SparkSession, root: str) -> DataFrame:
     """Valid relay lines matched by their first rule, numbered within each event second."""
     parsed = relay.parse_valid(relay_lines(spark, root)).select("offset", "ad", "ts", "host", "uri")
     h = extract.extract_hits(parsed, rules(spark, root), how="first")
-    second = F.date_format(F.col("ts") + F.expr(f"INTERVAL {BUSINESS_OFFSET_HOURS} HOURS"),
-                           "yyyyMMddHHmmss")
+    second = local_stamp("ts", "yyyyMMddHHmmss", BUSINESS_OFFSET_HOURS)
     h = h.select("offset", "ad", "ts", "token", "rule_id", second.alias("second"))
     return dense_sequence(h, ["second"], ["offset"], name="seq").select(
         "offset", "ad", "ts", "token", "rule_id", "second", "seq")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.timecols import local_date, minute_of, ts_lit
+from tickerpulse.functions.timecols import local_date, ts_lit
 from tickerpulse.operators import heat, quality, resolve, sinks
 from tickerpulse.plans.common import minute_heat, region_of, table, utc8
 

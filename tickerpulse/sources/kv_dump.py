@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.timecols import parse_local_stamp
 from tickerpulse.operators import ingest
 
 JSON_SCHEMA = "key string, result struct<value string>"
@@ -41,7 +42,7 @@ def recover_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     v = F.col(column)
     return lines.select(F.lit("lines").alias("layout"), F.trim(F.substring(v, 1, 24)).alias("key"),
                         F.substring(v, 44, 1 << 30).alias("token"),
-                        F.try_to_timestamp(F.substring(v, 25, 12), F.lit("yyyyMMddHHmm")).alias("minute"))
+                        parse_local_stamp(F.substring(v, 25, 12), "yyyyMMddHHmm").alias("minute"))
 
 
 def split_key(recovered: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ adding them again.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +17,7 @@ from tickerpulse.functions import rules as R
 from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS, hour_of, local_date, minute_of
 from tickerpulse.operators import envelopes, extract, follows, heat, ingest, resolve, sinks
 from tickerpulse.sources import relay
-from tickerpulse.sources.tables import SCHEMAS, read_table
+from tickerpulse.sources.tables import SCHEMAS
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
@@ -65,10 +63,9 @@ def run_extract_hits(spark: SparkSession, landed: str, rules_df: DataFrame, allo
     hosts = ingest.allowed_host_list(allowed).cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from tickerpulse.plans.ingest_jobs import with_hit_key
         clicks = batch.drop("land_day")
         h = extract.extract_hits(clicks.select("ad", "ts", "host", "uri", "srcip", "arrival"), rules)
-        keyed = with_hit_key(h, prefix=f"{batch_id}-").select(
+        keyed = extract.with_hit_key(h, prefix=f"{batch_id}-").select(
             "ad", "ts", "srcip", "token", "rule_id", "action", "hit_key").persist()
         _write_batch(keyed, f"{out}/hits", batch_id)
         value = envelopes.hit_value(F.col("token"), F.col("ts"), F.col("rule_id"))
