@@ -182,3 +182,18 @@ def test_heat_messages(spark, sf, H):
 def test_merge_counts_equals_heat(spark, sf, H):
     got = {(r.action, r.code, utc(r.minute)): r["count"] for r in heat_jobs.merge_counts_job(spark, sf).collect()}
     assert got == H
+
+
+def test_day_views_split_today_from_history(spark, sf, H):
+    from tickerpulse.operators import heat
+    from tickerpulse.plans import common
+    as_of = dt.datetime(2025, 3, 10, 9, 30, tzinfo=UTC8)
+    start = dt.datetime(2025, 3, 10, tzinfo=UTC8)
+    v = heat.day_views(common.minute_heat(spark, sf), as_of)
+    today = {(r.action, r.code, utc(r.minute)): r["count"] for r in v["today"].collect()}
+    assert today == {k: n for k, n in H.items() if start <= k[2] <= as_of}
+    history = v["history"].count()
+    assert history == sum(1 for k in H if k[2] < start)
+    marks = {r.action: utc(r.latest) for r in v["freshness"].collect()}
+    for a, latest in marks.items():
+        assert latest == max(k[2] for k in H if k[0] == a and start - dt.timedelta(hours=2) <= k[2] <= as_of)

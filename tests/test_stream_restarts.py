@@ -70,3 +70,16 @@ def test_compacted_store_equals_summed_batches(spark, tmp_path):
     compacted = sinks.compact_increments(spark, path, ["action", "code"], str(tmp_path / "compacted"))
     want = sinks.read_summed(spark, path, ["action", "code"])
     assert compacted.exceptAll(want).count() == 0 and want.exceptAll(compacted).count() == 0
+
+
+def test_batch_total_deltas_chain(spark, sf):
+    from tickerpulse.plans import stream_jobs
+    rows = stream_jobs.batch_total_delta_stream_job(spark, sf).collect()
+    counts = {(r.batch_id, r.action, r.code): r["count"] for r in rows}
+    batches = sorted({r.batch_id for r in rows})
+    assert len(batches) > 1
+    for r in rows:
+        prev = 0 if r.previous_batch is None else counts.get((r.previous_batch, r.action, r.code), 0)
+        assert r.delta == r["count"] - prev
+    for earlier, later in zip(batches, batches[1:]):
+        assert {r.previous_batch for r in rows if r.batch_id == later} == {earlier}

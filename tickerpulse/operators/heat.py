@@ -224,3 +224,29 @@ def attach_sectors(daily: DataFrame, instruments: DataFrame) -> DataFrame:
     return (daily.join(names, "code", "left")
             .join(instrument_sectors(instruments), "code", "left")
             .select("code", "day", "heat", "name", "kind", "sector"))
+
+
+def day_views(heat: DataFrame, as_of: dt.datetime, offset_hours: int = BUSINESS_OFFSET_HOURS,
+              keep_marks_from_hour: int = 22) -> dict[str, DataFrame]:
+    """The serving views of one business day, taken at ``as_of``.
+
+    The day roll at midnight is a filter, not a delete: ``today`` is the heat
+    of ``as_of``'s business day (so today's tables start empty at midnight),
+    ``totals`` its per-minute totals, ``accum`` its running totals per stock,
+    ``freshness`` the newest minute per action among minutes from
+    ``keep_marks_from_hour`` o'clock of the day before, and ``history`` every
+    earlier day, which stays.
+    """
+    zone = dt.timezone(dt.timedelta(hours=offset_hours))
+    local = as_of.astimezone(zone)
+    start = dt.datetime(local.year, local.month, local.day, tzinfo=zone)
+    marks_from = start - dt.timedelta(hours=24 - keep_marks_from_hour)
+    upto = ts_lit(as_of)
+    today = heat.where((F.col("minute") >= ts_lit(start)) & (F.col("minute") <= upto))
+    return {
+        "today": today,
+        "totals": bucket_totals(today),
+        "accum": day_to_date(today, offset_hours),
+        "freshness": freshness(heat.where((F.col("minute") >= ts_lit(marks_from)) & (F.col("minute") <= upto))),
+        "history": heat.where(F.col("minute") < ts_lit(start)),
+    }

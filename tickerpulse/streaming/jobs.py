@@ -9,6 +9,7 @@ adding them again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -278,15 +279,21 @@ def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame
             totals.unpersist()
             return
         path = f"{out}/batch_totals"
+        # A one-row pointer to the newest non-empty batch, so finding the
+        # previous batch never scans the stored history.
+        pointer = f"{out}/last_batch"
         try:
-            stored = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-            prev_id = stored.select(F.max("batch_id")).first()[0]
-        except Exception:
-            stored, prev_id = None, None
+            prev_id = spark.read.parquet(pointer).where(F.col("batch_id") < batch_id).first()
+            prev_id = prev_id.batch_id if prev_id is not None else None
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            prev_id = None
         if prev_id is None:
             prev = totals.limit(0).select("action", "code", F.col("count").alias("prev"))
         else:
-            prev = stored.where(F.col("batch_id") == prev_id).select("action", "code", F.col("count").alias("prev"))
+            prev = (spark.read.parquet(f"{path}/batch_id={prev_id}")
+                    .select("action", "code", F.col("count").alias("prev")))
         cur = totals.select("action", "code", F.col("count").alias("cur"))
         deltas = (cur.join(prev, ["action", "code"], "full_outer")
                   .select("action", "code", F.coalesce("cur", F.lit(0)).alias("count"),
@@ -294,6 +301,7 @@ def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame
                           F.lit(prev_id).cast("bigint").alias("previous_batch")))
         _write_batch(deltas, f"{out}/deltas", batch_id)
         _write_batch(totals, path, batch_id)
+        spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(pointer)
         totals.unpersist()
 
     from tickerpulse.streaming.runner import run_to_completion
