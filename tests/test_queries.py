@@ -70,8 +70,15 @@ def test_orc_export_decrypts_to_records(spark, sf):
     key = b"0123456789abcdef"  # made-up key for the test
     out = ingest_jobs.orc_rule_export_job(spark, sf, key=key)
     dec = out.select("shard", F.aes_decrypt(F.unbase64("payload"), F.lit(key)).cast("string").alias("rec"))
-    rows = dec.collect()
-    assert rows and all(r.rec is not None and len(r.rec) % 100 == r.shard for r in rows)
+    got = Counter((r.shard, r.rec) for r in dec.collect())
+    rules = brute.compiled_rules(sf)
+    want = Counter()
+    for c in brute.rows(sf, "click_log"):
+        if brute.matches(brute.url(c), rules):
+            rec = "\t".join("" if v is None else str(int(v.timestamp() * 1000)) if isinstance(v, dt.datetime)
+                            else str(v) for v in c.values())
+            want[(len(rec) % 100, rec)] += 1
+    assert got == want
 
 
 def test_keyed_messages_have_unique_keys(spark, odd):
