@@ -11,18 +11,23 @@ A rule "matches" when ``rlike`` finds its pattern anywhere in the string; its
 token is group 1 of the leftmost match (``regexp_extract`` uses the same
 ``find`` semantics). ``regexp_extract`` returns ``''`` both for a failed match
 and an empty capture, so every extraction is guarded by ``rlike``.
+
+The chain is handed to Spark as one SQL expression with raw string literals
+(one call, instead of hundreds of column-building calls from Python), and
+built with the Column API only when a pattern contains a quote character.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rule tables are expected to stay small; a larger one means the input is not
 # a rule list and collecting it would be a mistake.
 MAX_RULES = 10_000
+URL = "__url"
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,50 @@ def spread_for_matching(df: DataFrame) -> DataFrame:
     return df.repartition(cores * 2)
 
 
+# ------------------------------------------------------------ SQL expression form
+
+def _sql_text(spark: SparkSession, value: str) -> str | None:
+    """A SQL string literal holding ``value`` byte for byte, or None if it has a quote."""
+    if value is None or "'" in value:
+        return None
+    plain = spark.conf.get("spark.sql.parser.escapedStringLiterals", "false").lower() == "true"
+    return f"'{value}'" if plain else f"r'{value}'"
+
+
+def _sql_chain(spark: SparkSession, col: str, ordered: list[Rule]) -> Column | None:
+    branches = []
+    for r in ordered:
+        pat, act = _sql_text(spark, r.pattern), _sql_text(spark, r.action)
+        if pat is None or act is None:
+            return None
+        branches.append(f"WHEN `{col}` RLIKE {pat} THEN named_struct('rule_id', {r.rule_id}, "
+                        f"'token', regexp_extract(`{col}`, {pat}, 1), 'action', {act})")
+    if not branches:
+        return F.lit(None).cast("struct<rule_id:int,token:string,action:string>")
+    return F.expr("CASE " + " ".join(branches) + " END")
+
+
+def _sql_any(spark: SparkSession, col: str, rules: list[Rule]) -> Column | None:
+    pats = [_sql_text(spark, r.pattern) for r in rules]
+    if any(p is None for p in pats):
+        return None
+    if not pats:
+        return F.lit(False)
+    return F.expr(" OR ".join(f"`{col}` RLIKE {p}" for p in pats))
+
+
+def _sql_all(spark: SparkSession, col: str, rules: list[Rule]) -> Column | None:
+    pats = [_sql_text(spark, r.pattern) for r in rules]
+    if any(p is None for p in pats):
+        return None
+    if not pats:
+        return F.array().cast("array<int>")
+    ids = ", ".join(f"CASE WHEN `{col}` RLIKE {p} THEN {r.rule_id} END" for p, r in zip(pats, rules))
+    return F.expr(f"array_compact(array({ids}))")
+
+
+# ------------------------------------------------------------- Column API form
+
 def _hit(s: Column, rule: Rule) -> Column:
     return F.struct(F.lit(rule.rule_id).alias("rule_id"),
                     F.regexp_extract(s, rule.pattern, 1).alias("token"),
@@ -101,6 +150,13 @@ def all_matches(s: Column, rules: list[Rule]) -> Column:
     return F.array_compact(F.array(*ids)) if ids else F.array().cast("array<int>")
 
 
+# ------------------------------------------------------------------ DataFrames
+
+def with_url(df: DataFrame, host: str = "host", uri: str = "uri") -> DataFrame:
+    """Rows spread for matching, with the matched string as ``__url``."""
+    return spread_for_matching(df).withColumn(URL, url_string(host, uri))
+
+
 def with_match(df: DataFrame, rules: list[Rule], how: str = "last", name: str = "m",
                host: str = "host", uri: str = "uri") -> DataFrame:
     """Attach the (rule_id, token, action) struct of the chosen rule as ``name``.
@@ -110,8 +166,29 @@ def with_match(df: DataFrame, rules: list[Rule], how: str = "last", name: str =
     ``explode`` of a zero-or-one element array, so the optimizer cannot copy
     the long rule chain into a pushed-down filter and evaluate it twice.
     """
-    pick = last_match if how == "last" else first_match
-    s = "__url"
-    base = spread_for_matching(df).withColumn(s, url_string(host, uri))
-    out = base.select("*", F.explode(F.array_compact(F.array(pick(F.col(s), rules)))).alias(name))
-    return out.drop(s)
+    ordered = sorted(rules, key=(lambda r: -r.rule_id) if how == "last" else (lambda r: r.rule_id))
+    base = with_url(df, host, uri)
+    chain = _sql_chain(df.sparkSession, URL, ordered)
+    if chain is None:
+        chain = _chain(F.col(URL), ordered)
+    out = base.select("*", F.explode(F.array_compact(F.array(chain))).alias(name))
+    return out.drop(URL)
+
+
+def where_any_match(df: DataFrame, rules: list[Rule], host: str = "host", uri: str = "uri") -> DataFrame:
+    """Rows matched by at least one rule."""
+    base = with_url(df, host, uri)
+    cond = _sql_any(df.sparkSession, URL, rules)
+    if cond is None:
+        cond = any_match(F.col(URL), rules)
+    return base.where(cond).drop(URL)
+
+
+def with_all_matches(df: DataFrame, rules: list[Rule], name: str = "ids",
+                     host: str = "host", uri: str = "uri") -> DataFrame:
+    """Add ``name``: the ids of every matching rule."""
+    base = with_url(df, host, uri)
+    ids = _sql_all(df.sparkSession, URL, rules)
+    if ids is None:
+        ids = all_matches(F.col(URL), rules)
+    return base.withColumn(name, ids).drop(URL)

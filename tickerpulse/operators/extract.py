@@ -43,7 +43,7 @@ def match_first(clicks: DataFrame, rules: list[R.Rule]) -> DataFrame:
 
 def match_any(clicks: DataFrame, rules: list[R.Rule]) -> DataFrame:
     """Whole click records matched by at least one rule, once each."""
-    return R.spread_for_matching(clicks).where(R.any_match(R.url_string(), rules))
+    return R.where_any_match(clicks, rules)
 
 
 def rule_coverage(clicks: DataFrame, rules_df: DataFrame, rules: list[R.Rule]) -> DataFrame:
@@ -52,7 +52,7 @@ def rule_coverage(clicks: DataFrame, rules_df: DataFrame, rules: list[R.Rule]) -
     Rules that match nothing are kept with zero counts (right join from the
     rule table), which exposes dead rules.
     """
-    ids = R.spread_for_matching(clicks).select(R.all_matches(R.url_string(), rules).alias("ids"))
+    ids = R.with_all_matches(clicks, rules).select("ids")
     # Exploding an expression (not the bare column) keeps the optimizer from
     # inferring a size(ids) > 0 filter and pushing the 91-pattern array below
     # this projection, which would evaluate every pattern twice.
