@@ -69,7 +69,8 @@ def test_dense_sequence_splits_a_hot_group(spark):
     # One hot group holding most rows, plus small ones.
     df = spark.range(0, 5000).select(F.when(F.col("id") < 4000, F.lit("hot"))
                                      .otherwise((F.col("id") % 7).cast("string")).alias("g"), "id")
-    out = dense_sequence(df, ["g"], ["id"], name="seq", buckets=16).collect()
+    # 250 rows per sub-group: the hot group is split in 16, the small ones stay whole.
+    out = dense_sequence(df, ["g"], ["id"], name="seq", rows_per_bucket=250).collect()
     by = {}
     for r in out:
         by.setdefault(r.g, []).append(r.seq)
