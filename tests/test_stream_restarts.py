@@ -83,3 +83,18 @@ def test_batch_total_deltas_chain(spark, sf):
         assert r.delta == r["count"] - prev
     for earlier, later in zip(batches, batches[1:]):
         assert {r.previous_batch for r in rows if r.batch_id == later} == {earlier}
+
+
+def test_follow_stream_runs_on_a_trigger(spark, sf, tmp_path):
+    from tickerpulse.plans import follow_jobs
+    landed, out, ckpt = str(tmp_path / "landed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    jobs.land_feed(common.table(spark, sf, "page_snapshots"), landed, by="ts")
+    q = jobs.run_hourly_follows(spark, landed, common.table(spark, sf, "instruments"), out, ckpt,
+                                processing_time="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = {(r.code, r.hour): r["count"] for r in jobs.follow_counts(spark, out).collect()}
+    want = {(r.code, r.hour): r["count"] for r in follow_jobs.follow_heat_job(spark, sf).collect()}
+    assert got == want

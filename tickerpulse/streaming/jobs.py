@@ -1,7 +1,9 @@
 """Structured Streaming jobs: extraction, live heat, archive, follows and consumers.
 
 Each ``run_*`` function drains a landed feed through one streaming query and
-returns the job's result read back from its sinks. Every output is written
+returns the job's result read back from its sinks; given ``processing_time``
+(for example ``"60 seconds"``) it instead starts the query on that trigger and
+returns the running ``StreamingQuery``. Every output is written
 per batch id with dynamic partition overwrite, so a replayed batch (after a
 failure between writing and committing) replaces its own rows instead of
 adding them again.
@@ -13,12 +15,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.functions import rules as R
 from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS, hour_of, local_date, minute_of
 from tickerpulse.operators import envelopes, extract, follows, heat, ingest, resolve, sinks
 from tickerpulse.sources import relay
 from tickerpulse.sources.tables import SCHEMAS
+from tickerpulse.streaming.runner import run_to_completion, start_stream
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
@@ -54,7 +58,8 @@ def read_landed(spark: SparkSession, path: str, table: str, files_per_batch: int
 # ------------------------------------------------------------------ extraction
 
 def run_extract_hits(spark: SparkSession, landed: str, rules_df: DataFrame, allowed: DataFrame,
-                     out: str, checkpoint: str) -> DataFrame:
+                     out: str, checkpoint: str,
+        processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Streaming extractor: hits by the last matching rule, keyed per batch.
 
     Writes hits, keyed store messages (one-day expiry) and the relay branch
@@ -81,16 +86,18 @@ def run_extract_hits(spark: SparkSession, landed: str, rules_df: DataFrame, allo
         _write_batch(packed, f"{out}/relay", batch_id)
         keyed.unpersist()
 
-    run_to = read_landed(spark, landed, "click_log")
-    from tickerpulse.streaming.runner import run_to_completion
-    run_to_completion(run_to, handle, checkpoint, "extract_hits")
+    stream = read_landed(spark, landed, "click_log")
+    if processing_time:
+        return start_stream(stream, handle, checkpoint, "extract_hits", processing_time)
+    run_to_completion(stream, handle, checkpoint, "extract_hits")
     return spark.read.parquet(f"{out}/hits").drop("batch_id")
 
 
 # -------------------------------------------------------------------- live heat
 
 def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instruments_path: str,
-                  out: str, checkpoint: str, offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
+                  out: str, checkpoint: str, offset_hours: int = BUSINESS_OFFSET_HOURS,
+        processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Live minute heat: each batch's counts are added to their own (event) minute.
 
     Per batch: resolve against the stock dimension (re-read when a batch
@@ -127,8 +134,10 @@ def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instrum
             f"{out}/messages", batch_id)
         inc.unpersist()
 
-    from tickerpulse.streaming.runner import run_to_completion
-    run_to_completion(read_landed(spark, landed, "click_log"), handle, checkpoint, "live_heat")
+    stream = read_landed(spark, landed, "click_log")
+    if processing_time:
+        return start_stream(stream, handle, checkpoint, "live_heat", processing_time)
+    run_to_completion(stream, handle, checkpoint, "live_heat")
     return sinks.read_summed(spark, f"{out}/heat_increments", ["action", "code", "minute"])
 
 
@@ -143,7 +152,8 @@ ARCHIVE_FIELDS = ("ad", "ua", "host", "uri", "referrer", "cookie", "keyword")
 
 
 def run_relay_archive(spark: SparkSession, landed: str, out: str, checkpoint: str,
-                      dedupe_within: str = "2 hours") -> DataFrame:
+                      dedupe_within: str = "2 hours",
+        processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Checkpointed archive of the relay feed, filed by arrival day and hour.
 
     Offsets are deduplicated by the stream (replayed copies are identical and
@@ -168,7 +178,8 @@ def run_relay_archive(spark: SparkSession, landed: str, out: str, checkpoint: st
         _write_batch(ingest.ingest_quality(lines), f"{out}/ingest_counts", batch_id)
         rows.unpersist()
 
-    from tickerpulse.streaming.runner import run_to_completion
+    if processing_time:
+        return start_stream(stream, handle, checkpoint, "relay_archive", processing_time)
     run_to_completion(stream, handle, checkpoint, "relay_archive")
     return read_archive(spark, f"{out}/archive")
 
@@ -187,7 +198,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 # --------------------------------------------------------------------- follows
 
 def run_hourly_follows(spark: SparkSession, landed: str, instruments: DataFrame, out: str,
-                       checkpoint: str) -> DataFrame:
+                       checkpoint: str,
+        processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Hourly follow job: each page is counted in exactly one batch.
 
     Per batch: follow counts per code and hour (stored by batch id), pages
@@ -203,8 +215,10 @@ def run_hourly_follows(spark: SparkSession, landed: str, instruments: DataFrame,
         _write_batch(f, f"{out}/follow_increments", batch_id)
         _write_batch(follows.snapshot_counts(pages), f"{out}/pages_scanned", batch_id)
 
-    from tickerpulse.streaming.runner import run_to_completion
-    run_to_completion(read_landed(spark, landed, "page_snapshots"), handle, checkpoint, "hourly_follows")
+    stream = read_landed(spark, landed, "page_snapshots")
+    if processing_time:
+        return start_stream(stream, handle, checkpoint, "hourly_follows", processing_time)
+    run_to_completion(stream, handle, checkpoint, "hourly_follows")
     return follows.follow_deltas(follow_counts(spark, out))
 
 
@@ -232,7 +246,8 @@ MESSAGE_SCHEMA = "action string, minute timestamp, value string"
 
 
 def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkpoint: str,
-                            offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
+                            offset_hours: int = BUSINESS_OFFSET_HOURS,
+        processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Consumer of heat messages: per action, business day and code, the sum of values.
 
     Each batch stores its partial sums by batch id (a restart cannot count a
@@ -255,13 +270,15 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
             closed.write.mode("overwrite").parquet(f"{out}/closed_days/upto={newest}")
 
     stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").json(messages))
-    from tickerpulse.streaming.runner import run_to_completion
+    if processing_time:
+        return start_stream(stream, handle, checkpoint, "daily_from_messages", processing_time)
     run_to_completion(stream, handle, checkpoint, "daily_from_messages")
     return sinks.read_summed(spark, f"{out}/daily_increments", ["action", "day", "code"])
 
 
 def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame, instruments: DataFrame,
-                           out: str, checkpoint: str) -> DataFrame:
+                           out: str, checkpoint: str,
+        processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Change of each stock's batch total between consecutive non-empty batches.
 
     Each batch stores its totals per (action, code); its deltas are taken
@@ -304,6 +321,8 @@ def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame
         spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(pointer)
         totals.unpersist()
 
-    from tickerpulse.streaming.runner import run_to_completion
-    run_to_completion(read_landed(spark, landed, "click_log"), handle, checkpoint, "batch_total_deltas")
+    stream = read_landed(spark, landed, "click_log")
+    if processing_time:
+        return start_stream(stream, handle, checkpoint, "batch_total_deltas", processing_time)
+    run_to_completion(stream, handle, checkpoint, "batch_total_deltas")
     return spark.read.parquet(f"{out}/deltas")
