@@ -7,10 +7,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tickerpulse.plans import ingest_jobs, news_jobs, oracle_sql, quality_jobs
+from tickerpulse.plans import heat_jobs, ingest_jobs, news_jobs, oracle_sql, quality_jobs
 
 TABLES = ["scored_hits", "instruments", "relay_lines", "news_tags", "click_log", "top_news",
-          "daily_quotes", "allowed_hosts"]
+          "daily_quotes", "allowed_hosts", "entity_dict"]
 
 CASES = [
     (quality_jobs.classify_by_era_job, oracle_sql.CLASSIFY_BY_ERA_SQL),
@@ -24,6 +24,16 @@ CASES = [
     (ingest_jobs.sequence_audit_job, oracle_sql.SEQUENCE_AUDIT_SQL),
     (news_jobs.top_news_report_job, oracle_sql.TOP_NEWS_REPORT_SQL),
     (ingest_jobs.allowed_host_list_job, oracle_sql.ALLOWED_HOST_LIST_SQL),
+    (heat_jobs.instrument_aliases_job, oracle_sql.INSTRUMENT_ALIASES_SQL),
+    (quality_jobs.resolve_exact_job, oracle_sql.RESOLVE_EXACT_SQL),
+    (quality_jobs.additive_heat_supply_job, oracle_sql.ADDITIVE_HEAT_SUPPLY_SQL),
+    (quality_jobs.daily_traffic_profile_job, oracle_sql.DAILY_TRAFFIC_PROFILE_SQL),
+    (news_jobs.entity_vocabulary_job, oracle_sql.ENTITY_VOCABULARY_SQL),
+    (ingest_jobs.validate_relay_lines_job, oracle_sql.VALIDATE_RELAY_LINES_SQL),
+    (ingest_jobs.ingest_quality_job, oracle_sql.INGEST_QUALITY_SQL),
+    (ingest_jobs.compact_hourly_job, oracle_sql.COMPACT_HOURLY_SQL),
+    (ingest_jobs.feed_gap_report_job, oracle_sql.FEED_GAP_REPORT_SQL),
+    (ingest_jobs.categorise_hosts_job, oracle_sql.CATEGORISE_HOSTS_SQL),
 ]
 
 

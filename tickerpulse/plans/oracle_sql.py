@@ -116,3 +116,130 @@ r AS (SELECT token, day, count(*) AS count FROM v
 SELECT t.token, t.day, coalesce(r.count, t.count) AS count
 FROM t LEFT JOIN r ON r.token = t.token AND r.day = t.day
 """
+
+# The alias lookup: one row per kind and alias with the highest code.
+INSTRUMENT_ALIASES_SQL = """
+WITH i AS (SELECT * FROM instruments WHERE code <> '000001'),
+a AS (
+  SELECT 'code' AS kind, code AS alias, code FROM i
+  UNION ALL SELECT 'encoded', name_encoded, code FROM i
+  UNION ALL SELECT 'short', upper(trim(short_spelling)), code FROM i
+  UNION ALL SELECT 'long', upper(trim(long_name)), code FROM i)
+SELECT kind, alias, max(code) AS code FROM a
+WHERE alias IS NOT NULL AND alias <> '' AND alias <> '0'
+GROUP BY kind, alias
+"""
+
+# Scored hits resolved to at most one listed stock by the token's shape.
+RESOLVE_EXACT_SQL = """
+WITH i AS (SELECT * FROM instruments WHERE code <> '000001'),
+lk AS (
+  SELECT 'code' AS shape, code AS key, 1 AS p, code FROM i
+  UNION ALL SELECT 'encoded', name_encoded, 1, code FROM i
+  UNION ALL SELECT 'spelling', upper(trim(short_spelling)), 1, code FROM i
+  UNION ALL SELECT 'spelling', upper(trim(long_name)), 0, code FROM i),
+best AS (
+  SELECT shape, key, arg_max(code, (p, code)) AS code FROM lk
+  WHERE key IS NOT NULL AND key <> '' AND key <> '0' GROUP BY shape, key),
+h AS (
+  SELECT ad, ts, token, rule_id, CASE
+      WHEN regexp_full_match(token, '[0-9]{6}') THEN 'code'
+      WHEN regexp_matches(token, '^[A-Za-z0-9_*]*%') THEN 'encoded'
+      WHEN regexp_full_match(token, '[A-Za-z*]+') THEN 'spelling' END AS shape,
+    CASE WHEN regexp_full_match(token, '[A-Za-z*]+') THEN upper(token) ELSE token END AS key
+  FROM scored_hits)
+SELECT h.ad, h.ts, h.token, h.rule_id, best.code
+FROM h JOIN best ON best.shape = h.shape AND best.key = h.key
+"""
+
+# Existing table (one row per listed code at 09:30 UTC+8 on 2025-03-03) plus visit heat of every level.
+ADDITIVE_HEAT_SUPPLY_SQL = """
+WITH listed AS (SELECT DISTINCT code FROM instruments WHERE code <> '000001'),
+inc AS (
+  SELECT token AS code, date_trunc('minute', ts) AS minute, count(*) AS count FROM scored_hits
+  WHERE rule_id BETWEEN 43 AND 91 AND token IN (SELECT code FROM listed) GROUP BY ALL),
+base AS (SELECT code, TIMESTAMPTZ '2025-03-03 01:30:00+00' AS minute, 1::BIGINT AS count FROM listed)
+SELECT code, minute, sum(count)::BIGINT AS count FROM (SELECT * FROM base UNION ALL SELECT * FROM inc)
+GROUP BY code, minute
+"""
+
+# Rows per day, subscriber, site, URL, token, resolved code, minute, action and abnormality.
+DAILY_TRAFFIC_PROFILE_SQL = """
+SELECT CAST((ts AT TIME ZONE 'UTC') + INTERVAL 8 HOUR AS DATE) AS day, ad, host, url, token,
+       CASE WHEN token IN (SELECT code FROM instruments WHERE code <> '000001') THEN token END AS code,
+       date_trunc('minute', ts) AS minute,
+       CASE WHEN rule_id BETWEEN 1 AND 42 THEN 'search' ELSE 'visit' END AS action,
+       coalesce(level > 2, false) AS abnormal, count(*) AS rows
+FROM scored_hits WHERE rule_id BETWEEN 1 AND 91
+GROUP BY ALL
+"""
+
+# Industry names, section names and stock terms pooled from all member lists.
+ENTITY_VOCABULARY_SQL = """
+SELECT DISTINCT kind, term FROM (
+  SELECT kind, name AS term FROM entity_dict WHERE kind IN ('industry', 'section')
+  UNION ALL
+  SELECT 'stock' AS kind, trim(m) AS term
+  FROM entity_dict, unnest(string_split(coalesce(members, ''), ',')) AS t(m)
+  WHERE kind IN ('industry', 'section', 'stock'))
+WHERE term <> ''
+"""
+
+# Each relay offset's field count, validity, first failing check and time.
+VALIDATE_RELAY_LINES_SQL = """
+WITH d AS (SELECT DISTINCT ON ("offset") "offset", line FROM relay_lines),
+p AS (SELECT "offset", string_split(line, chr(9)) AS f FROM d),
+c AS (SELECT "offset", len(f)::INT AS fields, f[2] AS t,
+             CASE WHEN regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS ms FROM p),
+r AS (SELECT "offset", fields, ms, CASE
+        WHEN fields <> 12 THEN 'field_count'
+        WHEN ms IS NULL OR ms < 946684800000 OR ms >= 4133980800000 THEN 'bad_ts' END AS reason FROM c)
+SELECT "offset", fields, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN make_timestamptz(ms * 1000) END AS ts
+FROM r
+"""
+
+# Per arrival minute: lines that parse and are not stale, and those without twelve fields.
+INGEST_QUALITY_SQL = """
+WITH d AS (SELECT DISTINCT ON ("offset") "offset", arrival, line FROM relay_lines),
+p AS (SELECT arrival, string_split(line, chr(9)) AS f FROM d),
+c AS (SELECT arrival, len(f) AS n,
+             CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS ms
+      FROM p)
+SELECT date_trunc('minute', arrival) AS minute, count(*) AS rows, count(*) FILTER (WHERE n <> 12) AS malformed
+FROM c
+WHERE ms IS NOT NULL
+  AND floor(epoch(arrival) / 3600) - floor(ms / 3600000.0) < 2
+GROUP BY 1
+"""
+
+# Every landed relay row with its arrival hour and five-second slot.
+COMPACT_HOURLY_SQL = """
+SELECT date_trunc('hour', arrival) AS hour,
+       make_timestamptz((floor(epoch_us(arrival) / 5000000) * 5000000)::BIGINT) AS slot,
+       "offset", "partition", arrival, line
+FROM relay_lines
+"""
+
+# Five-second slots between the first and last arrival with no relay row.
+FEED_GAP_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT (floor(epoch_us(arrival) / 5000000) * 5)::BIGINT AS slot FROM relay_lines),
+g AS (SELECT slot, lag(slot) OVER (ORDER BY slot) AS prev FROM s)
+SELECT make_timestamptz(x * 1000000) AS slot_start, make_timestamptz((prev + 5) * 1000000) AS run_start
+FROM g, generate_series(prev + 5, slot - 5, 5) AS t(x)
+WHERE prev IS NOT NULL AND slot - prev > 5
+"""
+
+# Clicks and distinct subscribers per site category.
+CATEGORISE_HOSTS_SQL = """
+WITH c AS (
+  SELECT ad, lower(host) AS h,
+         replace(replace(regexp_replace(regexp_replace(lower(host), '^[a-z][a-z0-9+.-]*://', ''), '^www\\.', ''),
+                         '.com', ''), '.cn', '') AS bare
+  FROM click_log),
+k AS (SELECT ad, CASE WHEN contains(h, 'autohome') THEN 'car' WHEN contains(h, 'gov') THEN 'gov'
+                      WHEN contains(h, 'weibo') THEN 'weibo'
+                      WHEN bare = 'takeout.fooddash.example' THEN 'takeout' END AS category FROM c)
+SELECT category, count(*) AS clicks, count(DISTINCT ad) AS subscribers FROM k
+WHERE category IS NOT NULL GROUP BY category
+"""
