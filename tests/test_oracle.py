@@ -7,10 +7,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tickerpulse.plans import heat_jobs, ingest_jobs, news_jobs, oracle_sql, quality_jobs
+from tickerpulse.plans import follow_jobs, heat_jobs, ingest_jobs, news_jobs, oracle_sql, quality_jobs
 
 TABLES = ["scored_hits", "instruments", "relay_lines", "news_tags", "click_log", "top_news",
-          "daily_quotes", "allowed_hosts", "entity_dict"]
+          "daily_quotes", "allowed_hosts", "entity_dict", "page_snapshots"]
 
 CASES = [
     (quality_jobs.classify_by_era_job, oracle_sql.CLASSIFY_BY_ERA_SQL),
@@ -34,6 +34,11 @@ CASES = [
     (ingest_jobs.compact_hourly_job, oracle_sql.COMPACT_HOURLY_SQL),
     (ingest_jobs.feed_gap_report_job, oracle_sql.FEED_GAP_REPORT_SQL),
     (ingest_jobs.categorise_hosts_job, oracle_sql.CATEGORISE_HOSTS_SQL),
+    (follow_jobs.extract_follows_job, oracle_sql.EXTRACT_FOLLOWS_SQL),
+    (follow_jobs.follow_heat_job, oracle_sql.FOLLOW_HEAT_SQL),
+    (follow_jobs.distinct_follow_heat_job, oracle_sql.DISTINCT_FOLLOW_HEAT_SQL),
+    (follow_jobs.snapshot_counts_job, oracle_sql.SNAPSHOT_COUNTS_SQL),
+    (follow_jobs.follow_gains_rollup_job, oracle_sql.FOLLOW_GAINS_ROLLUP_SQL),
 ]
 
 

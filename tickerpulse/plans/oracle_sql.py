@@ -243,3 +243,56 @@ k AS (SELECT ad, CASE WHEN contains(h, 'autohome') THEN 'car' WHEN contains(h, '
 SELECT category, count(*) AS clicks, count(DISTINCT ad) AS subscribers FROM k
 WHERE category IS NOT NULL GROUP BY category
 """
+
+# Quoted codes of a page without look-around: split on the double quote; every
+# segment but the first and the last lies between two quotes, so the six-digit
+# ones are exactly the quoted codes, in page order.
+PAGE_CODES_CTE = """
+p AS (SELECT snapshot, ts, content, string_split(coalesce(content, ''), '"') AS l FROM page_snapshots),
+s AS (SELECT snapshot, ts, content, unnest(l) AS seg, generate_subscripts(l, 1) AS i, len(l) AS n FROM p),
+codes AS (SELECT snapshot, ts, content, seg AS code, i FROM s
+          WHERE i > 1 AND i < n AND regexp_full_match(seg, '[0-9]{6}'))
+"""
+
+# User id and every quoted code occurrence of each stored page.
+EXTRACT_FOLLOWS_SQL = "WITH " + PAGE_CODES_CTE + """
+SELECT snapshot, ts,
+       nullif(regexp_extract(content, '\\[''userid''\\]\\s*=\\s*''([0-9]+)''', 1), '') AS user_id,
+       (row_number() OVER (PARTITION BY snapshot ORDER BY i))::INT AS pos, code
+FROM codes
+"""
+
+# Occurrences of listed codes per code and hour.
+FOLLOW_HEAT_SQL = "WITH " + PAGE_CODES_CTE + """
+SELECT code, date_trunc('hour', ts) AS hour, count(*) AS count FROM codes
+WHERE code IN (SELECT code FROM instruments WHERE code <> '000001')
+GROUP BY ALL
+"""
+
+# Pages per code and hour that name the listed code at least once.
+DISTINCT_FOLLOW_HEAT_SQL = "WITH " + PAGE_CODES_CTE + """
+SELECT code, date_trunc('hour', ts) AS hour, count(DISTINCT snapshot) AS pages FROM codes
+WHERE code IN (SELECT code FROM instruments WHERE code <> '000001')
+GROUP BY ALL
+"""
+
+# Pages per hour, pages naming a user and distinct users.
+SNAPSHOT_COUNTS_SQL = """
+WITH u AS (SELECT date_trunc('hour', ts) AS hour,
+                  nullif(regexp_extract(coalesce(content, ''), '\\[''userid''\\]\\s*=\\s*''([0-9]+)''', 1), '')
+                  AS uid
+           FROM page_snapshots)
+SELECT hour, count(*) AS pages, count(uid) AS with_user, count(DISTINCT uid) AS users FROM u GROUP BY hour
+"""
+
+# Positive hour-over-hour follow gains by stock-hour, hour, stock-day and day.
+FOLLOW_GAINS_ROLLUP_SQL = "WITH " + PAGE_CODES_CTE + """,
+f AS (SELECT code, date_trunc('hour', ts) AS hour, count(*) AS n FROM codes
+      WHERE code IN (SELECT code FROM instruments WHERE code <> '000001') GROUP BY ALL),
+g AS (SELECT c.code, c.hour, CAST((c.hour AT TIME ZONE 'UTC') + INTERVAL 8 HOUR AS DATE) AS day,
+             greatest(c.n - p.n, 0) AS gain
+      FROM f c JOIN f p ON p.code = c.code AND p.hour = c.hour - INTERVAL 1 HOUR)
+SELECT CASE GROUPING(hour, code) WHEN 0 THEN 'code_hour' WHEN 1 THEN 'hour' WHEN 2 THEN 'code_day' ELSE 'day' END
+         AS grain, code, hour, day, sum(gain)::BIGINT AS gain
+FROM g GROUP BY GROUPING SETS ((day, hour, code), (day, hour), (day, code), (day))
+"""
