@@ -98,3 +98,19 @@ def test_follow_stream_runs_on_a_trigger(spark, sf, tmp_path):
     got = {(r.code, r.hour): r["count"] for r in jobs.follow_counts(spark, out).collect()}
     want = {(r.code, r.hour): r["count"] for r in follow_jobs.follow_heat_job(spark, sf).collect()}
     assert got == want
+
+
+def test_relay_archive_files_and_keyword_archive(spark, odd, tmp_path):
+    import os
+    landed, out, ckpt = str(tmp_path / "landed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    jobs.land_feed(common.table(spark, odd, "relay_lines"), landed)
+    archive = jobs.run_relay_archive(spark, landed, out, ckpt)
+    keywords = jobs.read_archive(spark, f"{out}/keywords")
+    cols = ["offset", "ts", "keyword", "day", "hour"]
+    want = archive.where("has_keyword").select(*cols)
+    assert keywords.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(keywords.select(*cols)).count() == 0
+    days = [d for b in os.listdir(f"{out}/archive") if b.startswith("batch_id=")
+            for d in os.listdir(f"{out}/archive/{b}") if d.startswith("day=")]
+    assert days
+    counts = spark.read.parquet(f"{out}/ingest_counts")
+    assert counts.count() > 0

@@ -59,7 +59,7 @@ def read_landed(spark: SparkSession, path: str, table: str, files_per_batch: int
 
 def run_extract_hits(spark: SparkSession, landed: str, rules_df: DataFrame, allowed: DataFrame,
                      out: str, checkpoint: str,
-        processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                     processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Streaming extractor: hits by the last matching rule, keyed per batch.
 
     Writes hits, keyed store messages (one-day expiry) and the relay branch
@@ -97,7 +97,7 @@ def run_extract_hits(spark: SparkSession, landed: str, rules_df: DataFrame, allo
 
 def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instruments_path: str,
                   out: str, checkpoint: str, offset_hours: int = BUSINESS_OFFSET_HOURS,
-        processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                  processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Live minute heat: each batch's counts are added to their own (event) minute.
 
     Per batch: resolve against the stock dimension (re-read when a batch
@@ -153,7 +153,7 @@ ARCHIVE_FIELDS = ("ad", "ua", "host", "uri", "referrer", "cookie", "keyword")
 
 def run_relay_archive(spark: SparkSession, landed: str, out: str, checkpoint: str,
                       dedupe_within: str = "2 hours",
-        processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                      processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Checkpointed archive of the relay feed, filed by arrival day and hour.
 
     Offsets are deduplicated by the stream (replayed copies are identical and
@@ -169,12 +169,11 @@ def run_relay_archive(spark: SparkSession, landed: str, out: str, checkpoint: st
         rows = ingest.archive_rows(relay.parse_valid(lines)).persist()
         text = rows.select(F.concat_ws("\t", F.col("offset").cast("string"),
                                        F.unix_millis("ts").cast("string"), *ARCHIVE_FIELDS).alias("value"),
-                           "day", "hour")
-        _write_batch(text, f"{out}/archive", batch_id, fmt="text", partition_by=("day", "hour"))
-        _write_batch(text.where(F.col("value").isNotNull()).join(
-            rows.where("has_keyword").select(F.col("offset").cast("string").alias("__o")),
-            F.substring_index("value", "\t", 1) == F.col("__o"), "left_semi"),
-            f"{out}/keywords", batch_id, fmt="text", partition_by=("day", "hour"))
+                           "day", "hour", "has_keyword")
+        _write_batch(text.drop("has_keyword"), f"{out}/archive", batch_id, fmt="text",
+                     partition_by=("day", "hour"))
+        _write_batch(text.where("has_keyword").drop("has_keyword"), f"{out}/keywords", batch_id, fmt="text",
+                     partition_by=("day", "hour"))
         _write_batch(ingest.ingest_quality(lines), f"{out}/ingest_counts", batch_id)
         rows.unpersist()
 
@@ -199,7 +198,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def run_hourly_follows(spark: SparkSession, landed: str, instruments: DataFrame, out: str,
                        checkpoint: str,
-        processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                       processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Hourly follow job: each page is counted in exactly one batch.
 
     Per batch: follow counts per code and hour (stored by batch id), pages
@@ -247,7 +246,7 @@ MESSAGE_SCHEMA = "action string, minute timestamp, value string"
 
 def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkpoint: str,
                             offset_hours: int = BUSINESS_OFFSET_HOURS,
-        processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                            processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Consumer of heat messages: per action, business day and code, the sum of values.
 
     Each batch stores its partial sums by batch id (a restart cannot count a
@@ -278,7 +277,7 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
 
 def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame, instruments: DataFrame,
                            out: str, checkpoint: str,
-        processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                           processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Change of each stock's batch total between consecutive non-empty batches.
 
     Each batch stores its totals per (action, code); its deltas are taken
