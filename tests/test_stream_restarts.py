@@ -114,3 +114,33 @@ def test_relay_archive_files_and_keyword_archive(spark, odd, tmp_path):
     assert days
     counts = spark.read.parquet(f"{out}/ingest_counts")
     assert counts.count() > 0
+
+
+def test_backfill_replacement_is_idempotent(spark, sf):
+    from tickerpulse.plans import quality_jobs
+    heat_table = quality_jobs.additive_heat_supply_job(spark, sf)
+    backfill = quality_jobs.visit_heat_backfill_job(spark, sf)
+    once = sinks.replace_counts(heat_table, backfill, ["code", "minute"])
+    twice = sinks.replace_counts(once, backfill, ["code", "minute"])
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    got = {(r.code, r.minute): r["count"] for r in once.collect()}
+    for r in backfill.collect():
+        assert got[(r.code, r.minute)] == r["count"]
+
+
+def test_extractor_relay_branch_packs_allowed_clicks(spark, sf, tmp_path):
+    from tickerpulse.operators import envelopes, ingest
+    landed, out, ckpt = str(tmp_path / "landed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    clicks = common.table(spark, sf, "click_log")
+    jobs.land_feed(clicks, landed)
+    jobs.run_extract_hits(spark, landed, common.table(spark, sf, "url_rules"),
+                          common.table(spark, sf, "allowed_hosts"), out, ckpt)
+    relay = envelopes.unpack_frame(spark.read.parquet(f"{out}/relay"), "envelope", 7)
+    assert relay.where(~F.col("ok")).count() == 0
+    got = relay.select(F.get("fields", 0).alias("ad"), F.get("fields", 2).alias("host"),
+                       F.get("fields", 3).alias("uri"))
+    allowed = ingest.keep_allowed_hosts(clicks, common.table(spark, sf, "allowed_hosts"))
+    want = allowed.select("ad", "host", F.coalesce("uri", F.lit("")).alias("uri"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    messages = spark.read.parquet(f"{out}/messages")
+    assert messages.count() == spark.read.parquet(f"{out}/hits").count()

@@ -50,8 +50,9 @@ def _inflate_b64(payload: pd.Series) -> pd.Series:
 
 def pack(fields: list[Column], keyword: Column, id_: Column) -> Column:
     """Envelope: JSON {id, value} with value = zlib+base64 of the tab-joined fields,
-    then a tab and the keyword."""
-    value = _deflate_b64(F.concat_ws("\t", *fields))
+    then a tab and the keyword. A null field is packed as an empty one, so the
+    field count never changes."""
+    value = _deflate_b64(F.concat_ws("\t", *[F.coalesce(f, F.lit("")) for f in fields]))
     body = F.to_json(F.struct(id_.alias("id"), value.alias("value")))
     return F.concat(body, F.lit("\t"), F.coalesce(keyword, F.lit("")))
 
