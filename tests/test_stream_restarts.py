@@ -59,6 +59,9 @@ def test_daily_consumer_equals_daily_sums(spark, sf, tmp_path):
     closed = spark.read.parquet(str(tmp_path / "out" / "closed_days"))
     last_day = want.agg(F.max("day")).first()[0]
     assert closed.where(F.col("day") == F.lit(last_day)).count() == 0
+    earlier = want.where(F.col("day") < F.lit(last_day))
+    closed = closed.select("action", "day", "code", "count")
+    assert closed.exceptAll(earlier).count() == 0 and earlier.exceptAll(closed).count() == 0
 
 
 def test_compacted_store_equals_summed_batches(spark, tmp_path):

@@ -250,10 +250,24 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
     """Consumer of heat messages: per action, business day and code, the sum of values.
 
     Each batch stores its partial sums by batch id (a restart cannot count a
-    message twice) and closes every day older than the newest day seen so
-    far; once the stream ends the summed table holds every day.
+    message twice). A one-row pointer holds the newest day seen; when a batch
+    brings a later day, the days from the previous newest up to the new one
+    are closed: their sums (read with a filter on those days only) are written
+    under ``closed_days``, replacing any earlier write of the same days. Once
+    the stream ends the summed table holds every day.
     """
     stock = "array<struct<code:string,value:bigint>>"
+    pointer = f"{out}/newest_day"
+
+    def read_pointer(batch_id: int):
+        try:
+            row = spark.read.parquet(pointer).where(F.col("batch_id") < batch_id).orderBy(
+                F.col("batch_id").desc()).first()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return row.day if row is not None else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         m = batch.select("action", "minute", "value")
@@ -262,11 +276,19 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
                  .groupBy("action", "day", F.col("e.code").alias("code"))
                  .agg(F.sum("e.value").alias("count")))
         _write_batch(parts, f"{out}/daily_increments", batch_id)
-        newest = m.select(F.max(local_date("minute", offset_hours))).first()[0]
+        batch_newest = m.select(F.max(local_date("minute", offset_hours))).first()[0]
+        previous = read_pointer(batch_id)
+        newest = max(d for d in (previous, batch_newest) if d is not None) if (previous or batch_newest) else None
+        if previous is not None and newest is not None and newest > previous:
+            closing = (spark.read.parquet(f"{out}/daily_increments")
+                       .where((F.col("day") >= F.lit(previous)) & (F.col("day") < F.lit(newest)))
+                       .groupBy("action", "day", "code").agg(F.sum("count").cast("bigint").alias("count")))
+            (closing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day").parquet(f"{out}/closed_days"))
         if newest is not None:
-            summed = sinks.read_summed(spark, f"{out}/daily_increments", ["action", "day", "code"])
-            closed = summed.where(F.col("day") < F.lit(newest))
-            closed.write.mode("overwrite").parquet(f"{out}/closed_days/upto={newest}")
+            (spark.createDataFrame([(int(batch_id), newest)], "batch_id long, day date")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(pointer))
 
     stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").json(messages))
     if processing_time:
