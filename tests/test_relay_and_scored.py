@@ -138,3 +138,22 @@ def test_traffic_profile_and_supply(spark, odd):
         supply[(c, base)] += 1
     got = {(r.code, utc(r.minute)): r["count"] for r in quality_jobs.additive_heat_supply_job(spark, odd).collect()}
     assert got == dict(supply)
+
+
+def test_regional_leaderboard(spark, odd):
+    fz = brute.fuzzy(odd)
+    days = defaultdict(int)
+    for (ad, ts, tok, rid, action, code), n in fz.items():
+        d = ts.astimezone(UTC8).date()
+        for reg in (region(ad), "all"):
+            days[(reg, action, d, code)] += n
+    groups = defaultdict(list)
+    for (reg, action, d, code), n in days.items():
+        groups[(reg, action, d)].append((code, n))
+    want = {}
+    for g, items in groups.items():
+        for code, n in items:
+            want[(*g, code)] = (n, 1 + sum(1 for _, m in items if m > n))
+    got = {(r.region, r.action, r.day, r.code): (r["count"], r["rank"])
+           for r in quality_jobs.regional_leaderboard_job(spark, odd).collect()}
+    assert got == want

@@ -157,3 +157,15 @@ def region_rollup(events: DataFrame, offset_hours: int = BUSINESS_OFFSET_HOURS)
 def rule_yield(events: DataFrame) -> DataFrame:
     """Resolved events per region and rule."""
     return events.groupBy("region", "rule_id").agg(F.count(F.lit(1)).alias("count"))
+
+
+def daily_leaderboard(rollup: DataFrame) -> DataFrame:
+    """Stocks ranked by count per region, action and day (ties share a rank).
+
+    Reads the stock-day rows of a regional rollup; each ranked group holds at
+    most one row per listed stock.
+    """
+    from pyspark.sql import Window
+    days = rollup.where(F.col("grain") == "code_day").select("region", "action", "day", "code", "count")
+    w = Window.partitionBy("region", "action", "day").orderBy(F.col("count").desc())
+    return days.withColumn("rank", F.rank().over(w).cast("int"))

@@ -109,3 +109,8 @@ def regional_hourly_heat_job(spark: SparkSession, root: str) -> DataFrame:
 def rule_yield_job(spark: SparkSession, root: str) -> DataFrame:
     """Fuzzy-resolved events per region and rule."""
     return quality.rule_yield(regional_events(spark, root))
+
+
+def regional_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stock leaderboard per region and action from the regional rollup, ranked by count."""
+    return quality.daily_leaderboard(regional_hourly_heat_job(spark, root))
