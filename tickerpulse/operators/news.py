@@ -244,15 +244,20 @@ def rank_shift(current: DataFrame, previous: DataFrame, top: int = 5) -> DataFra
 
 
 class NewsPipeline:
-    """The hot-word pipeline over one set of articles, stop words and tags."""
-
-    def __init__(self, articles: DataFrame, entity_dict: DataFrame, tags: DataFrame | None = None,
-                 materialize_cleaned: bool = True):
-        cleaned = clean_news(articles)
-        if materialize_cleaned:
-            # Decoding and cleaning feed four branches; run them once.
-            from tickerpulse.session import materialize
-            cleaned = materialize(cleaned)
+    """The hot-word pipeline over one set of articles, stop words and tags.
+
+    ``cleaned`` may be passed instead of raw articles (for example a time
+    slice of articles cleaned once), since cleaning is per article.
+    """
+
+    def __init__(self, articles: DataFrame | None, entity_dict: DataFrame, tags: DataFrame | None = None,
+                 materialize_cleaned: bool = True, cleaned: DataFrame | None = None):
+        if cleaned is None:
+            cleaned = clean_news(articles)
+            if materialize_cleaned:
+                # Decoding and cleaning feed four branches; run them once.
+                from tickerpulse.session import materialize
+                cleaned = materialize(cleaned)
         self.cleaned = cleaned
         self.articles = tokenisable(self.cleaned)
         self.tokens = tokenise(self.articles, stop_words(entity_dict))

@@ -80,12 +80,17 @@ def rank_words_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hot_word_shift_job(spark: SparkSession, root: str, split: dt.datetime | None = None) -> DataFrame:
-    """Rank shifts of all articles against the articles before ``split``."""
+    """Rank shifts of all articles against the articles before ``split``.
+
+    Articles are decoded and cleaned once; the earlier period is a time slice
+    of the cleaned table.
+    """
     split = split or utc8(2025, 3, 10)
-    arts = table(spark, root, "news_articles")
-    current = pipeline(spark, root, arts).ranks()
-    previous = pipeline(spark, root, arts.where(F.col("ts") < ts_lit(split))).ranks()
-    return news.rank_shift(current, previous)
+    current = pipeline(spark, root)
+    earlier = current.cleaned.where(F.col("ts") < ts_lit(split))
+    previous = news.NewsPipeline(None, table(spark, root, "entity_dict"), table(spark, root, "news_tags"),
+                                 cleaned=earlier)
+    return news.rank_shift(current.ranks(), previous.ranks())
 
 
 def news_hot_words_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
@@ -94,6 +99,7 @@ def news_hot_words_job(spark: SparkSession, root: str, as_of: dt.datetime | None
     same window one hour earlier, top five words per entity.
 
     Without ``as_of`` the job runs for the hour after the newest article.
+    Articles of both windows are decoded and cleaned once.
     """
     arts = table(spark, root, "news_articles")
     if as_of is None:
@@ -102,9 +108,11 @@ def news_hot_words_job(spark: SparkSession, root: str, as_of: dt.datetime | None
         end = ts_lit(as_of)
     win = F.expr(f"INTERVAL {window_hours} HOURS")
     hour = F.expr("INTERVAL 1 HOUR")
-    cur = arts.where((F.col("ts") >= end - win) & (F.col("ts") < end))
-    prev = arts.where((F.col("ts") >= end - hour - win) & (F.col("ts") < end - hour))
-    shifts = news.rank_shift(pipeline(spark, root, cur).ranks(), pipeline(spark, root, prev).ranks())
+    both = pipeline(spark, root, arts.where((F.col("ts") >= end - hour - win) & (F.col("ts") < end))).cleaned
+    d, t = table(spark, root, "entity_dict"), table(spark, root, "news_tags")
+    cur = news.NewsPipeline(None, d, t, cleaned=both.where(F.col("ts") >= end - win))
+    prev = news.NewsPipeline(None, d, t, cleaned=both.where(F.col("ts") < end - hour))
+    shifts = news.rank_shift(cur.ranks(), prev.ranks())
     return shifts.withColumn("hour", end - hour).select("hour", "kind", "entity", "n", "word", "score", "count")
 
 
