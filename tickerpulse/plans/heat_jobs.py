@@ -71,21 +71,26 @@ def dense_series_job(spark: SparkSession, root: str, start: dt.datetime | None =
     """Visit heat for every minute of a range, zero for quiet minutes."""
     start = start or utc8(2025, 3, 4, 9, 0)
     end = end or utc8(2025, 3, 4, 15, 0)
-    return heat.dense_series(minute_heat(spark, root), start, end)
+    h = minute_heat(spark, root, ts_from=start, ts_until=end + dt.timedelta(minutes=1))
+    return heat.dense_series(h, start, end)
 
 
 def instrument_series_job(spark: SparkSession, root: str, code: str | None = None,
                           after: dt.datetime | None = None,
                           before: dt.datetime | None = None) -> DataFrame:
     """One stock's visit series; by default the stock with the most visit heat."""
-    h = materialize(minute_heat(spark, root))
-    chosen = code if code is not None else heat.top_code(h, "visit")
-    return heat.instrument_series(h, chosen, after or utc8(2025, 3, 4), before or utc8(2025, 3, 5))
+    after, before = after or utc8(2025, 3, 4), before or utc8(2025, 3, 5)
+    chosen = code if code is not None else heat.top_code(minute_heat(spark, root), "visit")
+    # The series itself needs only the clicks between the bounds.
+    h = minute_heat(spark, root, ts_from=after, ts_until=before)
+    return heat.instrument_series(h, chosen, after, before)
 
 
 def instrument_totals_job(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 3, 5)) -> DataFrame:
-    """Heat per action and stock over one business day."""
-    return heat.instrument_totals(minute_heat(spark, root), day)
+    """Heat per action and stock over one business day (only that day's clicks are read)."""
+    start = utc8(day.year, day.month, day.day)
+    h = minute_heat(spark, root, ts_from=start, ts_until=start + dt.timedelta(days=1))
+    return heat.instrument_totals(h, day)
 
 
 def active_cells_job(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +110,8 @@ def heat_messages_job(spark: SparkSession, root: str) -> DataFrame:
 
 def serving_rollups_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Hourly serving counters still alive at the as-of time."""
-    return heat.serving_rollups(resolved_clicks(spark, root), as_of or utc8(2025, 3, 16))
+    as_of = as_of or utc8(2025, 3, 16)
+    return heat.serving_rollups(resolved_clicks(spark, root, arrived_by=as_of), as_of)
 
 
 def attach_sectors_job(spark: SparkSession, root: str) -> DataFrame:
