@@ -147,3 +147,16 @@ def test_extractor_relay_branch_packs_allowed_clicks(spark, sf, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     messages = spark.read.parquet(f"{out}/messages")
     assert messages.count() == spark.read.parquet(f"{out}/hits").count()
+
+
+def test_windowed_consumer_emits_each_closed_day_once(spark, sf, tmp_path):
+    from tickerpulse.functions.timecols import local_date
+    from tickerpulse.operators import heat
+    from tickerpulse.plans import stream_jobs
+    h = common.minute_heat(spark, sf)
+    stream_jobs.publish_messages(heat.heat_messages(h), str(tmp_path / "msgs"))
+    got = jobs.run_daily_windowed(spark, str(tmp_path / "msgs"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    want = h.groupBy("action", local_date("minute").alias("day"), "code").agg(F.sum("count").alias("count"))
+    last_day = want.agg(F.max("day")).first()[0]
+    closed = want.where(F.col("day") < F.lit(last_day))
+    assert got.exceptAll(closed).count() == 0 and closed.exceptAll(got).count() == 0

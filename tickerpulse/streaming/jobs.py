@@ -297,6 +297,39 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
     return sinks.read_summed(spark, f"{out}/daily_increments", ["action", "day", "code"])
 
 
+def run_daily_windowed(spark: SparkSession, messages: str, out: str, checkpoint: str,
+                       offset_hours: int = BUSINESS_OFFSET_HOURS,
+                       processing_time: str | None = None) -> DataFrame | StreamingQuery:
+    """The message consumer with Spark-managed state: a daily event-time window.
+
+    Entries are summed per action, code and business-day window (windows start
+    at local midnight) with a zero-delay watermark on the message minute, in
+    append mode: a day's rows are written, once, when a message of a later day
+    moves the watermark past the day's end. The file sink and the checkpoint
+    make the output exactly-once across restarts. Returns the days written.
+    """
+    stock = "array<struct<code:string,value:bigint>>"
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").json(messages)
+    entries = stream.select("action", "minute", F.explode(
+        F.from_json(F.get_json_object("value", "$.stock"), stock)).alias("e"))
+    start = f"{(24 - offset_hours) % 24} hours"
+    days = (entries.withWatermark("minute", "0 seconds")
+            .groupBy("action", F.window("minute", "1 day", "1 day", start).alias("w"),
+                     F.col("e.code").alias("code"))
+            .agg(F.sum("e.value").alias("count"))
+            .select("action", local_date(F.col("w.start"), offset_hours).alias("day"), "code", "count"))
+    writer = (days.writeStream.outputMode("append").format("parquet").option("path", f"{out}/days")
+              .option("checkpointLocation", checkpoint).queryName("daily_windowed"))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    q = writer.start()
+    if processing_time:
+        return q
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return spark.read.parquet(f"{out}/days")
+
+
 def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame, instruments: DataFrame,
                            out: str, checkpoint: str,
                            processing_time: str | None = None) -> DataFrame | StreamingQuery:
