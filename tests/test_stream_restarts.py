@@ -160,3 +160,22 @@ def test_windowed_consumer_emits_each_closed_day_once(spark, sf, tmp_path):
     last_day = want.agg(F.max("day")).first()[0]
     closed = want.where(F.col("day") < F.lit(last_day))
     assert got.exceptAll(closed).count() == 0 and closed.exceptAll(got).count() == 0
+
+
+def test_live_heat_publishes_one_message_per_action_and_batch(spark, sf, tmp_path):
+    import json
+    landed, out, ckpt = str(tmp_path / "landed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    jobs.land_feed(common.table(spark, sf, "click_log"), landed)
+    heat = jobs.run_live_heat(spark, landed, common.table(spark, sf, "url_rules"), table_path(sf, "instruments"),
+                              out, ckpt)
+    msgs = spark.read.parquet(f"{out}/messages").collect()
+    keys = [(r.batch_id, r.action) for r in msgs]
+    assert len(keys) == len(set(keys))
+    totals = {}
+    for r in msgs:
+        for e in json.loads(r.value)["stock"]:
+            totals[(r.action, e["code"])] = totals.get((r.action, e["code"]), 0) + e["value"]
+    want = {}
+    for r in heat.collect():
+        want[(r.action, r.code)] = want.get((r.action, r.code), 0) + r["count"]
+    assert totals == want

@@ -103,7 +103,7 @@ def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instrum
     Per batch: resolve against the stock dimension (re-read when a batch
     starts a new business day), drop searches from the future, store the
     batch's increments under its id, and publish per-minute totals, the
-    newest minute and one heat message per action. Day-to-date totals are a
+    newest minute and one heat message per action for the batch. Day-to-date totals are a
     view over the summed table, partitioned by business day, so the day roll
     at midnight is a new partition and history stays.
     """
@@ -128,10 +128,7 @@ def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instrum
         _write_batch(inc, f"{out}/heat_increments", batch_id)
         _write_batch(heat.bucket_totals(inc), f"{out}/minute_totals", batch_id)
         _write_batch(heat.freshness(inc), f"{out}/freshness", batch_id)
-        msgs = heat.heat_messages(inc, offset_hours)
-        _write_batch(msgs.select("action", "minute", F.to_json(F.struct(
-            F.col("action").alias("stock_type"), "stamp", "month", "day", "hour", "stock")).alias("value")),
-            f"{out}/messages", batch_id)
+        _write_batch(batch_message(inc, batch_id, offset_hours), f"{out}/messages", batch_id)
         inc.unpersist()
 
     stream = read_landed(spark, landed, "click_log")
@@ -141,6 +138,24 @@ def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instrum
     return sinks.read_summed(spark, f"{out}/heat_increments", ["action", "code", "minute"])
 
 
+def batch_message(increments: DataFrame, batch_id: int, offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
+    """One heat message per action for a micro-batch: every stock's heat added by the batch.
+
+    The message is stamped with the batch's newest minute; its list holds at
+    most one entry per listed stock.
+    """
+    per_stock = increments.groupBy("action", "code").agg(F.sum("count").alias("value"),
+                                                          F.max("minute").alias("newest"))
+    msgs = per_stock.groupBy("action").agg(
+        F.max("newest").alias("minute"),
+        F.sort_array(F.collect_list(F.struct("code", "value"))).alias("stock"))
+    local = local_date("minute", offset_hours)
+    body = F.to_json(F.struct(F.col("action").alias("stock_type"), F.lit(int(batch_id)).alias("batch"),
+                              F.unix_seconds("minute").alias("stamp"), F.month(local).alias("month"),
+                              F.dayofmonth(local).alias("day"), "stock"))
+    return msgs.select("action", "minute", body.alias("value"))
+
+
 def live_day_to_date(spark: SparkSession, out: str) -> DataFrame:
     """Running day-to-date totals over the live heat table."""
     return heat.day_to_date(sinks.read_summed(spark, f"{out}/heat_increments", ["action", "code", "minute"]))
