@@ -233,9 +233,16 @@ def run_hourly_follows(spark: SparkSession, landed: str, instruments: DataFrame,
     if processing_time:
         return start_stream(stream, handle, checkpoint, "hourly_follows", processing_time)
     run_to_completion(stream, handle, checkpoint, "hourly_follows")
+    publish_follow_views(spark, out)
     return follows.follow_deltas(follow_counts(spark, out))
 
 
+def publish_follow_views(spark: SparkSession, out: str) -> None:
+    """Write the hourly totals, hottest stock per hour and month table of deltas after a run."""
+    for name, view in follow_views(spark, out).items():
+        view.write.mode("overwrite").parquet(f"{out}/views/{name}")
+
+
 def follow_counts(spark: SparkSession, out: str) -> DataFrame:
     """Follow counts summed over all stored batches."""
     return sinks.read_summed(spark, f"{out}/follow_increments", ["code", "hour"])
