@@ -157,3 +157,15 @@ def test_regional_leaderboard(spark, odd):
     got = {(r.region, r.action, r.day, r.code): (r["count"], r["rank"])
            for r in quality_jobs.regional_leaderboard_job(spark, odd).collect()}
     assert got == want
+
+
+def test_regional_serving_view(spark, odd):
+    from tickerpulse.operators import quality
+    as_of = dt.datetime(2025, 3, 12, tzinfo=UTC8)
+    rollup = quality.region_rollup(quality_jobs.regional_events(spark, odd), with_written=True)
+    view = quality.serving_view(rollup, as_of).collect()
+    assert view
+    for r in view:
+        assert utc(r.written) <= as_of < utc(r.expires_at) == utc(r.written) + dt.timedelta(hours=50)
+    plain = quality_jobs.regional_hourly_heat_job(spark, odd)
+    assert rollup.drop("written").exceptAll(plain).count() == 0

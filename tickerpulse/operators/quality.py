@@ -136,22 +136,33 @@ def fuzzy_events(scored: DataFrame, instruments: DataFrame) -> DataFrame:
     return resolve.resolve_fuzzy(base, instruments)
 
 
-def region_rollup(events: DataFrame, offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
+def region_rollup(events: DataFrame, offset_hours: int = BUSINESS_OFFSET_HOURS,
+                  with_written: bool = False) -> DataFrame:
     """Counts by stock-hour, hour, stock-day and day, per region and for all regions.
 
     One pass: each event is emitted for its own region and for 'all', then
     grouping sets produce the four grains (Spark's Expand, no extra scans).
     """
     e = events.select(F.explode(F.array(F.col("region"), F.lit("all"))).alias("region"), "action",
-                      local_date("ts", offset_hours).alias("day"), hour_of("ts").alias("hour"), "code")
+                      local_date("ts", offset_hours).alias("day"), hour_of("ts").alias("hour"), "code", "ts")
     g = e.groupingSets(
         [["region", "action", "day", "hour", "code"], ["region", "action", "day", "hour"],
          ["region", "action", "day", "code"], ["region", "action", "day"]],
         "region", "action", "day", "hour", "code")
-    out = g.agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid"))
+    out = g.agg(F.count(F.lit(1)).alias("count"), F.max("ts").alias("written"), F.grouping_id().alias("gid"))
     grain = (F.when(F.col("gid") == 0, "code_hour").when(F.col("gid") == 1, "hour")
              .when(F.col("gid") == 2, "code_day").otherwise("day"))
-    return out.select("region", "action", grain.alias("grain"), "day", "hour", "code", "count")
+    cols = ["region", "action", grain.alias("grain"), "day", "hour", "code", "count"]
+    return out.select(*cols, "written") if with_written else out.select(*cols)
+
+
+def serving_view(counters: DataFrame, as_of, ttl_hours: int = 50) -> DataFrame:
+    """Counters alive at ``as_of``: written at or before it and expiring (last write +
+    ``ttl_hours``) after it."""
+    cutoff = ts_lit(as_of)
+    expires = F.col("written") + F.expr(f"INTERVAL {ttl_hours} HOURS")
+    return (counters.where(F.col("written") <= cutoff).withColumn("expires_at", expires)
+            .where(F.col("expires_at") > cutoff))
 
 
 def rule_yield(events: DataFrame) -> DataFrame:
