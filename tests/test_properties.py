@@ -16,11 +16,11 @@ SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[Healt
 
 @SETTINGS
 @given(sizes=st.lists(st.integers(min_value=1, max_value=40), min_size=1, max_size=6),
-       per_bucket=st.integers(min_value=1, max_value=25))
-def test_dense_sequence_is_gap_free_for_any_split(spark, sizes, per_bucket):
+       buckets=st.integers(min_value=1, max_value=64))
+def test_dense_sequence_is_gap_free_for_any_split(spark, sizes, buckets):
     rows = [(f"g{g}", i % 3) for g, n in enumerate(sizes) for i in range(n)]  # repeated rows included
     df = spark.createDataFrame(rows, "g string, v int")
-    out = dense_sequence(df, ["g"], ["v"], name="seq", rows_per_bucket=per_bucket).collect()
+    out = dense_sequence(df, ["g"], ["v"], name="seq", buckets=buckets).collect()
     by = {}
     for r in out:
         by.setdefault(r.g, []).append(r.seq)
