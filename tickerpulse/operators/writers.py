@@ -70,18 +70,32 @@ def deliver_alerts(alerts: DataFrame, path: str) -> DataFrame:
 
 
 def insert_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
-                  partition_by: list[str]) -> None:
+                  partition_by: list[str], ts: str | None = "ts") -> None:
     """Insert rows whose key is not already stored; existing keys are never replaced.
 
-    New rows are staged first, then appended, so the table being read is not
-    rewritten while it is read.
+    Only the stored keys that can collide are read: the partitions of the new
+    rows (``partition_by`` values) and, when the key includes the event time
+    ``ts``, the new rows' time range, so the anti-join does not grow with the
+    whole store. New rows are staged first, then appended, so the table being
+    read is not rewritten while it is read.
     """
     try:
-        new = rows.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
+        stored = spark.read.parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
+        stored = None
+    if stored is None:
         new = rows
+    else:
+        bounds = rows.agg(*[F.collect_set(c).alias(c) for c in partition_by],
+                          *([F.min(ts).alias("__lo"), F.max(ts).alias("__hi")] if ts else [])).first()
+        near = stored
+        for c in partition_by:
+            near = near.where(F.col(c).isin(list(bounds[c])))
+        if ts and bounds["__lo"] is not None:
+            near = near.where(F.col(ts).between(F.lit(bounds["__lo"]), F.lit(bounds["__hi"])))
+        new = rows.join(near.select(*keys), keys, "left_anti")
     staged = f"{path.rstrip('/')}_staging"
     new.write.mode("overwrite").parquet(staged)
     spark.read.parquet(staged).write.mode("append").partitionBy(*partition_by).parquet(path)
