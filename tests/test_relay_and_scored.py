@@ -169,3 +169,10 @@ def test_regional_serving_view(spark, odd):
         assert utc(r.written) <= as_of < utc(r.expires_at) == utc(r.written) + dt.timedelta(hours=50)
     plain = quality_jobs.regional_hourly_heat_job(spark, odd)
     assert rollup.drop("written").exceptAll(plain).count() == 0
+
+
+def test_regional_serving_counters_job(spark, odd):
+    as_of = dt.datetime(2025, 3, 16, tzinfo=UTC8)
+    rows = quality_jobs.regional_serving_counters_job(spark, odd).collect()
+    assert rows
+    assert all(utc(r.written) <= as_of < utc(r.expires_at) for r in rows)

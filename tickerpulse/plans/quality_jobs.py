@@ -114,3 +114,11 @@ def rule_yield_job(spark: SparkSession, root: str) -> DataFrame:
 def regional_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily stock leaderboard per region and action from the regional rollup, ranked by count."""
     return quality.daily_leaderboard(regional_hourly_heat_job(spark, root))
+
+
+def regional_serving_counters_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Regional counters as served at ``as_of``: each expires 50 hours after its last write
+    (the newest hit it counts)."""
+    as_of = as_of or utc8(2025, 3, 16)
+    rollup = quality.region_rollup(regional_events(spark, root), with_written=True)
+    return quality.serving_view(rollup, as_of)
