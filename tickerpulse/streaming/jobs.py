@@ -268,7 +268,8 @@ MESSAGE_SCHEMA = "action string, minute timestamp, value string"
 
 def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkpoint: str,
                             offset_hours: int = BUSINESS_OFFSET_HOURS,
-                            processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                            processing_time: str | None = None,
+                            files_per_batch: int = 4) -> DataFrame | StreamingQuery:
     """Consumer of heat messages: per action, business day and code, the sum of values.
 
     Each batch stores its partial sums by batch id (a restart cannot count a
@@ -301,9 +302,13 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
         batch_newest = m.select(F.max(local_date("minute", offset_hours))).first()[0]
         previous = read_pointer(batch_id)
         newest = max(d for d in (previous, batch_newest) if d is not None) if (previous or batch_newest) else None
-        if previous is not None and newest is not None and newest > previous:
-            closing = (spark.read.parquet(f"{out}/daily_increments")
-                       .where((F.col("day") >= F.lit(previous)) & (F.col("day") < F.lit(newest)))
+        if newest is not None and (previous is None or newest > previous):
+            # Days from the previous newest day (all earlier ones were closed
+            # before) up to, not including, the new newest day.
+            span = F.col("day") < F.lit(newest)
+            if previous is not None:
+                span = span & (F.col("day") >= F.lit(previous))
+            closing = (spark.read.parquet(f"{out}/daily_increments").where(span)
                        .groupBy("action", "day", "code").agg(F.sum("count").cast("bigint").alias("count")))
             (closing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(f"{out}/closed_days"))
@@ -312,7 +317,8 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(pointer))
 
-    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").json(messages))
+    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
+              .json(messages))
     if processing_time:
         return start_stream(stream, handle, checkpoint, "daily_from_messages", processing_time)
     run_to_completion(stream, handle, checkpoint, "daily_from_messages")
