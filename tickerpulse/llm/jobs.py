@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import (chat_format, decontamination, language, line_dedup, packing, toxicity, vector_search, warc)
+from tickerpulse.llm import (chat_format, decontamination, language, line_dedup, ngram_join,
+                             packing, substring_dedup, toxicity, vector_search, warc)
 from tickerpulse.llm.words import held_out
 from tickerpulse.session import new_run_dir
 from tickerpulse.llm.store import read_table
@@ -31,6 +32,18 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return found.select("record.doc_id", "text", "n_lines", "n_removed")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 35 words and more that the corpus repeats."""
+    found = substring_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("record.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    found = ngram_join.near_duplicates(read_table(spark, root, "documents"))
+    return found.withColumnRenamed("component", "component_id")
+
+
 def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to archives and report what the archives hold."""
     path = new_run_dir(spark, "warc")

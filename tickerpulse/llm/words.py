@@ -17,9 +17,10 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """Runs of characters other than ASCII white space, as UTF-8; none for null."""
-    return text.encode("utf-8", "surrogatepass").split() if text else []
+def split_words(text: str | None, lower: bool = False) -> list[bytes]:
+    """Runs of characters other than ASCII white space, as UTF-8, on request with A-Z in lower case; none for null."""
+    data = text.encode("utf-8", "surrogatepass") if text else b""
+    return (data.lower() if lower else data).split()
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -39,6 +40,12 @@ def sequence_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def positions_by_key(keys: np.ndarray) -> list[np.ndarray]:
+    """Positions of each distinct key, in their order."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else []
+
+
 class Memo(dict):
     """Remembers ``make(word)`` for words seen before; forgets all beyond ``limit`` words to bound memory."""
 
