@@ -11,7 +11,7 @@ from tickerpulse.llm import (chat_format, decontamination, language, line_dedup,
                              packing, substring_dedup, toxicity, vector_search, warc)
 from tickerpulse.llm.words import held_out
 from tickerpulse.session import new_run_dir
-from tickerpulse.llm.store import read_table
+from tickerpulse.llm.store import read_table, stored
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,8 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "warc")
     warc.write_archives(read_table(spark, root, "pages"), path)
     page_id = lambda name: F.regexp_extract(name, r"^(-?\d+)-", 1).cast("long")
-    return warc.read_archives(spark, path).select(
+    captures = stored(warc.read_archives(spark, path).drop("payload"), "captures")
+    return warc.fill_revisits(captures).select(
         page_id(F.col("name")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_id(F.col("refers_to")).alias("refers_to"), "intact")
 

@@ -142,9 +142,9 @@ def _payload(segments: pd.Series) -> pd.DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Captures in the archives under ``path``: name, record_type, refers_to, payload, payload_bytes, payload_digest, intact.
 
-    A revisit has no payload of its own; its size and digest are those of the response
-    it refers to. ``intact`` says that all segments were there, in the stated length, and that
-    the payload has the stated digest. A capture written more than once is returned as often.
+    A revisit has no payload, size or digest of its own; ``fill_revisits`` adds those. ``intact``
+    says that all segments were there, in the stated length, and that the payload has the
+    stated digest. A capture written more than once is returned as often.
     """
     segments = spark.read.format("binaryFile").load(path).select("content").mapInPandas(_segments, SEGMENT)
     # Equal captures share a name: their segments are equal too, and first ones tell their number.
@@ -155,15 +155,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     payload = F.pandas_udf(_payload, "payload binary, digest string, whole boolean")
     records = records.select("origin_id", "head.*", "copies", F.when(
         F.col("head.kind") == "response", payload("segments")).alias("body"))
-    records = records.select("origin_id", "kind", "refers_to", "digest", "copies", "body.payload",
-                             F.octet_length("body.payload").cast("long").alias("n"), F.col("body.digest").alias("found"), "body.whole")
-    answers = records.where("kind = 'response'").select(
-        F.col("origin_id").alias("refers_to"), F.col("n").alias("first_n"), F.col("found").alias("first_found"),
-        F.col("whole").alias("first_whole"))
-    found = F.coalesce("found", "first_found")
-    return (records.join(answers, "refers_to", "left")
-            .select(F.col("origin_id").alias("name"), F.col("kind").alias("record_type"), "refers_to", "payload",
-                    F.coalesce("n", "first_n").alias("payload_bytes"), found.alias("payload_digest"),
-                    (F.coalesce("whole", "first_whole", F.lit(False)) & (found == F.col("digest"))).alias("intact"),
-                    F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))).alias("copy"))
-            .drop("copy"))
+    return records.select(
+        F.col("origin_id").alias("name"), F.col("kind").alias("record_type"), "refers_to", "body.payload",
+        F.octet_length("body.payload").cast("long").alias("payload_bytes"), F.col("body.digest").alias("payload_digest"),
+        F.when(F.col("kind") == "response", F.col("body.whole") & (F.col("body.digest") == F.col("digest"))).alias("intact"),
+        F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))).alias("copy")).drop("copy")
+
+
+def fill_revisits(captures: DataFrame) -> DataFrame:
+    """``captures`` with size, digest and intactness of revisits taken from the responses they refer to.
+
+    The table is read twice, so it should be a stored one. A revisit whose response is missing
+    has neither size nor digest and is not intact.
+    """
+    own = ["payload_bytes", "payload_digest", "intact"]
+    answers = captures.where("record_type = 'response'").groupBy(F.col("name").alias("refers_to")).agg(
+        *(F.first(c).alias(f"first_{c}") for c in own))
+    filled = captures.join(answers, "refers_to", "left").withColumns({c: F.coalesce(c, f"first_{c}") for c in own})
+    return filled.select("name", "record_type", "refers_to", *own[:2], F.coalesce("intact", F.lit(False)).alias("intact"))
