@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.llm.store import stored
+
 END = b"\r\n\r\n"
 SEGMENT = "record_id string, kind string, origin_id string, number int, total long, refers_to string, digest string, block binary"
 
@@ -55,9 +57,9 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, se
         F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256).alias("digest"),
         F.concat(F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("-"),
                  F.hex(F.xxhash64("page_id", "url", "html"))).alias("name"))
-    first = (rows.where((F.octet_length("payload") >= min_revisit_bytes) & F.col("page_id").isNotNull())
+    first = stored(rows.where((F.octet_length("payload") >= min_revisit_bytes) & F.col("page_id").isNotNull())
              .groupBy("digest").agg(F.min(F.struct("page_id", "name")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
+             .where("n > 1").select("digest", "first"), "repeated-payloads")
     rows = rows.join(first, "digest", "left").select(
         "name", "url", "digest",
         F.when(F.col("page_id") != F.col("first.page_id"), F.col("first.name")).alias("revisits"), "payload")
