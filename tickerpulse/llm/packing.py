@@ -8,9 +8,11 @@ at the end of each partition are joined, a bounded number of partitions at a tim
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -18,11 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerpulse.llm.store import stored
-from tickerpulse.llm.words import Memo, split_words
+from tickerpulse.llm.words import split_words
 
 PIECE = "doc_id string, start long, length long, doc_tokens long, tokens binary, sequence_id long, offset long"
 COLUMNS = [c.split()[0] for c in PIECE.split(", ")]
 WIDTH = 4  # bytes of a token id
+#: Words whose ids a task remembers; beyond that it starts anew.
+KNOWN_WORDS = 500_000
 
 
 class OpenWindows:
@@ -71,10 +75,22 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, size: int = 4096
     vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_str(vocabulary.value)
-        encode = lambda word: b"".join(i.to_bytes(WIDTH, "little") for i in tokenizer.encode(
-            word.decode("utf-8", "replace"), add_special_tokens=False).ids)
-        known, end = Memo(encode), end_id.to_bytes(WIDTH, "little")
+        known: dict[bytes, bytes] = {}
+        end = end_id.to_bytes(WIDTH, "little")
+
+        def encoded(texts: pd.Series) -> Iterator[bytes]:
+            """Token ids of each text; words are looked up, and new ones encoded together."""
+            split = [split_words(t) for t in texts]
+            new = list(set().union(*split).difference(known))
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+                new = list(set().union(*split))
+            for word, ids in zip(new, tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
+                known[word] = np.array(ids.ids, "<u4").tobytes()
+            return (b"".join(map(known.__getitem__, words)) + end for words in split)
+
         windows, held = OpenWindows(size, open_windows), {}
         number = TaskContext.get().partitionId() << 32
         row = 0
@@ -89,10 +105,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, size: int = 4096
                 if start + length == n:
                     del held[doc]
 
-        for pdf in batches:
+        for pdf in (whole.iloc[at:at + 1_000] for whole in batches for at in range(0, len(whole), 1_000)):
             out = []
-            for doc_id, text in zip(pdf["doc_id"], pdf["text"]):
-                held[row] = (doc_id, b"".join(map(known.__getitem__, split_words(text))) + end)
+            for doc_id, tokens in zip(pdf["doc_id"], encoded(pdf["text"])):
+                held[row] = (doc_id, tokens)
                 for closed in windows.place(row, len(held[row][1]) // WIDTH):
                     out += rows(closed, number)
                     number += 1
