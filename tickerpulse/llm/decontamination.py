@@ -16,6 +16,8 @@ from tickerpulse.llm.store import stored
 from tickerpulse.llm.words import LOWER, UPPER
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same words before A-Z are put in lower case.
+WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Tables of up to this many rows about the benchmark go to every executor; larger ones are shuffled.
 SENT_ROWS = 1_000_000
 
@@ -62,9 +64,13 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, rarest: int
     windows = anchors.groupBy("item", "first").agg(F.collect_list("place").alias("places")).groupBy("item").agg(
         F.collect_set("places").alias("windows"))
 
+    # The rarest list of each window tells which documents the others are intersected for.
+    seeds = stored(postings.join(_sent(anchors.where("rank = 1").select("word", "item").distinct()), "word")
+                   .select("row", "item").distinct(), "seeds")
     # The lists, shifted so that words in their places agree; bands overlap, so that near ones share one.
-    shifted = postings.join(_sent(anchors.select("word", "item", "place").distinct()), "word").select(
-        "row", "item", "place", (F.col("at") - F.col("place")).alias("shift"))
+    shifted = (postings.join(_sent(anchors.select("word", "item", "place").distinct()), "word")
+               .join(_sent(seeds), ["row", "item"])
+               .select("row", "item", "place", (F.col("at") - F.col("place")).alias("shift")))
     band = F.floor(F.col("shift") / slop)
     met = (shifted.select("row", "item", "place", "shift", F.explode(F.array(band, band + 1)).alias("band"))
            .groupBy("row", "item", "band").agg(F.collect_set(F.struct("shift", "place")).alias("found"))
@@ -79,8 +85,10 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, rarest: int
                   .agg(F.collect_list(F.struct("item_id", "words", "length", "shifts")).alias("candidates")))
     candidates = stored(candidates, "candidate-documents")
 
+    # Only texts with candidates are split; of the others the words are counted.
     texts = rows.join(candidates, "row", "left").select(
-        "record", words_of(F.col("text")).alias("words"),
+        "record", F.when(F.col("candidates").isNotNull(), words_of(F.col("text"))).alias("words"),
+        F.when(F.col("candidates").isNull(), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_IN_ANY_CASE))).alias("n_words"),
         F.coalesce("candidates", F.array().cast(candidates.schema["candidates"].dataType)).alias("candidates"))
 
     def occurrences(c: Column) -> Column:
@@ -90,7 +98,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, rarest: int
         return F.flatten(F.transform(c["shifts"], lambda shift: F.transform(same(shift), lambda f: F.struct(
             (shift + f).alias("start"), c["length"].alias("length"), c["item_id"].alias("item_id")))))
 
-    return texts.select("record", F.size("words").cast("long").alias("n_words"),
+    return texts.select("record", F.coalesce("n_words", F.size("words")).cast("long").alias("n_words"),
                         F.array_sort(F.flatten(F.transform("candidates", occurrences))).alias("hits"),
                         F.array_distinct(F.transform("candidates", lambda c: c["item_id"])).alias("near_items"))
 
