@@ -149,19 +149,6 @@ def test_extractor_relay_branch_packs_allowed_clicks(spark, sf, tmp_path):
     assert messages.count() == spark.read.parquet(f"{out}/hits").count()
 
 
-def test_windowed_consumer_emits_each_closed_day_once(spark, sf, tmp_path):
-    from tickerpulse.functions.timecols import local_date
-    from tickerpulse.operators import heat
-    from tickerpulse.plans import stream_jobs
-    h = common.minute_heat(spark, sf)
-    stream_jobs.publish_messages(heat.heat_messages(h), str(tmp_path / "msgs"))
-    got = jobs.run_daily_windowed(spark, str(tmp_path / "msgs"), str(tmp_path / "out"), str(tmp_path / "ck"))
-    want = h.groupBy("action", local_date("minute").alias("day"), "code").agg(F.sum("count").alias("count"))
-    last_day = want.agg(F.max("day")).first()[0]
-    closed = want.where(F.col("day") < F.lit(last_day))
-    assert got.exceptAll(closed).count() == 0 and closed.exceptAll(got).count() == 0
-
-
 def test_live_heat_publishes_one_message_per_action_and_batch(spark, sf, tmp_path):
     import json
     landed, out, ckpt = str(tmp_path / "landed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -179,3 +166,26 @@ def test_live_heat_publishes_one_message_per_action_and_batch(spark, sf, tmp_pat
     for r in heat.collect():
         want[(r.action, r.code)] = want.get((r.action, r.code), 0) + r["count"]
     assert totals == want
+
+
+def test_archive_keeps_every_line_of_files_in_any_order(spark, sf, tmp_path):
+    from tickerpulse.operators import ingest
+    from tickerpulse.sources import relay
+    lines = common.table(spark, sf, "relay_lines")
+    lines.withColumn("land_day", F.to_date("arrival")).repartition(4).write.parquet(str(tmp_path / "landed"))
+    got = jobs.run_relay_archive(spark, str(tmp_path / "landed"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    want = ingest.archive_rows(relay.parse_valid(lines))
+    assert got.count() == got.select("offset").distinct().count() == want.count()
+
+
+def test_late_messages_reach_their_closed_days(spark, tmp_path):
+    import datetime as dt
+    import json
+    day = lambda n: dt.datetime(2025, 3, n, 4, tzinfo=dt.timezone.utc)
+    # Made-up messages; the second file returns to a day that the first one closed.
+    for i, days in enumerate([(3, 4), (3, 5)]):
+        rows = [("visit", day(n), json.dumps({"stock": [{"code": "600000", "value": n}]})) for n in days]
+        spark.createDataFrame(rows, jobs.MESSAGE_SCHEMA).coalesce(1).write.mode("append").json(str(tmp_path / "msgs"))
+        jobs.run_daily_from_messages(spark, str(tmp_path / "msgs"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    closed = {(r.day.day, r["count"]) for r in spark.read.parquet(str(tmp_path / "out/closed_days")).collect()}
+    assert closed == {(3, 6), (4, 4)}

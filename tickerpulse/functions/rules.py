@@ -52,20 +52,6 @@ def url_string(host: str = "host", uri: str = "uri") -> Column:
     return F.concat(F.coalesce(F.col(host), F.lit("")), F.coalesce(F.col(uri), F.lit("")))
 
 
-def spread_for_matching(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before the CPU-heavy rule chain.
-
-    Only when the input has fewer partitions than the cluster has cores (a
-    scan of one large row group, a small micro-batch); a scan of a large
-    table already has more splits than cores and is left untouched, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * 2)
-
-
 # ------------------------------------------------------------ SQL expression form
 
 def _sql_text(spark: SparkSession, value: str) -> str | None:
@@ -154,7 +140,7 @@ def all_matches(s: Column, rules: list[Rule]) -> Column:
 
 def with_url(df: DataFrame, host: str = "host", uri: str = "uri") -> DataFrame:
     """Rows spread for matching, with the matched string as ``__url``."""
-    return spread_for_matching(df).withColumn(URL, url_string(host, uri))
+    return df.withColumn(URL, url_string(host, uri))
 
 
 def with_match(df: DataFrame, rules: list[Rule], how: str = "last", name: str = "m",

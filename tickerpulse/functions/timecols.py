@@ -120,3 +120,13 @@ def parse_local_stamp(text: Column | str, fmt: str = "yyyyMMddHHmm",
     ok = t.rlike("^[0-9]{%d}$" % len(fmt))
     return F.when(ok, F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
                                            secs.cast("decimal(16,6)"), zone))
+
+
+#: Epoch milliseconds of the years 1 to 9999, all that a timestamp column can hold.
+FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+
+
+def epoch_millis(value: Column) -> Column:
+    """Text of epoch milliseconds as a timestamp; null when it is no number or beyond any calendar year."""
+    ms = value.try_cast("bigint")
+    return F.when(ms.between(FIRST_MILLI, LAST_MILLI), F.timestamp_millis(F.when(ms.between(FIRST_MILLI, LAST_MILLI), ms)))

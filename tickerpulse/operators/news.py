@@ -135,25 +135,18 @@ def entity_vocabulary(entity_dict: DataFrame) -> DataFrame:
     return names.unionByName(members).distinct()
 
 
-# Dictionary terms longer than this are not expected; collecting term lengths
-# stays bounded by it.
-MAX_TERM_LENGTH = 256
+def _terms_within(df: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
+    """``df`` joined with every vocabulary term that ``text`` holds, once for each place.
 
-
-def term_lengths(vocabulary: DataFrame) -> list[int]:
-    """Distinct term lengths of the vocabulary (a handful of small integers)."""
-    ks = [r.k for r in vocabulary.select(F.length("term").alias("k")).distinct()
-          .where(F.col("k").between(1, MAX_TERM_LENGTH)).collect()]
-    return sorted(ks)
-
-
-def _grams(df: DataFrame, text: str, ks: list[int]) -> DataFrame:
-    """Every substring of ``text`` whose length is one of ``ks`` (as ``term``)."""
-    return (df.withColumn("__k", F.explode(F.array(*[F.lit(k) for k in ks])))
-            .where(F.length(text) >= F.col("__k"))
-            .withColumn("__i", F.explode(F.sequence(F.lit(1), F.length(text) - F.col("__k") + 1)))
-            .withColumn("term", F.substring(F.col(text), F.col("__i"), F.col("__k")))
-            .drop("__k", "__i"))
+    Terms are indexed by their first two characters (one-character terms by that
+    one), so a text has two rows per character whatever lengths terms have.
+    """
+    at = F.col("__at")
+    places = df.withColumn("__at", F.explode(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))))).withColumn(
+        "__key", F.explode(F.array(F.substring(text, at, F.lit(1)), F.substring(text, at, F.lit(2)))))
+    terms = vocabulary.where(F.col("term") != "").withColumn("__key", F.substring("term", 1, 2))
+    same = F.substring(F.col(text), at, F.length("term")) == F.col("term")
+    return places.join(terms, "__key").where(same).drop("__at", "__key")
 
 
 def entity_mentions(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -168,19 +161,17 @@ def entity_mentions(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     plain = vocabulary.where(~F.col("term").rlike(r"\s"))
     spaced = vocabulary.where(F.col("term").rlike(r"\s"))
-    ks = term_lengths(plain) or [1]
     distinct_tokens = tokens.select(F.col("term").alias("token")).distinct()
-    token_hits = (_grams(distinct_tokens, "token", ks).join(plain, "term")
+    token_hits = (_terms_within(distinct_tokens, "token", plain)
                   .select("token", "kind", "term").distinct())
     found = (tokens.select("url", F.col("term").alias("token")).distinct()
              .join(token_hits, "token").select("url", "kind", "term"))
-    ks_spaced = term_lengths(spaced)
-    if ks_spaced:
+    if not spaced.isEmpty():
         ordered = tokens.select("url", F.struct(
             F.when(F.col("field") == "title", 0).otherwise(1).alias("f"), "pos", "term").alias("t"))
         texts = ordered.groupBy("url").agg(F.array_join(
             F.transform(F.sort_array(F.collect_list("t")), lambda x: x["term"]), " ").alias("text"))
-        found = found.unionByName(_grams(texts, "text", ks_spaced).join(spaced, "term")
+        found = found.unionByName(_terms_within(texts, "text", spaced)
                                   .select("url", "kind", "term"))
     return found.distinct().groupBy("url").agg(
         F.count_if(F.col("kind") == "industry").alias("industries"),

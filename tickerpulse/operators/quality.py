@@ -97,16 +97,12 @@ def abnormal_share(scored: DataFrame, instruments: DataFrame,
             .withColumn("share", F.try_divide(F.col("abnormal").cast("double"), F.col("visits"))))
 
 
-def round_half_up(x: Column) -> Column:
-    """Round to the nearest integer, halves up."""
-    return F.floor(x + F.lit(0.5)).cast("bigint")
-
-
 def discount_heat(daily: DataFrame, shares: DataFrame) -> DataFrame:
     """Visit heat times (1 - abnormal share), rounded half up; no share leaves it as is."""
-    j = daily.join(shares.select("day", "code", "share"), ["day", "code"], "left")
-    corrected = F.when(F.col("share").isNull() | (F.col("share") == 0), F.col("heat")).otherwise(
-        round_half_up(F.col("heat") * (F.lit(1.0) - F.col("share"))))
+    j = daily.join(shares.select("day", "code", "visits", "abnormal"), ["day", "code"], "left")
+    # In whole numbers, so that exact halves are halves.
+    corrected = F.when(F.coalesce("abnormal", F.lit(0)) == 0, F.col("heat")).otherwise(
+        F.expr("(2 * heat * (visits - abnormal) + visits) div (2 * visits)"))
     return j.select("day", "code", "heat", corrected.alias("corrected"))
 
 

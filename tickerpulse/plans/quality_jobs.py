@@ -120,5 +120,6 @@ def regional_serving_counters_job(spark: SparkSession, root: str, as_of: dt.date
     """Regional counters as served at ``as_of``: each expires 50 hours after its last write
     (the newest hit it counts)."""
     as_of = as_of or utc8(2025, 3, 16)
-    rollup = quality.region_rollup(regional_events(spark, root), with_written=True)
+    events = regional_events(spark, root).where(F.col("ts") <= ts_lit(as_of))
+    rollup = quality.region_rollup(events, with_written=True)
     return quality.serving_view(rollup, as_of)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.timecols import parse_local_stamp
+from tickerpulse.functions.timecols import epoch_millis, parse_local_stamp
 from tickerpulse.operators import ingest
 
 JSON_SCHEMA = "key string, result struct<value string>"
@@ -33,7 +33,7 @@ def recover_json(docs: DataFrame, column: str = "value") -> DataFrame:
     parts = F.split(decoded, "\t", -1)
     return d.select(F.lit("json").alias("layout"), F.col("d.key").alias("key"),
                     F.get(parts, 0).alias("token"),
-                    F.timestamp_millis(F.get(parts, 1).try_cast("bigint")).alias("ts"),
+                    epoch_millis(F.get(parts, 1)).alias("ts"),
                     F.get(parts, 2).try_cast("int").alias("rule_id"))
 
 

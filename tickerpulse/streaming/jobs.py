@@ -46,7 +46,7 @@ def land_feed(df: DataFrame, path: str, by: str = "arrival", offset_hours: int =
      .sortWithinPartitions("land_day", by).write.mode(mode).partitionBy("land_day").parquet(path))
 
 
-def read_landed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = 4) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A landed feed folder as a file stream with the table's declared schema."""
     schema = T.StructType(list(SCHEMAS[table].fields) + [T.StructField("land_day", T.DateType())])
     reader = spark.readStream.schema(schema)
@@ -167,20 +167,33 @@ ARCHIVE_FIELDS = ("ad", "ua", "host", "uri", "referrer", "cookie", "keyword")
 
 
 def run_relay_archive(spark: SparkSession, landed: str, out: str, checkpoint: str,
-                      dedupe_within: str = "2 hours",
                       processing_time: str | None = None) -> DataFrame | StreamingQuery:
     """Checkpointed archive of the relay feed, filed by arrival day and hour.
 
-    Offsets are deduplicated by the stream (replayed copies are identical and
-    arrive together, so state is kept only for ``dedupe_within``). Each batch
-    writes the archive and the keyword archive as tab-separated text under
-    day and hour folders, and per-minute ingest counts.
+    Each offset is archived once, however late and in whatever order files come:
+    copies of a line share their arrival, so a batch looks its offsets up among
+    those that other batches archived in the same hours. Each batch writes the
+    archive and the keyword archive as tab-separated text under day and hour
+    folders, and per-minute ingest counts.
     """
-    stream = (read_landed(spark, landed, "relay_lines")
-              .withWatermark("arrival", dedupe_within).dropDuplicatesWithinWatermark(["offset"]))
+    stream = read_landed(spark, landed, "relay_lines")
+    seen = f"{out}/seen_offsets"
+
+    def unseen(lines: DataFrame, batch_id: int) -> DataFrame:
+        lines = relay.distinct_offsets(lines).withColumn("slot", F.date_format("arrival", "yyyyMMddHH"))
+        try:
+            before = spark.read.schema("offset long, batch_id long, slot string").parquet(seen)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return lines
+        slots = [r.slot for r in lines.select("slot").distinct().collect()]  # hours of one batch
+        before = before.where((F.col("batch_id") != batch_id) & F.col("slot").isin(slots))
+        return lines.join(before.select("slot", "offset"), ["slot", "offset"], "left_anti")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.drop("land_day")
+        lines = unseen(batch.drop("land_day"), batch_id).persist()
+        _write_batch(lines.select("offset", "slot"), seen, batch_id, partition_by=("slot",))
         rows = ingest.archive_rows(relay.parse_valid(lines)).persist()
         text = rows.select(F.concat_ws("\t", F.col("offset").cast("string"),
                                        F.unix_millis("ts").cast("string"), *ARCHIVE_FIELDS).alias("value"),
@@ -191,6 +204,7 @@ def run_relay_archive(spark: SparkSession, landed: str, out: str, checkpoint: st
                      partition_by=("day", "hour"))
         _write_batch(ingest.ingest_quality(lines), f"{out}/ingest_counts", batch_id)
         rows.unpersist()
+        lines.unpersist()
 
     if processing_time:
         return start_stream(stream, handle, checkpoint, "relay_archive", processing_time)
@@ -269,14 +283,15 @@ MESSAGE_SCHEMA = "action string, minute timestamp, value string"
 def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkpoint: str,
                             offset_hours: int = BUSINESS_OFFSET_HOURS,
                             processing_time: str | None = None,
-                            files_per_batch: int = 4) -> DataFrame | StreamingQuery:
+                            files_per_batch: int | None = None) -> DataFrame | StreamingQuery:
     """Consumer of heat messages: per action, business day and code, the sum of values.
 
     Each batch stores its partial sums by batch id (a restart cannot count a
     message twice). A one-row pointer holds the newest day seen; when a batch
     brings a later day, the days from the previous newest up to the new one
     are closed: their sums (read with a filter on those days only) are written
-    under ``closed_days``, replacing any earlier write of the same days. Once
+    under ``closed_days``, replacing any earlier write of the same days. Closed
+    days that a batch brings more messages for are written again. Once
     the stream ends the summed table holds every day.
     """
     stock = "array<struct<code:string,value:bigint>>"
@@ -302,12 +317,13 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
         batch_newest = m.select(F.max(local_date("minute", offset_hours))).first()[0]
         previous = read_pointer(batch_id)
         newest = max(d for d in (previous, batch_newest) if d is not None) if (previous or batch_newest) else None
-        if newest is not None and (previous is None or newest > previous):
-            # Days from the previous newest day (all earlier ones were closed
-            # before) up to, not including, the new newest day.
+        touched = [r.day for r in parts.select("day").distinct().collect() if r.day is not None and r.day < newest]
+        if newest is not None and (touched or previous is None or newest > previous):
+            # Days from the previous newest day up to, not including, the new
+            # newest day, and earlier ones that this batch adds to.
             span = F.col("day") < F.lit(newest)
             if previous is not None:
-                span = span & (F.col("day") >= F.lit(previous))
+                span = span & ((F.col("day") >= F.lit(previous)) | F.col("day").isin(touched))
             closing = (spark.read.parquet(f"{out}/daily_increments").where(span)
                        .groupBy("action", "day", "code").agg(F.sum("count").cast("bigint").alias("count")))
             (closing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -317,50 +333,20 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(pointer))
 
-    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
-              .json(messages))
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    stream = reader.json(messages)
     if processing_time:
         return start_stream(stream, handle, checkpoint, "daily_from_messages", processing_time)
     run_to_completion(stream, handle, checkpoint, "daily_from_messages")
     return sinks.read_summed(spark, f"{out}/daily_increments", ["action", "day", "code"])
 
 
-def run_daily_windowed(spark: SparkSession, messages: str, out: str, checkpoint: str,
-                       offset_hours: int = BUSINESS_OFFSET_HOURS,
-                       processing_time: str | None = None) -> DataFrame | StreamingQuery:
-    """The message consumer with Spark-managed state: a daily event-time window.
-
-    Entries are summed per action, code and business-day window (windows start
-    at local midnight) with a zero-delay watermark on the message minute, in
-    append mode: a day's rows are written, once, when a message of a later day
-    moves the watermark past the day's end. The file sink and the checkpoint
-    make the output exactly-once across restarts. Returns the days written.
-    """
-    stock = "array<struct<code:string,value:bigint>>"
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").json(messages)
-    entries = stream.select("action", "minute", F.explode(
-        F.from_json(F.get_json_object("value", "$.stock"), stock)).alias("e"))
-    start = f"{(24 - offset_hours) % 24} hours"
-    days = (entries.withWatermark("minute", "0 seconds")
-            .groupBy("action", F.window("minute", "1 day", "1 day", start).alias("w"),
-                     F.col("e.code").alias("code"))
-            .agg(F.sum("e.value").alias("count"))
-            .select("action", local_date(F.col("w.start"), offset_hours).alias("day"), "code", "count"))
-    writer = (days.writeStream.outputMode("append").format("parquet").option("path", f"{out}/days")
-              .option("checkpointLocation", checkpoint).queryName("daily_windowed"))
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    q = writer.start()
-    if processing_time:
-        return q
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    return spark.read.parquet(f"{out}/days")
-
-
 def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame, instruments: DataFrame,
                            out: str, checkpoint: str,
-                           processing_time: str | None = None) -> DataFrame | StreamingQuery:
+                           processing_time: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame | StreamingQuery:
     """Change of each stock's batch total between consecutive non-empty batches.
 
     Each batch stores its totals per (action, code); its deltas are taken
@@ -378,12 +364,11 @@ def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame
             totals.unpersist()
             return
         path = f"{out}/batch_totals"
-        # A one-row pointer to the newest non-empty batch, so finding the
-        # previous batch never scans the stored history.
+        # One row for each non-empty batch, so finding the previous
+        # one never scans stored totals, also when this batch runs again.
         pointer = f"{out}/last_batch"
         try:
-            prev_id = spark.read.parquet(pointer).where(F.col("batch_id") < batch_id).first()
-            prev_id = prev_id.batch_id if prev_id is not None else None
+            prev_id = spark.read.parquet(pointer).where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -400,10 +385,10 @@ def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame
                           F.lit(prev_id).cast("bigint").alias("previous_batch")))
         _write_batch(deltas, f"{out}/deltas", batch_id)
         _write_batch(totals, path, batch_id)
-        spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(pointer)
+        _write_batch(spark.createDataFrame([(True,)], "filled boolean"), pointer, batch_id)
         totals.unpersist()
 
-    stream = read_landed(spark, landed, "click_log")
+    stream = read_landed(spark, landed, "click_log", files_per_batch)
     if processing_time:
         return start_stream(stream, handle, checkpoint, "batch_total_deltas", processing_time)
     run_to_completion(stream, handle, checkpoint, "batch_total_deltas")
