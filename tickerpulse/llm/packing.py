@@ -8,9 +8,13 @@ at the end of each partition are joined, a bounded number of partitions at a tim
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from pathlib import Path
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -27,6 +31,47 @@ COLUMNS = [c.split()[0] for c in PIECE.split(", ")]
 WIDTH = 4  # bytes of a token id
 #: Words whose ids a task remembers; beyond that it starts anew.
 KNOWN_WORDS = 500_000
+MARKS = punctuation.encode()
+
+
+class WordIds:
+    """Token ids of words, as little-endian 32-bit numbers.
+
+    Most words are letters with a few marks behind them. The tokenizer always cuts between
+    the two and never inside letters, so it gets the letters without its slow search for cuts.
+    """
+
+    def __init__(self, tokenizer: str):
+        plain = json.loads(tokenizer)
+        # What only concerns white space and marks has no effect on letters.
+        for part, steps, idle in (("pre_tokenizer", "pretokenizers", "Split"), ("normalizer", "normalizers", "Replace")):
+            if plain[part]:
+                kept = [s for s in plain[part].get(steps, [plain[part]]) if s["type"] != idle]
+                plain[part] = {"type": "Sequence", steps: kept}
+        plain["added_tokens"] = [t for t in plain["added_tokens"] if t["content"].isalpha()]
+        self.whole, self.letters = Tokenizer.from_str(tokenizer), Tokenizer.from_str(json.dumps(plain))
+
+    @staticmethod
+    def cut(word: bytes) -> tuple[bytes, bytes]:
+        """Letters at the start, if nothing but ASCII marks follows them, and the rest."""
+        letters = word.rstrip(MARKS)
+        if letters.isalpha():  # ASCII letters, that is
+            return letters.lower(), word[len(letters):]
+        if letters.isascii() or not normalize("NFC", letters.decode("utf-8", "replace")).lower().isalpha():
+            return b"", word
+        return letters, word[len(letters):]
+
+    @staticmethod
+    def encode(tokenizer: Tokenizer, texts: set[bytes]) -> dict[bytes, bytes]:
+        order = list(texts)
+        found = tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in order], add_special_tokens=False)
+        return {t: array("I", e.ids).tobytes() for t, e in zip(order, found)}
+
+    def of(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        parts = {word: self.cut(word) for word in words}
+        letters = self.encode(self.letters, {a for a, _ in parts.values()})
+        rest = self.encode(self.whole, {b for _, b in parts.values()})
+        return {word: letters[a] + rest[b] for word, (a, b) in parts.items()}
 
 
 class OpenWindows:
@@ -69,26 +114,24 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, size: int = 4096
     doc_tokens, tokens (little-endian 32-bit ids), sequence_id, offset in the sequence.
     Every document ends with ``end_id``, so a null or empty text is that one token. Rows
     with an equal doc_id are packed as separate documents. ``tokenizer_file`` is read
-    where the job starts and must split words at white space.
+    where the job starts; the tokenizer must split texts at white space and between letters
+    and other characters.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = Tokenizer.from_str(vocabulary.value)
+        word_ids = WordIds(vocabulary.value)
         known: dict[bytes, bytes] = {}
         end = end_id.to_bytes(WIDTH, "little")
 
         def encoded(texts: pd.Series) -> Iterator[bytes]:
             """Token ids of each text; words are looked up, and new ones encoded together."""
             split = [split_words(t) for t in texts]
-            new = list(set().union(*split).difference(known))
             if len(known) > KNOWN_WORDS:
                 known.clear()
-                new = list(set().union(*split))
-            for word, ids in zip(new, tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-                known[word] = np.array(ids.ids, "<u4").tobytes()
+            known.update(word_ids.of(set().union(*split).difference(known)))
             return (b"".join(map(known.__getitem__, words)) + end for words in split)
 
         windows, held = OpenWindows(size, open_windows), {}
