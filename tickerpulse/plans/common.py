@@ -43,14 +43,15 @@ def clicks_between(spark: SparkSession, root: str, ts_from: dt.datetime | None =
     return c
 
 
-def hits(spark: SparkSession, root: str, how: str = "last", **bounds) -> DataFrame:
+def hits(spark: SparkSession, root: str, how: str = "last", max_token_chars: int | None = extract.MAX_TOKEN_CHARS,
+         **bounds) -> DataFrame:
     """Clicks matched by their rule (highest id by default) with a usable token."""
-    return extract.extract_hits(clicks_between(spark, root, **bounds), rules(spark, root), how=how)
+    return extract.extract_hits(clicks_between(spark, root, **bounds), rules(spark, root), max_token_chars, how)
 
 
 def resolved_clicks(spark: SparkSession, root: str, **bounds) -> DataFrame:
     """Hits resolved to one listed stock each: (ad, ts, arrival, action, code, rule_id, token)."""
-    h = hits(spark, root, **bounds).select("ad", "ts", "arrival", "action", "rule_id", "token")
+    h = hits(spark, root, max_token_chars=None, **bounds).select("ad", "ts", "arrival", "action", "rule_id", "token")
     return resolve.resolve_exact(h, table(spark, root, "instruments"))
 
 

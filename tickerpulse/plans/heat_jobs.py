@@ -11,9 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.operators import heat, resolve
+from tickerpulse.functions.timecols import minute_of, ts_lit
+from tickerpulse.operators import heat, heat_store, resolve
 from tickerpulse.plans.common import minute_heat, resolved_clicks, table, utc8
-from tickerpulse.session import materialize
+from tickerpulse.session import materialize, new_run_dir
 
 
 def minute_heat_job(spark: SparkSession, root: str) -> DataFrame:
@@ -121,14 +122,13 @@ def attach_sectors_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_counts_job(spark: SparkSession, root: str, split: dt.datetime | None = None) -> DataFrame:
-    """Minute heat of early arrivals merged additively with that of later arrivals."""
-    from tickerpulse.operators.sinks import merge_counts
-    from tickerpulse.functions.timecols import minute_of, ts_lit
+    """Heat of early arrivals stored as a table, and that of later ones added to it in place."""
     split = split or utc8(2025, 3, 10)
     ev = resolved_clicks(spark, root)
     by_side = materialize(ev.groupBy("action", "code", minute_of("ts").alias("minute"),
                                      (F.col("arrival") < ts_lit(split)).alias("early"))
                           .agg(F.count(F.lit(1)).alias("count")))
-    target = by_side.where(F.col("early"))
-    inc = by_side.where(~F.col("early"))
-    return merge_counts(target, inc, ["action", "code", "minute"])
+    path = f"{new_run_dir(spark, 'merge_counts')}/heat"
+    heat_store.add_batch(by_side.where("early"), path, 0)
+    heat_store.add_batch(by_side.where("not early"), path, 1)
+    return heat_store.read_heat(spark, path).drop("day")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.functions import rules as R
 from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS, hour_of, local_date, minute_of
-from tickerpulse.operators import envelopes, extract, follows, heat, ingest, resolve, sinks
+from tickerpulse.operators import envelopes, extract, follows, heat, heat_store, ingest, resolve, sinks
 from tickerpulse.sources import relay
 from tickerpulse.sources.tables import SCHEMAS
 from tickerpulse.streaming.runner import run_to_completion, start_stream
@@ -101,11 +101,11 @@ def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instrum
     """Live minute heat: each batch's counts are added to their own (event) minute.
 
     Per batch: resolve against the stock dimension (re-read when a batch
-    starts a new business day), drop searches from the future, store the
-    batch's increments under its id, and publish per-minute totals, the
-    newest minute and one heat message per action for the batch. Day-to-date totals are a
-    view over the summed table, partitioned by business day, so the day roll
-    at midnight is a new partition and history stays.
+    starts a new business day), drop searches from the future, add the
+    batch's counts to the stored heat table, and publish per-minute totals, the
+    newest minute and one heat message per action for the batch. The heat table
+    has a folder for each business day, so the day roll at midnight is a new
+    folder and history stays; ``live_heat_tables`` reads the tables made from it.
     """
     rules = R.load_rules(rules_df)
     dim = {"day": None, "df": None}
@@ -125,7 +125,7 @@ def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instrum
         ev = resolve.resolve_exact(h, inst)
         future = (F.col("action") == "search") & (minute_of("ts") > minute_of("arrival"))
         inc = heat.minute_heat(ev.where(~future)).persist()
-        _write_batch(inc, f"{out}/heat_increments", batch_id)
+        heat_store.add_batch(inc, f"{out}/heat", batch_id, offset_hours)
         _write_batch(heat.bucket_totals(inc), f"{out}/minute_totals", batch_id)
         _write_batch(heat.freshness(inc), f"{out}/freshness", batch_id)
         _write_batch(batch_message(inc, batch_id, offset_hours), f"{out}/messages", batch_id)
@@ -135,7 +135,7 @@ def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instrum
     if processing_time:
         return start_stream(stream, handle, checkpoint, "live_heat", processing_time)
     run_to_completion(stream, handle, checkpoint, "live_heat")
-    return sinks.read_summed(spark, f"{out}/heat_increments", ["action", "code", "minute"])
+    return heat_store.read_heat(spark, f"{out}/heat").drop("day")
 
 
 def batch_message(increments: DataFrame, batch_id: int, offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
@@ -156,9 +156,9 @@ def batch_message(increments: DataFrame, batch_id: int, offset_hours: int = BUSI
     return msgs.select("action", "minute", body.alias("value"))
 
 
-def live_day_to_date(spark: SparkSession, out: str) -> DataFrame:
-    """Running day-to-date totals over the live heat table."""
-    return heat.day_to_date(sinks.read_summed(spark, f"{out}/heat_increments", ["action", "code", "minute"]))
+def live_heat_tables(spark: SparkSession, out: str, offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
+    """Today, history, totals, running totals and month cells of the live heat table."""
+    return heat_store.heat_tables(heat_store.read_heat(spark, f"{out}/heat"), offset_hours)
 
 
 # --------------------------------------------------------------------- archive
