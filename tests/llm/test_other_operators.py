@@ -36,6 +36,8 @@ def test_nearest_vectors(spark):
         best = [i for i in np.lexsort((np.arange(1_500), -scores)) if i != q][:10]
         assert all(abs(scores[i] - s) < 1e-9 for i, s in got[q].values()) and sorted(got[q]) == list(range(1, 11))
         hits += len({scores[i].round(9) for i in best} & {round(s, 9) for _, s in got[q].values()}) / len({scores[i].round(9) for i in best})
+        copies = [i for _, (i, _) in sorted(got[q].items()) if 700 <= i < 900]
+        assert copies == [i for i in range(700, 900) if i != q][:len(copies)]  # equal scores by id
     assert len(got) == 15 and hits / 15 >= 0.9
     few = vector_search.nearest(df.where("vec_id < 3"), F.lit(True), k=10)
     assert few.count() == 6 and vector_search.nearest(df.limit(0), F.lit(True)).count() == 0

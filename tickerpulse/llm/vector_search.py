@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.store import stored
@@ -167,19 +167,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int =
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         there = there.drop_duplicates("vec_id").sort_values("vec_id")
         ids, v = there["vec_id"].to_numpy(), np.array(there["vector"].tolist(), dtype=np.float64)
+        copy = pd.Series(np.unique(v, axis=0, return_inverse=True)[1].ravel())
+        first = (copy.groupby(copy).cumcount() <= k).to_numpy()  # of equal vectors, those with larger ids can't be among k
+        ids, v = ids[first], v[first]
+        longest = np.sqrt((v ** 2).sum(1).max())
         out = []
         for at in range(0, len(wanted), 1_024):
             part = wanted.iloc[at:at + 1_024]
-            own = part["vec_id"].to_numpy()
-            scores = np.array(part["vector"].tolist(), dtype=np.float64) @ v.T
-            scores[own[:, None] == ids] = -np.inf
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            best = np.take_along_axis(scores, top, 1)
-            row, place = np.nonzero(best > -np.inf)
-            out.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[top[row, place]], "score": best[row, place]}))
+            own, q = part["vec_id"].to_numpy(), np.array(part["vector"].tolist(), dtype=np.float64)
+            rough = q @ v.T  # equal vectors may differ in the last digits here
+            rough[own[:, None] == ids] = -np.inf
+            least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
+            row, place = np.nonzero((rough >= (least - 1e-12 * longest * np.sqrt((q ** 2).sum(1)))[:, None]) & (rough > -np.inf))
+            best = pd.DataFrame({"row": row, "query_id": own[row], "vec_id": ids[place], "score": (q[row] * v[place]).sum(1)})
+            best = best.sort_values(["row", "score", "vec_id"], ascending=[True, False, True])
+            out.append(best.groupby("row").head(k)[["query_id", "vec_id", "score"]])
         return pd.concat(out)
 
-    from pyspark.sql import Window
     found = queries.groupBy("list", "block").cogroup(dealt.groupBy("list", "block")).applyInPandas(compare, result)
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
