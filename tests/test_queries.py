@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from tickerpulse.plans import follow_jobs, ingest_jobs, quality_jobs
+from tickerpulse.plans import common, follow_jobs, ingest_jobs, quality_jobs
 
 
 def utc(t):
@@ -68,7 +68,7 @@ def test_relay_pack_roundtrip_restores_fields(spark, odd):
 
 def test_orc_export_decrypts_to_records(spark, sf):
     key = b"0123456789abcdef"  # made-up key for the test
-    out = ingest_jobs.orc_rule_export_job(spark, sf, key=key)
+    out = ingest_jobs.rule_export(common.table(spark, sf, "click_log"), common.rules(spark, sf), key)
     dec = out.select("shard", F.aes_decrypt(F.unbase64("payload"), F.lit(key)).cast("string").alias("rec"))
     got = Counter((r.shard, r.rec) for r in dec.collect())
     rules = brute.compiled_rules(sf)

@@ -9,7 +9,7 @@ folder rather than one task.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import alerts as alert_ops
@@ -30,9 +30,31 @@ def write_rejects(validated: DataFrame, path: str) -> None:
 
 
 def write_trails(trails: DataFrame, path: str) -> None:
-    """One folder per watched code; rows sorted by time within and across its files."""
-    (trails.repartitionByRange("code", "ts").sortWithinPartitions("code", "ts")
-     .write.mode("overwrite").partitionBy("code").parquet(path))
+    """One folder per watched code; ``trails`` come sorted by code and time, and so do the files."""
+    trails.write.mode("overwrite").partitionBy("code").parquet(path)
+
+
+def write_trail_lines(lines: DataFrame, path: str) -> None:
+    """(code, ts, line) as text, one folder per code; its files in order of their names hold the lines by time, then text."""
+    (lines.repartitionByRange("code", "ts", "line").sortWithinPartitions("code", "ts", "line")
+     .select("code", "line").write.mode("overwrite").partitionBy("code").text(path))
+
+
+def read_trail_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of every code, numbered from 1 through all the files of its folder.
+
+    Lines are counted within each piece of a file that one task reads, then from the sizes
+    of the pieces before it, so a stock with many lines isn't numbered in one task.
+    """
+    piece = ["code", "file", "block"]
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.regexp_extract("_metadata.file_path", r"/code=([^/]*)/[^/]*$", 1).alias("code"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    sizes = lines.groupBy(piece).agg(F.count("*").alias("size"))
+    earlier = Window.partitionBy("code").orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*piece, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    local = lines.withColumn("n", F.row_number().over(Window.partitionBy(piece).orderBy("at")))
+    return local.join(before, piece).select("code", (F.col("before") + F.col("n")).alias("line_no"), "line")
 
 
 def write_news_report(report: DataFrame, path: str) -> None:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.functions import rules as R
 from tickerpulse.functions.sequence import dense_sequence
 from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS, local_stamp
-from tickerpulse.operators import alerts, envelopes, extract, ingest
+from tickerpulse.operators import alerts, envelopes, extract, ingest, writers
 from tickerpulse.plans.common import hits, rules, table
-from tickerpulse.sources import relay
+from tickerpulse.session import materialize, new_run_dir
+from tickerpulse.sources import kv_dump, relay
 
 CLICK_COLUMNS = ["ad", "ts", "host", "uri", "referrer", "srcip", "dstip", "ua", "cookie", "accept",
                  "keyword", "extra", "arrival"]
@@ -89,15 +89,19 @@ def offline_extract_hits_job(spark: SparkSession, root: str) -> DataFrame:
     return offline_hits(spark, root)
 
 
-def relay_pack_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
-    """Pack valid relay rows into compressed envelopes and unpack them again."""
+def unpacked_relay(spark: SparkSession, root: str) -> DataFrame:
+    """Valid relay rows packed into compressed ``envelope``s, and what unpacking them gives."""
     s = relay.split_lines(relay.distinct_offsets(relay_lines(spark, root))).where(
         F.col("fields") == relay.RELAY_FIELD_COUNT)
     p = F.col("parts")
     packed_fields = [relay.field(p, i) for i in (1, 2, 3, 4, 5, 8, 9)]
     env = envelopes.pack(packed_fields, relay.field(p, 11), F.pmod(F.xxhash64("offset"), F.lit(500)).cast("int"))
-    packed = s.select("offset", env.alias("envelope"))
-    return envelopes.unpack_frame(packed, "envelope", 7).select("offset", "ok", "fields")
+    return envelopes.unpack_frame(s.select("offset", env.alias("envelope")), "envelope", 7)
+
+
+def relay_pack_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pack valid relay rows into compressed envelopes and unpack them again."""
+    return unpacked_relay(spark, root).select("offset", "ok", "fields")
 
 
 def compact_hourly_job(spark: SparkSession, root: str) -> DataFrame:
@@ -142,15 +146,50 @@ def keyword_clicks_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.keyword_clicks(clicks(spark, root))
 
 
-def watchlist_trails_job(spark: SparkSession, root: str, first: str = "600000",
-                         last: str = "600999") -> DataFrame:
-    """Raw clicks of watched stocks (codes first..last of the dimension), in time order."""
+def watched_clicks(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
+    """Whole click records whose token is a watched stock (codes first..last of the dimension), with ``code`` and ``rule_id``."""
     watched = (table(spark, root, "instruments").select("code")
                .where(F.col("code").between(first, last)).distinct())
-    h = hits(spark, root).select("ad", "ts", "host", "uri", "rule_id", "token")
-    trails = h.join(watched, F.col("token") == F.col("code"), "left_semi")
-    return (trails.select(F.col("token").alias("code"), "ts", "ad", "host", "uri", "rule_id")
-            .repartitionByRange("code", "ts").sortWithinPartitions("code", "ts"))
+    h = extract.extract_hits(clicks(spark, root), rules(spark, root), max_token_chars=None)
+    return h.join(watched, F.col("token") == F.col("code"), "left_semi").withColumnRenamed("token", "code")
+
+
+def watchlist_trails_job(spark: SparkSession, root: str, first: str = "600000",
+                         last: str = "600999") -> DataFrame:
+    """Raw clicks of watched stocks (codes first..last of the dimension), in time order.
+
+    The few matching clicks are stored first, since range partitioning reads its input twice.
+    """
+    trails = materialize(watched_clicks(spark, root, first, last).select("code", "ts", "ad", "host", "uri", "rule_id"))
+    return trails.repartitionByRange("code", "ts").sortWithinPartitions("code", "ts")
+
+
+def trail_lines(watched: DataFrame) -> DataFrame:
+    """Watched clicks as lines of tab-joined fields, ``NoDef`` for an absent one."""
+    def text(name: str) -> Column:
+        clean = F.regexp_replace(name, "[\r\n]", "")
+        return F.when(clean != "", clean).otherwise("NoDef")
+    line = F.concat_ws("\t", F.unix_millis("ts").cast("string"), *map(text, (
+        "ad", "ua", "host", "uri", "referrer", "cookie", "keyword", "code")), F.col("rule_id").cast("string"))
+    return watched.select("code", "ts", line.alias("line"))
+
+
+def watchlist_trail_files_job(spark: SparkSession, root: str, first: str = "600000", last: str = "600999") -> DataFrame:
+    """Trails of watched stocks written as text files, one folder per code, and read back with line numbers."""
+    out = new_run_dir(spark, "watchlist_trail_files")
+    writers.write_trail_lines(materialize(trail_lines(watched_clicks(spark, root, first, last))), out)
+    return writers.read_trail_lines(spark, out)
+
+
+def recovered_hits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hits recovered from landed exports of the hit store, with the numbers missing before each."""
+    hits = kv_dump.recovered_hits(kv_dump.decode_exports(table(spark, root, "kv_exports")))
+    return kv_dump.with_missing_before(hits)
+
+
+def recovery_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per second, how completely the hits numbered in it were recovered from the landed exports."""
+    return kv_dump.audit(kv_dump.recovered_hits(kv_dump.decode_exports(table(spark, root, "kv_exports"))))
 
 
 def silence_alerts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -158,10 +197,9 @@ def silence_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     return alerts.silence_alerts(clicks(spark, root).select("arrival"))
 
 
-def orc_rule_export_job(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
-    """Clicks matched by any rule, as encrypted, sharded records."""
-    c = extract.match_any(clicks(spark, root), rules(spark, root))
-    return envelopes_export(c, key or os.urandom(16))
+def rule_export(logs: DataFrame, matching: list[R.Rule], key: bytes) -> DataFrame:
+    """Clicks of columnar logs matched by any rule, as sharded records encrypted with the AES ``key``."""
+    return envelopes_export(extract.match_any(logs.select(CLICK_COLUMNS), matching), key)
 
 
 def envelopes_export(matched: DataFrame, key: bytes) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerpulse.operators import news, writers
 from tickerpulse.plans import follow_jobs, ingest_jobs, quality_jobs
-from tickerpulse.plans.common import table
-from tickerpulse.sources import relay
+from tickerpulse.plans.common import rules, table
+from tickerpulse.session import materialize
+from tickerpulse.sources import kv_dump, logs, relay
 
 
 def run_offline_extract(spark: SparkSession, root: str, out: str) -> None:
@@ -37,9 +39,18 @@ def run_traffic_profile(spark: SparkSession, root: str, out: str) -> None:
     writers.write_profile_csv(quality_jobs.daily_traffic_profile_job(spark, root), out)
 
 
-def run_orc_export(spark: SparkSession, root: str, out: str, key: bytes) -> None:
-    """Write the encrypted export, one folder per shard."""
-    writers.write_export_shards(ingest_jobs.orc_rule_export_job(spark, root, key=key), out)
+def run_orc_export(spark: SparkSession, root: str, orc_path: str, out: str, key: bytes) -> None:
+    """Write the encrypted export of ORC click logs, one folder per shard. Keep ``key``: nothing else decrypts it."""
+    writers.write_export_shards(ingest_jobs.rule_export(logs.read_orc_logs(spark, orc_path), rules(spark, root), key), out)
+
+
+def run_recovery(spark: SparkSession, root: str, out: str) -> None:
+    """Recover hits from landed exports: hits, audit of their numbers, and unreadable records set aside."""
+    decoded = kv_dump.decode_exports(table(spark, root, "kv_exports"))
+    hits = materialize(kv_dump.recovered_hits(decoded))
+    kv_dump.with_missing_before(hits).write.mode("overwrite").parquet(f"{out}/hits")
+    kv_dump.audit(hits).write.mode("overwrite").parquet(f"{out}/audit")
+    decoded.where(~F.col("ok")).select("export_id", "layout", "key", "body").write.mode("overwrite").parquet(f"{out}/rejects")
 
 
 def run_spike_alerts(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -55,9 +66,9 @@ def run_store_by_category(spark: SparkSession, root: str, out: str) -> None:
 
 def run_relay_pack_roundtrip(spark: SparkSession, root: str, out: str) -> None:
     """Pack and unpack the relay feed; envelopes that fail to decode go to a reject table."""
-    result = ingest_jobs.relay_pack_roundtrip_job(spark, root)
-    result.where("ok").write.mode("overwrite").parquet(f"{out}/unpacked")
-    result.where("NOT ok").select("offset").write.mode("overwrite").parquet(f"{out}/rejects")
+    result = materialize(ingest_jobs.unpacked_relay(spark, root))
+    result.where("ok").drop("envelope").write.mode("overwrite").parquet(f"{out}/unpacked")
+    result.where("NOT ok").select("offset", "envelope").write.mode("overwrite").parquet(f"{out}/rejects")
 
 
 def run_visit_backfill(spark: SparkSession, hits: DataFrame, instruments: DataFrame, heat_table: DataFrame,

@@ -31,6 +31,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("level", T.IntegerType()), T.StructField("count", T.LongType()),
         T.StructField("ua", S), T.StructField("host", S), T.StructField("url", S),
     ]),
+    "kv_exports": T.StructType([
+        T.StructField("export_id", T.LongType()), T.StructField("layout", S),
+        T.StructField("key", S), T.StructField("body", S),
+    ]),
     "page_snapshots": T.StructType([
         T.StructField("snapshot", S), T.StructField("ts", TS), T.StructField("url", S),
         T.StructField("content", S),
