@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -140,6 +141,27 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
+def label_texts(texts: list[str | None], model: LanguageModel, penalty: float) -> list[tuple]:
+    """(lang, score, spans) of each text; a word that several texts hold is scored once."""
+    words = [(t or "").split() for t in texts]
+    number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+    letters = letters_of(" ".join(number))
+    scores = word_scores(letters, model) if model.langs else None
+    out = []
+    for own in words:
+        at = np.fromiter(map(number.__getitem__, own), np.int64, len(own))
+        count = letters.count[at]
+        if scores is None or not count.any():
+            out.append(("und", 0.0, []))
+            continue
+        path = best_path(scores[at], penalty)
+        by_lang = np.bincount(path, weights=count, minlength=len(model.langs))
+        cuts = [0, *(np.flatnonzero(path[1:] != path[:-1]) + 1).tolist(), len(path)]
+        spans = [{"first_word": a, "n_words": b - a, "lang": model.langs[path[a]]} for a, b in zip(cuts, cuts[1:])]
+        out.append((model.langs[by_lang.argmax()], float(by_lang.max() / count.sum()), spans))
+    return out
+
+
 def detect(text: Column, model: LanguageModel, penalty: float = 12.0) -> Column:
     """Struct of ``lang``, ``score`` (share of letters in that language) and ``spans`` of words.
 
@@ -148,19 +170,10 @@ def detect(text: Column, model: LanguageModel, penalty: float = 12.0) -> Column:
     """
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
-    def label_one(text: str | None, m: LanguageModel) -> tuple:
-        letters = letters_of(text)
-        if not letters.count.any() or not m.langs:
-            return "und", 0.0, []
-        path = best_path(word_scores(letters, m), penalty)
-        by_lang = np.bincount(path, weights=letters.count, minlength=len(m.langs))
-        cuts = [0, *(np.flatnonzero(path[1:] != path[:-1]) + 1).tolist(), len(path)]
-        spans = [{"first_word": a, "n_words": b - a, "lang": m.langs[path[a]]} for a, b in zip(cuts, cuts[1:])]
-        return m.langs[by_lang.argmax()], float(by_lang.max() / letters.count.sum()), spans
-
     @F.pandas_udf(RESULT)
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([label_one(t, shared.value) for t in texts], columns=["lang", "score", "spans"])
+            found = [row for at in range(0, len(texts), 256) for row in label_texts(texts.iloc[at:at + 256].tolist(), shared.value, penalty)]
+            yield pd.DataFrame(found, columns=["lang", "score", "spans"])
 
     return label(text)
