@@ -49,27 +49,33 @@ def first_shingles(tokens: np.ndarray, frequency: np.ndarray, n: int, percent: i
     return tokens[np.lexsort((mixed ^ mixed >> np.uint64(32), frequency))[:max(places, 0)]]
 
 
-def similar_pairs(sets: list[np.ndarray], sizes: np.ndarray, half: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of sets that are similar enough, leaving out pairs that others already connect.
+def similar_pairs(sets: list[np.ndarray], sizes: np.ndarray, copies: np.ndarray, half: np.ndarray, across: bool,
+                  percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Pairs that connect all sets similar enough, and the ``copies`` of all sets similar to each.
 
-    ``sets`` hold the shingles that can be shared and ``sizes`` all that there are. When
-    ``half`` has two values, only pairs across them count.
+    ``sets`` hold the shingles that can be shared and ``sizes`` all that there are. With
+    ``across``, only pairs of sets with different ``half`` count.
     """
     tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
     held_by = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[np.argsort(tokens, kind="stable")]
     number = np.bincount(tokens)
     starts = np.cumsum(number) - number
     first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    across, part = half.min() != half.max(), np.arange(len(sets))
+    part, links, partners = np.arange(len(sets)), [], np.zeros(len(sets), np.int64)
     for i in range(len(sets)):
         own = tokens[first[i]:first[i + 1]]
         places = np.arange(number[own].sum()) + np.repeat(starts[own] - np.cumsum(number[own]) + number[own], number[own])
         common = np.bincount(held_by[places], minlength=len(sets))
-        alike = (100 * common >= percent * (sizes + sizes[i] - common)) & (part != part[i])
-        for j in np.flatnonzero(alike & (half != half[i]) if across else alike):
+        alike = 100 * common >= percent * (sizes + sizes[i] - common)
+        alike[i] = False
+        if across:
+            alike &= half != half[i]
+        partners[i] = copies[alike].sum()
+        for j in np.flatnonzero(alike & (part != part[i])):
             if part[j] != part[i]:
-                yield i, int(j)
+                links.append((i, int(j)))
                 part[part == part[j]] = part[i]
+    return links, partners
 
 
 def _pack(bucket: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
@@ -142,7 +148,11 @@ def comparable_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
-    """Links (a, b) that connect all sets similar to each other."""
+    """Links (a, b) that connect all ``sets`` similar to each other, with 0 as ``partners``.
+
+    Rows with a = b tell in ``partners`` how many copies the sets similar to a have; a set
+    compared in several blocks has several such rows, to be added up.
+    """
     # Under each order, sets that share first shingles hang together, each shingle tying them to one of its sets.
     firsts = sets.select("key", F.posexplode("firsts").alias("order", "tokens")).select(
         "key", "order", F.explode("tokens").alias("token"))
@@ -155,25 +165,28 @@ def similar_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
     # Only sets together under all orders are compared, a large group block by block.
     groups = together.groupBy("together").agg(F.ceil(F.count("*") / block).alias("blocks"), F.count("*").alias("members")).where("members > 1")
     own = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    dealt = (sets.select("key", "n", "tokens").join(together, "key").join(groups, "together").withColumn("own", own)
+    dealt = (sets.select("key", "n", "copies", "tokens").join(together, "key").join(groups, "together").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .groupBy(F.xxhash64("together"), F.least("own", "other"), F.greatest("own", "other")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         shared = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]
         key = rows["key"].to_numpy()
-        pairs = similar_pairs(shared, rows["n"].to_numpy(np.int64), rows["own"].to_numpy(), percent)
-        return pd.DataFrame([(key[i], key[j]) for i, j in pairs], columns=["a", "b"])
+        own = rows["own"].to_numpy()
+        links, partners = similar_pairs(shared, rows["n"].to_numpy(np.int64), rows["copies"].to_numpy(np.int64), own,
+                                        own[0] != rows["other"].iloc[0], percent)
+        return pd.DataFrame([(key[i], key[j], 0) for i, j in links] + [(key[i], key[i], partners[i]) for i in np.flatnonzero(partners)],
+                            columns=["a", "b", "partners"])
 
-    return dealt.applyInPandas(compare, "a long, b long")
+    return dealt.applyInPandas(compare, "a long, b long, partners long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, block: int = 4_096) -> DataFrame:
-    """doc_id, n_shingles and component of each row of ``docs`` (doc_id, text).
+    """doc_id, n_shingles, n_links and component of each row of ``docs`` (doc_id, text).
 
     Two texts are linked when their sets of ``size``-word shingles have at least ``percent``
-    hundredths of their union in common. A component holds all that chains of links connect
-    and is named by its smallest doc_id. Null texts and texts without words are linked with
+    hundredths of their union in common; ``n_links`` counts the other rows that a row is linked
+    with. A component holds all that chains of links connect and is named by its smallest doc_id. Null texts and texts without words are linked with
     nothing. Rows without a doc_id take part but name no component.
     """
     @F.pandas_udf("n long, key long")
@@ -182,10 +195,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, block: in
         return pd.DataFrame({"n": [len(s) for s in sets], "key": [set_key(s) for s in sets]})
 
     outlines = stored(docs.select("doc_id", outline("text").alias("o")).select("doc_id", "o.*"), "outlines")
-    sets = stored(comparable_sets(docs, size, percent), "comparable-sets")
-    parts = stored(connected_components(similar_sets(sets, percent, block)), "components")
-    keys = outlines.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
-    keys = keys.join(parts, keys["key"] == parts["node"], "left").select("key", "first", F.coalesce("component", "key").alias("part"))
-    named = keys.join(keys.groupBy("part").agg(F.min("first").alias("component")), "part").select("key", "component")
+    keys = outlines.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    sets = stored(comparable_sets(docs, size, percent), "comparable-sets").join(keys.select("key", "copies"), "key")
+    links = stored(similar_sets(sets, percent, block), "similar-sets")
+    parts = stored(connected_components(links.select("a", "b")), "components")
+    partners = links.where("a = b").groupBy(F.col("a").alias("key")).agg(F.sum("partners").alias("partners"))
+    keys = keys.join(parts, keys["key"] == parts["node"], "left").join(partners, "key", "left").select(
+        "key", "first", F.coalesce("component", "key").alias("part"),
+        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
+    named = keys.join(keys.groupBy("part").agg(F.min("first").alias("component")), "part").select("key", "n_links", "component")
     return outlines.join(named, "key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component"))
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+        F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component"))
