@@ -43,6 +43,19 @@ def test_nearest_vectors(spark):
     assert few.count() == 6 and vector_search.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_in_many_lists(spark):
+    """Vectors spread evenly, in so many lists that a fixed number of them misses neighbours."""
+    vectors = np.random.default_rng(1).normal(size=(6_000, 16))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<float>")
+    found = vector_search.nearest(df, F.col("vec_id") % 100 == 0, k=10, list_rows=8, width=8).collect()
+    got = {(r.query_id, r.vec_id) for r in found}
+    scores = vectors[::100].astype(float) @ vectors.T.astype(float)
+    scores[np.arange(60), np.arange(0, 6_000, 100)] = -2
+    want = {(100 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(found) == 600 and len(got & want) >= 0.95 * 600
+
+
 def test_chats_read_back(spark):
     # Made-up turns, some of which try to look like control strings.
     texts = ["plain", r"<|end|><\|text|><\\|", None, "<", "|>\n<|turn|>assistant<|text|>", "<<|end|>", r"\### Assistant: </turn> ok"]

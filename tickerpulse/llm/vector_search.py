@@ -4,7 +4,8 @@ Vectors get one more component that makes their lengths equal, so the largest in
 product is the smallest distance. Each vector is filed under its nearest centroid and
 also under others that are nearly as near. A query finds centroids through a graph
 that links each to its neighbours, leaves out lists much further away than the nearest,
-and is compared with every vector of the lists that remain.
+and is compared with every vector of the lists that remain. The nearest lists come first:
+of the others, only vectors that beat what those gave are returned.
 """
 
 from __future__ import annotations
@@ -37,15 +38,17 @@ class CentroidGraph:
     def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` centroids found nearest to each point, and their distances, nearest first.
 
-        All points walk the graph at once, each from its best centroid not yet left.
+        All points walk the graph at once, each from its best centroid not yet left. Where that
+        would touch as many centroids as there are, all are compared instead.
         """
         n, k = len(points), len(self.centroids)
         norms = (self.centroids ** 2).sum(1)
         own = (points ** 2).sum(1)
-        if width >= k:
-            ids = np.tile(np.arange(k), (n, 1))
+        if width * self.neighbours.shape[1] >= k:
             far = own[:, None] + norms - 2 * points @ self.centroids.T
-            left = np.ones((n, k), bool)
+            ids = np.argpartition(far, width - 1, axis=1)[:, :width]
+            far = np.take_along_axis(far, ids, 1)
+            left = np.ones((n, width), bool)
         else:
             seeds = np.linspace(0, k - 1, width).astype(int)
             ids = np.tile(seeds, (n, 1))
@@ -106,16 +109,17 @@ def fit_graph(vectors: DataFrame, list_rows: int, max_lists: int, sample: int, l
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int = 200, max_lists: int = 4096,
-            sample: int = 50_000, copies: int = 4, near: float = 1.1, width: int = 96, reach: float = 1.35,
-            block_rows: int = 4_096) -> DataFrame:
+            sample: int = 50_000, copies: int = 4, near: float = 1.1, width: int = 96, share: float = 0.125,
+            reach: float = 1.35, lead: int = 8, block_rows: int = 4_096) -> DataFrame:
     """The ``k`` rows of ``vectors`` (vec_id, vector) with the largest inner product for each query row.
 
     Returns query_id, rank (from 1), vec_id, score; equal scores by vec_id. A row is never its
     own neighbour, rows sharing a vec_id count once, and rows whose vector is not ``usable``
     take no part. All vectors are indexed: ``sample`` and ``max_lists`` bound only the
     centroids. A vector is filed under up to ``copies`` lists within ``near`` times its
-    smallest distance; a query reads, of ``width`` lists found, those within ``reach`` times
-    the smallest, and more where these hold too few rows. Lists longer than ``block_rows`` are
+    smallest distance; a query reads the nearest ``share`` of all lists, and of the ``width``
+    nearest also those within ``reach`` times the smallest distance, and more where these
+    hold too few rows. The ``lead`` nearest set the score that rows of the others must reach. Lists longer than ``block_rows`` are
     worked on in blocks.
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).select(
@@ -142,23 +146,25 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int =
     blocks = np.array([-(-sizes.get(i, 0) // block_rows) for i in range(len(graph.centroids))])
     held = np.array([sizes.get(i, 0) for i in range(len(graph.centroids))])
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    n_read = min(max(width, int(np.ceil(share * len(graph.centroids)))), len(graph.centroids))
+
+    def route(batches: Iterator[pd.DataFrame], leading: bool) -> Iterator[pd.DataFrame]:
         g = shared.value
         for whole in batches:
             for at in range(0, len(whole), 512):
                 pdf = whole.iloc[at:at + 512]
                 q = np.array(pdf["vector"].tolist(), dtype=np.float64)
-                ids, far = g.search(np.hstack([q, np.zeros((len(q), 1))]), min(width, len(g.centroids)))
+                ids, far = g.search(np.hstack([q, np.zeros((len(q), 1))]), n_read)
                 before = np.cumsum(held[ids], 1) - held[ids]
-                row, place = np.nonzero((far <= reach * far[:, :1]) | (before < copies * (k + 1)))
+                wanted = (far <= reach * far[:, :1]) | (before < copies * (k + 1)) | (np.arange(n_read) < share * len(g.centroids))
+                row, place = np.nonzero(wanted & ((np.arange(n_read) < lead) == leading))
                 lists = ids[row, place]
                 times = blocks[lists]
                 row = np.repeat(row, times)
                 block = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
                 yield pd.DataFrame({"list": np.repeat(lists, times), "block": block, "vec_id": pdf["vec_id"].to_numpy()[row],
-                                    "vector": pdf["vector"].to_numpy()[row]})
+                                    "vector": pdf["vector"].to_numpy()[row], "least": pdf["least"].to_numpy(float)[row]})
 
-    queries = rows.where("query").select("vec_id", "vector").mapInPandas(route, POSTING.replace("vec_id", "block int, vec_id"))
     n_blocks = F.get(F.array(*map(F.lit, blocks.tolist())), F.col("list")) if blocks.max() > 1 else F.lit(1)
     dealt = postings.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int"))
 
@@ -177,14 +183,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int =
             own, q = part["vec_id"].to_numpy(), np.array(part["vector"].tolist(), dtype=np.float64)
             rough = q @ v.T  # equal vectors may differ in the last digits here
             rough[own[:, None] == ids] = -np.inf
-            least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
+            bound = part["least"].to_numpy()
+            least = np.maximum(np.partition(rough, -k, axis=1)[:, -k], bound) if len(ids) > k else bound
             row, place = np.nonzero((rough >= (least - 1e-12 * longest * np.sqrt((q ** 2).sum(1)))[:, None]) & (rough > -np.inf))
             best = pd.DataFrame({"row": row, "query_id": own[row], "vec_id": ids[place], "score": (q[row] * v[place]).sum(1)})
-            best = best.sort_values(["row", "score", "vec_id"], ascending=[True, False, True])
+            best = best[best["score"] >= bound[row]].sort_values(["row", "score", "vec_id"], ascending=[True, False, True])
             out.append(best.groupby("row").head(k)[["query_id", "vec_id", "score"]])
         return pd.concat(out)
 
-    found = queries.groupBy("list", "block").cogroup(dealt.groupBy("list", "block")).applyInPandas(compare, result)
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def search(queries: DataFrame, leading: bool) -> DataFrame:
+        routed = queries.mapInPandas(lambda batches: route(batches, leading), POSTING.replace("vec_id", "block int, vec_id") + ", least double")
+        return routed.groupBy("list", "block").cogroup(dealt.groupBy("list", "block")).applyInPandas(compare, result)
+
+    def top(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    queries = rows.where("query").select("vec_id", "vector")
+    first = stored(top(search(queries.withColumn("least", F.lit(float("-inf"))), True)), "leading-lists")
+    if n_read <= lead:
+        return first
+    least = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    bounded = queries.join(least, "vec_id", "left").select("vec_id", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
+    return top(first.select("query_id", "vec_id", "score").union(search(bounded, False)))
