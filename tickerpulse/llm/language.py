@@ -120,13 +120,13 @@ def word_scores(letters: Letters, model: LanguageModel) -> np.ndarray:
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """Language of each word on the path with the largest sum of scores less ``penalty`` for every change.
 
-    When no other language gains more than one penalty over the best single one on any
-    stretch, no change can pay, and the answer is that language throughout.
+    When no other language gains more than half a penalty over the best single one on any
+    stretch, no change can pay, not even on a path that never uses that language, and the answer is that language throughout.
     """
     n, k = scores.shape
     best = int(scores.sum(0).argmax())
     gains = np.cumsum(np.vstack([np.zeros(k), scores - scores[:, [best]]]), axis=0)
-    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty:
+    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty / 2:
         return np.full(n, best)
     total, back = scores[0].copy(), np.zeros((n, k), np.int16)
     for i in range(1, n):
