@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import (chat_format, decontamination, language, line_dedup, ngram_join,
-                             packing, substring_dedup, toxicity, vector_search, warc)
+from tickerpulse.llm import (chat_format, decontamination, html_extraction, language, line_dedup, ngram_join,
+                             packing, substring_dedup, token_alignment, toxicity, vector_search, warc, whitening)
 from tickerpulse.llm.words import held_out
 from tickerpulse.session import new_run_dir
 from tickerpulse.llm.store import read_table, stored
@@ -85,6 +85,39 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_extraction.extract_pages(read_table(spark, root, "pages"))
+    return found.select("record.page_id", "record.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened components of every vector, taken in steps of 1/64.
+
+    ``deviation`` is the squared distance from the mean times the square of ``n``, which is a whole number.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    rows = (read_table(spark, root, "embeddings").where(whitening.usable(F.col("embedding")))
+            .select("vec_id", steps.alias("steps")).withColumn("vector", F.col("steps").cast("array<double>")))
+    model = whitening.fit(rows, components=32)
+    sums = F.array(*(F.lit(int(s)) for s in model.sums)).cast("array<long>")
+    apart = F.zip_with("record.steps", sums, lambda x, s: (x * model.n - s) * (x * model.n - s))
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    return (whitening.whiten(rows, model)
+            .select("record.vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda a, x: a + x).alias("deviation"),
+                    F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two public tokenizers cut every document, and how well their ids match over the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_tokenizers(read_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                             os.path.join(folder, "piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
 def chat_digests(messages: DataFrame) -> DataFrame:
     """Format ``messages`` (conv_id, turn, role, text) and report what the formatted chats say when read back."""
     chats = chat_format.format_chats(messages.select("conv_id", "turn", "role", chat_format.text_parts(F.col("text")).alias("parts")))
