@@ -33,8 +33,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 SCOPES = set("html body div section article main aside nav header footer form table ul ol dl td th blockquote".split())
 #: Elements that hold lines rather than being one.
 CONTAINERS = SCOPES - {"blockquote", "ul", "ol", "dl", "table", "th"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: What surrounds an article, by tag and by the words of class, id and role.
-AROUND_TAGS = set("nav aside footer header form dialog menu".split())
+AROUND_TAGS = set("nav aside footer header dialog menu".split())
 AROUND_WORDS = set(
     "ad ads adbox adslot advert adverts advertisement advertising banner sponsor sponsored promo promotion "
     "nav navbar navigation menu submenu breadcrumb breadcrumbs pagination pager toolbar skip "
@@ -72,8 +73,8 @@ class PageLines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Elements by number: tag, number of the parent, whether it surrounds the article.
-        self.tags, self.parents, self.around = ["html"], [-1], [False]
+        # Elements by number: tag, number of the parent, whether it surrounds the article or is in a form.
+        self.tags, self.parents, self.around, self.in_form = ["html"], [-1], [False], [False]
         self.open, self.unseen, self.links = [0], 0, 0
         self.lines: list[tuple[str, int, float]] = []  # text, element, characters outside links for each tag
         self.parts: list[str] = []
@@ -115,6 +116,7 @@ class PageLines(HTMLParser):
         self.tags.append(tag)
         self.parents.append(inside)
         self.around.append(around)
+        self.in_form.append(tag == "form" or self.in_form[inside])
         self.open.append(len(self.tags) - 1)
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
@@ -137,6 +139,13 @@ class PageLines(HTMLParser):
             if self.links:
                 self.linked += len(data)
 
+    def read(self, html: str) -> None:
+        self.feed(html)
+        if re.match(r"<[a-zA-Z/!?]", self.rawdata):
+            self.rawdata = ""  # the page breaks off within a tag
+        self.close()
+        self.end_line()
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...]>``, whatever stands in it."""
         end = self.rawdata.find(">", i)
@@ -153,10 +162,11 @@ def smooth(ratios: np.ndarray) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space; empty for null and for pages without text."""
     page = PageLines()
-    page.feed(html or "")
-    page.close()
-    page.end_line()
+    page.read(html or "")
     lines = [x for x in page.lines if not page.around[x[1]]]
+    outside = [x for x in lines if not page.in_form[x[1]]]
+    if 2 * sum(len(x[0]) for x in outside) >= sum(len(x[0]) for x in lines):
+        lines = outside  # some pages stand in a form as a whole
     if not lines:
         return ""
     ratios = smooth(np.array([r for _, _, r in lines]))
@@ -172,9 +182,12 @@ def main_text(html: str | None) -> str:
         weight[path] += len(text) * is_dense
     region = choose_region(page, weight, paths)
     held = [i for i, path in enumerate(paths) if region in path]
-    if page.tags[region] not in ("article", "main"):  # unmarked: from the first cluster to the last
+    if page.tags[region] not in ("article", "main"):  # unmarked: from the headings of the first cluster to the last one
         inner = [i for i in held if dense[i]]
-        held = [i for i in held if inner and inner[0] <= i <= inner[-1]]
+        headings = inner[0]
+        while headings and any(page.tags[e] in HEADINGS for e in paths[headings - 1]):
+            headings -= 1
+        held = [*range(headings, inner[0]), *(i for i in held if inner[0] <= i <= inner[-1])]
     return " ".join(lines[i][0] for i in held)
 
 
