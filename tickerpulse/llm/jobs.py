@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.compute import compute_once
 from tickerpulse.llm import (chat_format, decontamination, html_extraction, language, line_dedup, ngram_join,
                              packing, substring_dedup, token_alignment, toxicity, vector_search, warc, whitening)
 from tickerpulse.llm.words import held_out
@@ -103,9 +104,8 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     sums = F.array(*(F.lit(int(s)) for s in model.sums)).cast("array<long>")
     apart = F.zip_with("record.steps", sums, lambda x, s: (x * model.n - s) * (x * model.n - s))
     explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
-    return (whitening.whiten(rows, model)
-            .select("record.vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda a, x: a + x).alias("deviation"),
-                    F.posexplode("whitened").alias("at", "whitened"))
+    found = compute_once(whitening.whiten(rows, model), deviation=F.aggregate(apart, F.lit(0).cast("long"), lambda a, x: a + x))
+    return (found.select("record.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
 

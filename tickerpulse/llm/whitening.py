@@ -137,6 +137,7 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
         return pd.Series(list(shared.value.apply(_matrix(rows))) if len(rows) else [], dtype=object)
 
     fitting = vectors.where(usable(F.col("vector")) & (F.size("vector") == len(model.sums)))
+    project = project.asNondeterministic()  # or filters on the result would run it again
     if not len(model.variances):
         return fitting.select(F.struct("*").alias("record"), F.array().cast("array<double>").alias("whitened"))
     return fitting.select(F.struct("*").alias("record"), project("vector").alias("whitened"))
