@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.timecols import ts_lit
+from tickerpulse.sources.tables import SCHEMAS
 
 # Field separators of the landed text layouts.
 LAYOUT_SEPARATORS = {"tab": "\t", "space": " ", "whitespace": r"\s+"}
@@ -92,19 +93,19 @@ def read_period(spark: SparkSession, root: str, first: dt.date, last: dt.date, d
     return spark.read.format(fmt).load(root).where(F.col(day).between(F.lit(first), F.lit(last)))
 
 
-def read_log_stream(spark: SparkSession, source: str, topics: str | None = None,
-                    options: dict[str, str] | None = None) -> DataFrame:
-    """Message values of a click feed as a stream of text lines (``value``).
+def read_bus(spark: SparkSession, source: str, topics: str | None = None,
+             options: dict[str, str] | None = None) -> DataFrame:
+    """Messages of the click feed as a stream: offset, partition, arrival and line.
 
-    ``source`` is ``kafka`` (needs the Kafka connector on the classpath;
-    ``topics`` are subscribed, starting at the newest offset) or a folder of
-    landed text files. Empty messages are dropped.
+    ``source`` is ``kafka`` (needs the Kafka connector on the classpath; ``topics`` are
+    subscribed) or a folder of landed relay lines. Both give the same columns, so a job
+    does not know which one feeds it. ``options`` go to the reader. Where reading starts
+    matters for a new checkpoint only; after that it resumes behind the last batch.
     """
-    if source == "kafka":
-        reader = spark.readStream.format("kafka").option("subscribe", topics).option("startingOffsets", "latest")
-        for k, v in (options or {}).items():
-            reader = reader.option(k, v)
-        lines = reader.load().select(F.col("value").cast("string").alias("value"))
-    else:
-        lines = spark.readStream.text(source)
-    return lines.where(F.col("value").isNotNull() & (F.col("value") != ""))
+    options = options or {}
+    if source != "kafka":
+        return spark.readStream.schema(SCHEMAS["relay_lines"]).options(**options).parquet(source)
+    messages = (spark.readStream.format("kafka").option("subscribe", topics)
+                .options(**({"startingOffsets": "latest"} | options)).load())
+    return messages.select("offset", "partition", F.col("timestamp").alias("arrival"),
+                           F.col("value").cast("string").alias("line"))

@@ -7,6 +7,7 @@ Parquet scan (``ReadSchema``) instead of reading whole files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,6 +78,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The same table for a streaming reader, which takes a single file only where a pattern names it."""
+    return f"{root.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from a folder of ``<name>.parquet`` datasets."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
@@ -92,3 +98,13 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder that a job writes itself; no rows before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

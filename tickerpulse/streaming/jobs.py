@@ -11,6 +11,9 @@ adding them again.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.functions import rules as R
 from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS, hour_of, local_date, minute_of
-from tickerpulse.operators import envelopes, extract, follows, heat, heat_store, ingest, resolve, sinks
+from tickerpulse.operators import envelopes, extract, follows, heat, heat_store, ingest, offsets, resolve, sinks
 from tickerpulse.sources import relay
 from tickerpulse.sources.tables import SCHEMAS
 from tickerpulse.streaming.runner import run_to_completion, start_stream
@@ -107,22 +110,34 @@ def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instrum
     has a folder for each business day, so the day roll at midnight is a new
     folder and history stays; ``live_heat_tables`` reads the tables made from it.
     """
+    add = _heat_writer(spark, rules_df, instruments_path, out, offset_hours)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add(batch.select("ad", "ts", "host", "uri", "arrival"), batch.select(F.max("land_day")).first()[0], batch_id)
+
+    stream = read_landed(spark, landed, "click_log")
+    if processing_time:
+        return start_stream(stream, handle, checkpoint, "live_heat", processing_time)
+    run_to_completion(stream, handle, checkpoint, "live_heat")
+    return heat_store.read_heat(spark, f"{out}/heat").drop("day")
+
+
+def _heat_writer(spark: SparkSession, rules_df: DataFrame, instruments_path: str, out: str,
+                 offset_hours: int) -> Callable[[DataFrame, dt.date | None, int], None]:
+    """Adds the heat of a batch of clicks to all tables under ``out``; a new day reads the stock dimension again."""
     rules = R.load_rules(rules_df)
     dim = {"day": None, "df": None}
 
-    def instruments_for(day):
-        if dim["day"] != day:
+    def instruments_for(day: dt.date | None) -> DataFrame:
+        if dim["df"] is None or dim["day"] != day:
             if dim["df"] is not None:
                 dim["df"].unpersist()
             dim["df"] = spark.read.schema(SCHEMAS["instruments"]).parquet(instruments_path).cache()
             dim["day"] = day
         return dim["df"]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select(F.max("land_day")).first()[0]
-        inst = instruments_for(days)
-        h = extract.extract_hits(batch.select("ad", "ts", "host", "uri", "arrival"), rules)
-        ev = resolve.resolve_exact(h, inst)
+    def add(clicks: DataFrame, day: dt.date | None, batch_id: int) -> None:
+        ev = resolve.resolve_exact(extract.extract_hits(clicks, rules), instruments_for(day))
         future = (F.col("action") == "search") & (minute_of("ts") > minute_of("arrival"))
         inc = heat.minute_heat(ev.where(~future)).persist()
         heat_store.add_batch(inc, f"{out}/heat", batch_id, offset_hours)
@@ -131,10 +146,32 @@ def run_live_heat(spark: SparkSession, landed: str, rules_df: DataFrame, instrum
         _write_batch(batch_message(inc, batch_id, offset_hours), f"{out}/messages", batch_id)
         inc.unpersist()
 
-    stream = read_landed(spark, landed, "click_log")
+    return add
+
+
+def run_bus_heat(spark: SparkSession, messages: DataFrame, rules_df: DataFrame, instruments_path: str,
+                 out: str, checkpoint: str, offset_hours: int = BUSINESS_OFFSET_HOURS,
+                 processing_time: str | None = None) -> DataFrame | StreamingQuery:
+    """Live minute heat from raw messages of the bus (``sources.logs.read_bus``).
+
+    Each offset counts once, also when it returns in a later batch, and messages may come
+    in any order. Those that are no clicks are set aside under ``rejects`` with their
+    offset. Heat, totals and messages are written as by ``run_live_heat``.
+    """
+    add = _heat_writer(spark, rules_df, instruments_path, out, offset_hours)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = offsets.take_new(batch, f"{out}/offsets", batch_id).persist()
+        clicks = relay.bus_clicks(new)
+        add(clicks.where("usable").select("ad", "ts", "host", "uri", "arrival"),
+            new.select(F.max(local_date("arrival", offset_hours))).first()[0], batch_id)
+        _write_batch(clicks.where("NOT usable").select(*batch.columns), f"{out}/rejects", batch_id)
+        offsets.record(new, f"{out}/offsets", batch_id)
+        new.unpersist()
+
     if processing_time:
-        return start_stream(stream, handle, checkpoint, "live_heat", processing_time)
-    run_to_completion(stream, handle, checkpoint, "live_heat")
+        return start_stream(messages, handle, checkpoint, "bus_heat", processing_time)
+    run_to_completion(messages, handle, checkpoint, "bus_heat")
     return heat_store.read_heat(spark, f"{out}/heat").drop("day")
 
 
