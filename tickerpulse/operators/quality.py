@@ -8,6 +8,7 @@ column carries no meaning and is never used.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,21 @@ def traffic_profile(scored: DataFrame, instruments: DataFrame,
     return with_code.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def file_statistics(hits: DataFrame, names: Iterable[str], found: Iterable[str]) -> DataFrame:
+    """Rows, searches, visits, abnormal hits and subscribers of each traffic file; zeros for files that are not there.
+
+    ``names`` were asked for and ``found`` are those that exist; ``hits`` carry their file's ``name``.
+    """
+    action = action_of(F.col("rule_id"))
+    counts = hits.groupBy("name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(action == "search").alias("search"), F.count_if(action == "visit").alias("visit"),
+        F.count_if(action.isNotNull() & is_abnormal(F.col("level"))).alias("abnormal"), F.count_distinct("ad").alias("subscribers"))
+    there = set(found)
+    asked = hits.sparkSession.createDataFrame([(n, n in there) for n in sorted(set(names))], "name string, found boolean")
+    numbers = ("rows", "search", "visit", "abnormal", "subscribers")
+    return asked.join(counts, "name", "left").select("name", "found", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers))
+
+
 def host_quality(scored: DataFrame, offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
     """Rows per month, host, action and abnormality."""
     base = (scored.withColumn("action", action_of(F.col("rule_id")))

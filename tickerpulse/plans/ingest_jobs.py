@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions import rules as R
 from tickerpulse.functions.sequence import dense_sequence
 from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS, local_stamp
-from tickerpulse.operators import alerts, envelopes, extract, ingest, writers
+from tickerpulse.operators import alerts, deliveries, envelopes, extract, ingest, writers
 from tickerpulse.plans.common import hits, rules, table
 from tickerpulse.session import materialize, new_run_dir
 from tickerpulse.sources import kv_dump, relay
@@ -114,6 +114,12 @@ def feed_gap_report_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.feed_gaps(relay_lines(spark, root).select("arrival"))
 
 
+def feed_delivery_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of the relay feed's five-second deliveries that came on time, late or never."""
+    clicks = relay.parse_valid(table(spark, root, "relay_lines")).where(relay.in_known_years(F.col("ts")))
+    return deliveries.delivery_report(clicks)
+
+
 def sequence_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows, span, missing offsets and longest gap per feed partition."""
     return ingest.sequence_audit(relay_lines(spark, root).select("partition", "offset"))

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.timecols import local_date, ts_lit
-from tickerpulse.operators import heat, quality, resolve, sinks
+from tickerpulse.operators import audience, heat, quality, resolve, sinks
 from tickerpulse.plans.common import minute_heat, region_of, table, utc8
+from tickerpulse.sources import logs
+from tickerpulse.sources.tables import SCHEMAS
 
 
 def scored(spark: SparkSession, root: str) -> DataFrame:
@@ -46,6 +48,18 @@ def daily_traffic_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.traffic_profile(scored(spark, root), table(spark, root, "instruments"))
 
 
+def listed_file_statistics(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """Searches, visits, abnormal hits and subscribers of the scored daily files named in a list."""
+    hits, found = logs.read_listed(spark, folder, names, SCHEMAS["scored_hits"])
+    return quality.file_statistics(hits.select("name", "ad", "rule_id", "level"), names, found)
+
+
+def related_stocks_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stocks that each stock shares most of its visitors with, abnormal traffic left out."""
+    normal = quality.filter_level(scored(spark, root).select("ad", "token", "rule_id", "level"), 2)
+    return audience.related_stocks(quality.listed_visits(normal, table(spark, root, "instruments")))
+
+
 def host_quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows per month, host, action and abnormality."""
     return quality.host_quality(scored(spark, root).select("ts", "host", "rule_id", "level"))

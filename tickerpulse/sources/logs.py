@@ -8,10 +8,12 @@ tab-separated files whose first line may begin with a byte-order mark.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerpulse.functions.timecols import ts_lit
 from tickerpulse.sources.tables import SCHEMAS
@@ -93,6 +95,27 @@ def read_period(spark: SparkSession, root: str, first: dt.date, last: dt.date, d
     return spark.read.format(fmt).load(root).where(F.col(day).between(F.lit(first), F.lit(last)))
 
 
+def read_listed(spark: SparkSession, folder: str, names: Iterable[str], schema: T.StructType) -> tuple[DataFrame, list[str]]:
+    """Rows of the Parquet files or folders ``names`` in ``folder``, with their ``name``, and the names that exist.
+
+    A pattern of all names is looked up in the folder first, so a missing one stops nothing,
+    one listed twice is read once, and no other file is opened. Names hold none of ``{}[]*?``.
+    """
+    names = sorted(set(names))
+    pattern = f"{folder.rstrip('/')}/{{{','.join(re.sub(r'([^A-Za-z0-9_. -])', r'\\\1', n) for n in names)}}}"
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = [f.getPath() for f in path.getFileSystem(conf).globStatus(path) or []]
+    rows = spark.read.schema(schema)
+    if not found:
+        return spark.createDataFrame([], schema).withColumn("name", F.lit(None).cast("string")), []
+    parent = found[0].getParent().toUri().getRawPath().rstrip("/")
+    place = F.regexp_extract("_metadata.file_path", re.escape(parent) + "/([^/]+)", 1)
+    # ``basePath`` is not given: every listed folder is a table of its own.
+    return (rows.option("recursiveFileLookup", "true").parquet(*(f.toString() for f in found)).withColumn("name", F.url_decode(place)),
+            [f.getName() for f in found])
+
+
 def read_bus(spark: SparkSession, source: str, topics: str | None = None,
              options: dict[str, str] | None = None) -> DataFrame:
     """Messages of the click feed as a stream: offset, partition, arrival and line.
