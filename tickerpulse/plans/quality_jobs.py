@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.timecols import local_date, ts_lit
-from tickerpulse.operators import audience, heat, quality, resolve, sinks
-from tickerpulse.plans.common import minute_heat, region_of, table, utc8
+from tickerpulse.operators import audience, heat, quality, resolve, sinks, traffic_levels
+from tickerpulse.plans.common import hits, minute_heat, region_of, table, utc8
+from tickerpulse.session import materialize
 from tickerpulse.sources import logs
 from tickerpulse.sources.tables import SCHEMAS
 
@@ -50,8 +51,8 @@ def daily_traffic_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 def listed_file_statistics(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     """Searches, visits, abnormal hits and subscribers of the scored daily files named in a list."""
-    hits, found = logs.read_listed(spark, folder, names, SCHEMAS["scored_hits"])
-    return quality.file_statistics(hits.select("name", "ad", "rule_id", "level"), names, found)
+    rows, found = logs.read_listed(spark, folder, names, SCHEMAS["scored_hits"])
+    return quality.file_statistics(rows.select("name", "ad", "rule_id", "level"), names, found)
 
 
 def related_stocks_job(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +61,12 @@ def related_stocks_job(spark: SparkSession, root: str) -> DataFrame:
     return audience.related_stocks(quality.listed_visits(normal, table(spark, root, "instruments")))
 
 
+def score_abnormal_traffic_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each search or visit of the click log with the abnormality level of its session."""
+    found = materialize(hits(spark, root).select("ad", "ts", "token", "rule_id", "action"))
+    return traffic_levels.score_traffic(found)
+
+
 def host_quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows per month, host, action and abnormality."""
     return quality.host_quality(scored(spark, root).select("ts", "host", "rule_id", "level"))
