@@ -315,6 +315,34 @@ def page_follows(root: str):
     return out
 
 
+def clean_bodies(root: str) -> dict[str, str]:
+    """Bodies without entities, tags, line breaks and tabs, one character at a time."""
+    out = {}
+    for a in rows(root, "news_articles"):
+        raw = a["content"] or b""
+        try:
+            text = raw.decode("utf-8")
+        except UnicodeDecodeError:
+            text = raw.decode("gbk", errors="replace")
+        kept, at = [], 0
+        while at < len(text):  # entities first: what is left of them may close a tag
+            end = text.find(";", at, at + 12) if text[at] == "&" else -1
+            if end > at + 1 and text[at + 1:end].isascii() and text[at + 1:end].isalpha():
+                at = end + 1
+                continue
+            kept.append(text[at])
+            at += 1
+        text, kept = "".join(kept), []
+        while "<" in text and ">" in text[text.index("<"):]:
+            before, _, rest = text.partition("<")
+            kept.append(before)
+            text = rest.partition(">")[2]
+        body = "".join(c for c in "".join(kept) + text if c not in "\r\n\t")
+        if body and not any(m in body for m in News.MARKERS):
+            out[a["url"]] = body
+    return out
+
+
 class News:
     """The hot-word rules in plain Python over a list of article rows."""
 

@@ -17,9 +17,9 @@ def case(request):
 
 
 def test_clean_news(spark, case):
-    root, n = case
+    root, _ = case
     got = {r.url: r.body for r in news_jobs.clean_news_job(spark, root).collect()}
-    assert got == {u: body for u, (_, body) in n.cleaned.items()}
+    assert got == brute.clean_bodies(root)
 
 
 def test_quoted_phrases(spark, case):

@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerpulse.functions.compute import compute_once
+from tickerpulse.functions.timecols import hour_of
+from tickerpulse.session import materialize
 
 # Body markers of script or style residue; an article containing one is dropped.
 SCRIPT_MARKERS = ("/*正文内嵌内容*/", "container", "title : {", "var ", "宋体")
-ENTITY_PATTERN = r"&[a-zA-Z]{1,10}"
+ENTITY_PATTERN = r"&[a-zA-Z]{1,10};"
+#: For word counts only the name of an entity goes; its semicolon stays and parts what it stood between.
+ENTITY_NAME_PATTERN = r"&[a-zA-Z]{1,10}"
 TAG_PATTERN = r"<[^>]*>"
 OPEN_QUOTE, CLOSE_QUOTE = "“", "”"
+ENTITY = ("kind", "entity")
 ENTITY_KINDS = ("stock", "industry", "section")
 
 
@@ -42,16 +47,16 @@ def decode_corpus(news: DataFrame) -> DataFrame:
                         text=F.when(valid, as_text).otherwise(gbk))
 
 
-def clean_body(text: Column) -> Column:
+def clean_body(text: Column, entity: str = ENTITY_PATTERN) -> Column:
     """Remove entities, tags, line breaks and tabs from a body."""
-    t = F.regexp_replace(text, ENTITY_PATTERN, "")
+    t = F.regexp_replace(text, entity, "")
     t = F.regexp_replace(t, TAG_PATTERN, "")
     return F.regexp_replace(t, "[\r\n\t]", "")
 
 
-def clean_news(news: DataFrame, markers=SCRIPT_MARKERS) -> DataFrame:
+def clean_news(news: DataFrame, markers=SCRIPT_MARKERS, entity: str = ENTITY_PATTERN) -> DataFrame:
     """Decoded, cleaned bodies; empty or script-laden articles dropped."""
-    d = compute_once(decode_corpus(news), body=clean_body(F.col("text")))
+    d = compute_once(decode_corpus(news), body=clean_body(F.col("text"), entity))
     bad = F.lit(False)
     for m in markers:
         bad = bad | F.col("body").contains(m)
@@ -209,29 +214,77 @@ def entity_words(words: DataFrame, entities: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def rank_words(counts: DataFrame, top: int = 100) -> DataFrame:
+def rank_words(counts: DataFrame, top: int = 100, keys: tuple[str, ...] = ENTITY) -> DataFrame:
     """Rank by falling count per entity (ties share a rank, next rank skips); keep rank <= top."""
-    w = Window.partitionBy("kind", "entity").orderBy(F.col("count").desc())
+    w = Window.partitionBy(*keys).orderBy(F.col("count").desc())
     return (counts.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top)
-            .select("kind", "entity", "word", "count", "rank"))
+            .select(*keys, "word", "count", "rank"))
 
 
-def rank_shift(current: DataFrame, previous: DataFrame, top: int = 5) -> DataFrame:
+def rank_shift(current: DataFrame, previous: DataFrame, top: int = 5, keys: tuple[str, ...] = ENTITY) -> DataFrame:
     """Score = previous rank - current rank; keep the ``top`` best per entity.
 
     A word missing from the entity's previous list takes that list's size + 1
     as its previous rank; an entity with no previous list scores -rank.
     """
-    sizes = previous.groupBy("kind", "entity").agg(F.count(F.lit(1)).alias("__size"))
-    prev = previous.select("kind", "entity", "word", F.col("rank").alias("__prev"))
-    j = (current.join(sizes, ["kind", "entity"], "left")
-         .join(prev, ["kind", "entity", "word"], "left"))
+    sizes = previous.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+    prev = previous.select(*keys, "word", F.col("rank").alias("__prev"))
+    j = current.join(sizes, list(keys), "left").join(prev, [*keys, "word"], "left")
     score = (F.when(F.col("__size").isNull(), -F.col("rank"))
              .otherwise(F.coalesce(F.col("__prev"), F.col("__size") + 1) - F.col("rank")))
-    w = Window.partitionBy("kind", "entity").orderBy(F.col("score").desc(), F.col("word").asc())
+    w = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("word").asc())
     return (j.withColumn("score", score.cast("int"))
             .withColumn("n", F.row_number().over(w).cast("int")).where(F.col("n") <= top)
-            .select("kind", "entity", "n", "word", "score", "count"))
+            .select(*keys, "n", "word", "score", "count"))
+
+
+def _in_windows(rows: DataFrame, window_hours: int, until: Column) -> DataFrame:
+    """``rows`` once for each run whose window holds their ``hour``; runs are full ``run`` hours up to ``until``."""
+    hours = lambda n: F.make_dt_interval(hours=F.lit(n))
+    last = F.least(F.col("hour") + hours(window_hours), until)
+    return rows.withColumn("run", F.explode(F.sequence(F.col("hour") + hours(1), last, hours(1)))).drop("hour")
+
+
+def hourly_hot_words(cleaned: DataFrame, entity_dict: DataFrame, tags: DataFrame, window_hours: int = 48, top: int = 5) -> DataFrame:
+    """The hot words of every full hour (``run``) that has news in the ``window_hours`` before it.
+
+    The same as running the hot-word job hour by hour, against the ranks of the hour before.
+    An article takes part in many runs but is tokenised once; document frequencies are
+    added up by hour first, and ranks of two neighbouring hours are all that a run compares.
+    """
+    cleaned = cleaned.withColumn("hour", hour_of("ts"))
+    until = F.lit(cleaned.agg(F.max("hour") + F.make_dt_interval(hours=F.lit(1))).first()[0])
+    articles = tokenisable(cleaned)
+    tokens = tokenise(articles, stop_words(entity_dict)).join(articles.select("url", "hour"), "url")
+    title = tokens.where((F.col("field") == "title") & (F.length("term") >= 2) & ~F.col("term").rlike(r"\p{Nd}"))
+    used = tokens.join(title.select("term").distinct(), "term", "left_semi").select("url", "term", "hour").distinct()
+    by_hour = used.groupBy("term", "hour").agg(F.count(F.lit(1)).alias("n"))
+    df = _in_windows(by_hour, window_hours, until).groupBy("run", "term").agg(F.sum("n").alias("df"))
+    # The rarest of a run's terms are those of the highest inverse document frequency.
+    title_of = Window.partitionBy("run", "url")
+    picked = (_in_windows(title.select("url", "pos", "term", "hour"), window_hours, until).join(df, ["run", "term"])
+              .withColumn("pick", F.row_number().over(title_of.orderBy("df", F.desc("pos")))).withColumn("n", F.count(F.lit(1)).over(title_of))
+              .where((F.col("n") >= 2) & (F.col("pick") <= 2)).select("run", "url", F.col("term").alias("word")))
+    quoted = _in_windows(quoted_phrases(cleaned).join(cleaned.select("url", "hour"), "url").select("url", "word", "hour"), window_hours, until)
+    words = picked.unionByName(quoted.select("run", "url", "word"))
+    keys = ("run", *ENTITY)
+    counts = words.join(url_entities(collect_tags(tags)), "url").groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
+    ranks = materialize(rank_words(counts, keys=keys))
+    before = ranks.withColumn("run", F.col("run") + F.make_dt_interval(hours=F.lit(1)))
+    return rank_shift(ranks, before, top, keys)
+
+
+def served_lives(writes: DataFrame, keys: tuple[str, ...], hours: int = 12, at: str = "run") -> DataFrame:
+    """From when to when each entry is served that expires ``hours`` after its last write.
+
+    A write before that extends the entry's life; one at the end or later begins another.
+    """
+    w = Window.partitionBy(*keys).orderBy(at)
+    apart = F.unix_seconds(at) - F.unix_seconds(F.lag(at).over(w))
+    life = F.sum(F.when(apart < hours * 3_600, 0).otherwise(1)).over(w)
+    return (writes.withColumn("life", life).groupBy(*keys, "life")
+            .agg(F.min(at).alias("served_from"), (F.max(at) + F.make_dt_interval(hours=F.lit(hours))).alias("served_until"),
+                 F.count_distinct(at).alias("writes"), F.max("score").alias("best_score")).drop("life"))
 
 
 class NewsPipeline:
@@ -244,10 +297,9 @@ class NewsPipeline:
     def __init__(self, articles: DataFrame | None, entity_dict: DataFrame, tags: DataFrame | None = None,
                  materialize_cleaned: bool = True, cleaned: DataFrame | None = None):
         if cleaned is None:
-            cleaned = clean_news(articles)
+            cleaned = clean_news(articles, entity=ENTITY_NAME_PATTERN)
             if materialize_cleaned:
                 # Decoding and cleaning feed four branches; run them once.
-                from tickerpulse.session import materialize
                 cleaned = materialize(cleaned)
         self.cleaned = cleaned
         self.articles = tokenisable(self.cleaned)

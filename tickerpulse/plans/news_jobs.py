@@ -12,10 +12,14 @@ from tickerpulse.operators import news
 from tickerpulse.plans.common import table, utc8
 
 
-def pipeline(spark: SparkSession, root: str, articles: DataFrame | None = None) -> news.NewsPipeline:
-    """The hot-word pipeline over the folder's articles (or a given subset)."""
+def pipeline(spark: SparkSession, root: str, articles: DataFrame | None = None, reused: bool = True) -> news.NewsPipeline:
+    """The hot-word pipeline over the folder's articles (or a given subset).
+
+    Cleaned articles are stored for jobs that read them more than once, unless ``reused`` is false.
+    """
     a = articles if articles is not None else table(spark, root, "news_articles")
-    return news.NewsPipeline(a, table(spark, root, "entity_dict"), table(spark, root, "news_tags"))
+    return news.NewsPipeline(a, table(spark, root, "entity_dict"), table(spark, root, "news_tags"),
+                             materialize_cleaned=reused)
 
 
 def decode_corpus_job(spark: SparkSession, root: str) -> DataFrame:
@@ -30,17 +34,17 @@ def clean_news_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quoted_phrases_job(spark: SparkSession, root: str) -> DataFrame:
     """Up to two curly-quoted title phrases of 2-8 characters per article."""
-    return pipeline(spark, root).phrases
+    return pipeline(spark, root, reused=False).phrases
 
 
 def tokenise_news_job(spark: SparkSession, root: str) -> DataFrame:
     """Title and body tokens without bracketed text and stop words."""
-    return pipeline(spark, root).tokens
+    return pipeline(spark, root, reused=False).tokens
 
 
 def term_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Term frequency per article."""
-    return news.term_counts(pipeline(spark, root).tokens)
+    return news.term_counts(pipeline(spark, root, reused=False).tokens)
 
 
 def news_idf_job(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +120,13 @@ def news_hot_words_job(spark: SparkSession, root: str, as_of: dt.datetime | None
     return shifts.withColumn("hour", end - hour).select("hour", "kind", "entity", "n", "word", "score", "count")
 
 
+def hot_word_lifetimes_job(spark: SparkSession, root: str) -> DataFrame:
+    """When each hot word was served, if every hour's run serves its words for 12 hours."""
+    cleaned = pipeline(spark, root).cleaned
+    found = news.hourly_hot_words(cleaned, table(spark, root, "entity_dict"), table(spark, root, "news_tags"))
+    return news.served_lives(found, (*news.ENTITY, "word"))
+
+
 def top_news_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Top-news rows with the day's price change and volume and a sentiment label."""
     r = news.top_news_report(table(spark, root, "top_news"), table(spark, root, "daily_quotes"))
