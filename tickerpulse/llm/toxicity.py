@@ -3,9 +3,10 @@
 A word's score is the log-odds of toxic against clean documents under a Dirichlet
 prior taken from the whole corpus. Words seen too rarely are scored by their first
 five or four letters, so inflected forms of a known word count. One linear scan per
-text finds every maximal segment of positive total score; the extreme-value law of
-such segments tells which are significant for a text of that length, and the summed
-evidence of those is turned into a probability.
+text finds every maximal segment of positive total score. The extreme-value law of such
+segments tells what chance alone gives in a text of that length: which passages are
+significant, and by how much the strongest three exceed it. That excess and the share of
+toxic evidence in the whole text, weak passages included, make the probability.
 """
 
 from __future__ import annotations
@@ -26,7 +27,11 @@ from tickerpulse.llm.words import Memo, split_words
 BUCKETS = 1 << 18
 #: A unit is a whole word or its first letters; each kind has buckets of its own.
 PREFIXES = (None, 5, 4)
-RESULT = "score double, evidence double, passages array<struct<first_word:int,n_words:int,score:double>>"
+#: Standard errors by which a unit's score must differ from 0 to count.
+CERTAIN = 3
+#: Segments whose sum is set against chance.
+STRONGEST = 3
+RESULT = "score double, density double, excess double, passages array<struct<first_word:int,n_words:int,score:double>>"
 
 
 @dataclass(frozen=True)
@@ -36,8 +41,7 @@ class ToxicityModel:
     scores: np.ndarray      # log-odds by unit
     certainty: np.ndarray   # the same in standard errors
     decay: float            # of the chance of a segment with its score
-    intercept: float
-    slope: float
+    weights: tuple[float, float, float]  # of the probability's log-odds: constant, density, excess
 
 
 def _units(word: bytes) -> list[int]:
@@ -77,17 +81,20 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, prior: float = 2_000.0,
-        drift: float = 0.5) -> ToxicityModel:
+        drift: float = 0.5, toxic_weight: float = 2.0) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) of ``docs``.
 
     Labels come from a bounded sample of ``max_labelled`` documents; the prior counts
     the words of every document. ``prior`` is the weight of the corpus in words, and
-    ``drift`` is taken off each word's score so that segments end. Without toxic and
-    clean examples nothing is toxic.
+    ``drift`` is taken off each word's score so that segments end. A quarter of the
+    sample is kept from the word counts, and the probability is fitted on it, where a
+    toxic document weighs ``toxic_weight`` times a clean one. Without toxic and clean
+    examples nothing is toxic.
     """
-    sample = F.broadcast(labelled_sample(labels, max_labelled))
+    for_words = F.pmod(F.xxhash64("doc_id", F.lit("words")), F.lit(4)) > 0
+    sample = F.broadcast(labelled_sample(labels, max_labelled).withColumn("for_words", for_words))
     texts = docs.select("doc_id", "text").join(sample, "doc_id", "left").select(
-        "text", F.coalesce("toxic", F.lit(-1)).alias("toxic"))
+        "text", F.coalesce(F.when(F.col("for_words"), F.col("toxic")), F.lit(-1)).alias("toxic"))
     counts = (texts.mapInPandas(_count, "unit long, n double, toxic double, clean double")
               .groupBy("unit").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .toPandas())
@@ -104,14 +111,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, prior: f
         certainty[part] = scores[part] / np.sqrt(1 / (toxic + alpha) + 1 / (clean + alpha))
         if k == 0:
             p = (clean + alpha) / (clean + alpha).sum()
-            decay = _decay(p, np.where(np.abs(certainty[part]) >= 2, scores[part], 0) - drift)
-    model = ToxicityModel(scores, certainty, decay, -6.0, 0.0)
+            decay = _decay(p, np.where(np.abs(certainty[part]) >= CERTAIN, scores[part], 0) - drift)
+    model = ToxicityModel(scores, certainty, decay, (-6.0, 0.0, 0.0))
     if not (seen[1].any() and seen[2].any()):
         return model
     judged = (docs.select("doc_id", "text").join(sample, "doc_id")
-              .select("toxic", find_passages(F.col("text"), model, drift)["evidence"].alias("evidence")).toPandas())
-    intercept, slope = _logistic(judged["evidence"].to_numpy(float), judged["toxic"].to_numpy(float))
-    return ToxicityModel(scores, certainty, decay, intercept, slope)
+              .select("toxic", "for_words", find_passages(F.col("text"), model, drift).alias("found"))
+              .select("toxic", "for_words", "found.density", "found.excess").toPandas())
+    apart = judged[~judged["for_words"]]
+    if apart["toxic"].nunique() < 2:
+        apart = judged  # too few examples to keep some apart
+    toxic = apart["toxic"].to_numpy(float)
+    weights = _logistic(apart[["density", "excess"]].to_numpy(float), toxic, np.where(toxic > 0, toxic_weight, 1.0))
+    return ToxicityModel(scores, certainty, decay, weights)
 
 
 def _decay(p: np.ndarray, s: np.ndarray) -> float:
@@ -126,15 +138,17 @@ def _decay(p: np.ndarray, s: np.ndarray) -> float:
     return max(high, 0.05)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of a slightly regularised logistic regression of y on log(1 + x)."""
-    a = np.stack([np.ones_like(x), np.log1p(x)], 1)
-    w = np.zeros(2)
-    for _ in range(50):
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
+    """Constant and slopes of a slightly regularised, weighted logistic regression of y on the columns of x."""
+    middle, spread = x.mean(0), np.maximum(x.std(0), 1e-9)
+    a = np.column_stack([np.ones(len(x)), (x - middle) / spread])
+    w = np.zeros(a.shape[1])
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        step = np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 0.01 * np.eye(2), a.T @ (y - p) - 0.01 * w)
-        w += np.clip(step, -2, 2)
-    return float(w[0]), float(max(w[1], 0))
+        curve = (a * (weight * p * (1 - p))[:, None]).T @ a + 0.1 * np.eye(len(w))
+        w += np.clip(np.linalg.solve(curve, a.T @ (weight * (y - p)) - 0.1 * w), -1, 1)
+    slopes = w[1:] / spread
+    return float(w[0] - slopes @ middle), *map(float, slopes)
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -156,11 +170,11 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def find_passages(text: Column, model: ToxicityModel, drift: float = 0.5, chance: float = 0.01) -> Column:
-    """Struct of ``score`` (0 to 1), ``evidence`` and the significant toxic ``passages`` of each text.
+    """Struct of ``score`` (0 to 1), what it was made from, and the significant toxic ``passages`` of each text.
 
-    A passage counts when a text of that length would hold one as strong with a
-    probability below ``chance``. Null and empty texts have no passages and the
-    score of a text without evidence.
+    A passage is significant when a text of that length would hold one as strong with a
+    probability below ``chance``; the score takes all passages. Null and empty texts have no
+    passages and the score of a text without evidence.
     """
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
@@ -170,7 +184,7 @@ def find_passages(text: Column, model: ToxicityModel, drift: float = 0.5, chance
 
         def word_score(word: bytes) -> float:
             unit = max(_units(word), key=lambda u: abs(m.certainty[u]))
-            return (m.scores[unit] if abs(m.certainty[unit]) >= 2 else 0.0) - drift
+            return (m.scores[unit] if abs(m.certainty[unit]) >= CERTAIN else 0.0) - drift
 
         known = Memo(word_score)
         for texts in batches:
@@ -178,17 +192,20 @@ def find_passages(text: Column, model: ToxicityModel, drift: float = 0.5, chance
             for t in texts:
                 words = split_words(t)
                 s = np.fromiter(map(known.__getitem__, words), float, len(words))
-                least = (math.log(max(len(s), 1)) - math.log(chance)) / m.decay
-                found = [x for x in maximal_segments(s) if x[2] >= least]
-                evidence = sum(x[2] for x in found)
-                z = m.intercept + m.slope * math.log1p(evidence)
-                rows.append((1 / (1 + math.exp(-z)), evidence,
-                             [{"first_word": a, "n_words": b - a, "score": x} for a, b, x in found]))
-            yield pd.DataFrame(rows, columns=["score", "evidence", "passages"])
+                length = math.log(max(len(s), 1))
+                least = (length - math.log(chance)) / m.decay
+                found = maximal_segments(s)
+                sums = sorted((x[2] for x in found), reverse=True)
+                density = math.sqrt(sum(sums) / max(len(s), 1))
+                excess = max(m.decay * sum(sums[:STRONGEST]) - length, 0.0)
+                z = m.weights[0] + m.weights[1] * density + m.weights[2] * excess
+                rows.append((1 / (1 + math.exp(-max(min(z, 500), -500))), density, excess,
+                             [{"first_word": a, "n_words": b - a, "score": x} for a, b, x in found if x >= least]))
+            yield pd.DataFrame(rows, columns=["score", "density", "excess", "passages"])
 
     return scan(text)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each document as ``record`` with its ``toxicity`` (score, evidence, passages); one row per input row."""
+    """Each document as ``record`` with its ``toxicity`` (score, density, excess, passages); one row per input row."""
     return docs.select(F.struct("*").alias("record"), find_passages(F.col("text"), model).alias("toxicity"))
