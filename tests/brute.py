@@ -44,8 +44,8 @@ def last_hit(s, rules):
     return ms[-1] if ms else None
 
 
-def aliases(root: str):
-    inst = [r for r in rows(root, "instruments") if r["code"] != "000001"]
+def aliases(root: str, instruments: list[dict] | None = None):
+    inst = [r for r in instruments or rows(root, "instruments") if r["code"] != "000001"]
     best = {}
 
     def put(kind, alias, code):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +41,33 @@ def filter_level(hits: DataFrame, max_level: int | None = 2) -> DataFrame:
     return hits.where(F.col("level").isNotNull() & (F.col("level") <= max_level))
 
 
-def classify_by_era(hits: DataFrame, switch: dt.date = dt.date(2016, 6, 13),
-                    offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
-    """Action by the rule-id scheme in force on each hit's business date.
+@dataclass(frozen=True)
+class Era:
+    """A rule-id scheme: which ids are searches and visits from ``since`` on, until the next era."""
+
+    since: dt.date
+    first_digit: bool  # the first digit of the id decides, not the whole id
+    search: tuple[int, int]
+    visit: tuple[int, int]
+
+
+ERAS = (Era(dt.date(1900, 1, 1), True, (6, 9), (0, 5)), Era(dt.date(2016, 6, 13), False, (0, 41), (42, 95)))
+
+
+def load_eras(eras: DataFrame) -> list[Era]:
+    """Eras of a table (since, first_digit, search_from, search_to, visit_from, visit_to); one row for each scheme ever used."""
+    return [Era(r.since, r.first_digit, (r.search_from, r.search_to), (r.visit_from, r.visit_to)) for r in eras.collect()]
+
+
+def classify_by_era(hits: DataFrame, eras: Iterable[Era] = ERAS, offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
+    """Hits per action and business day, the action by the rule-id scheme in force on that day.
 
-    Before ``switch`` the first digit of the id decides (0-5 visit, 6-9
-    search); from ``switch`` on, 0-41 search and 42-95 visit.
+    Hits without a rule id, of ids outside the scheme, or before the first era are dropped.
     """
-    day = local_date("ts", offset_hours)
-    rid = F.col("rule_id")
-    first = F.substring(rid.cast("string"), 1, 1).try_cast("int")
-    old = F.when(first.between(0, 5), F.lit("visit")).when(first.between(6, 9), F.lit("search"))
-    new = F.when(rid.between(0, 41), F.lit("search")).when(rid.between(42, 95), F.lit("visit"))
-    action = F.when(rid.isNull(), F.lit(None)).when(day < F.lit(switch), old).otherwise(new)
+    day, rid, action = local_date("ts", offset_hours), F.col("rule_id"), F.lit(None).cast("string")
+    for era in sorted(eras, key=lambda e: e.since):
+        number = F.substring(rid.cast("string"), 1, 1).try_cast("int") if era.first_digit else rid
+        action = F.when(day >= F.lit(era.since), action_of(number, era.search, era.visit)).otherwise(action)
     return (hits.select(action.alias("action"), day.alias("day")).where(F.col("action").isNotNull())
             .groupBy("action", "day").agg(F.count(F.lit(1)).alias("hits")))
 

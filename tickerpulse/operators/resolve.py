@@ -67,14 +67,8 @@ def instrument_aliases(instruments: DataFrame,
             .groupBy("kind", "alias").agg(F.max("code").alias("code")))
 
 
-def exact_lookup(instruments: DataFrame, exclude: tuple[str, ...] = INDEX_CODES) -> DataFrame:
-    """Lookup keyed by (shape, key) with shapes ``code``, ``encoded`` and ``spelling``.
-
-    A spelling resolves by short spelling first and by long name only when no
-    short spelling equals it; within a kind the highest code wins. Built in
-    one pass: all alias rows, then one aggregation on (shape, key).
-    """
-    inst = listed(instruments, exclude)
+def alias_rows(inst: DataFrame, *columns: Column | str) -> DataFrame:
+    """(shape, key, p, code) for every name of every stock, with further ``columns``; the highest ``p`` goes first."""
     rows = F.explode(F.array(
         F.struct(F.lit("code").alias("shape"), F.col("code").alias("key"), F.lit(1).alias("p")),
         F.struct(F.lit("encoded").alias("shape"), F.col("name_encoded").alias("key"), F.lit(1).alias("p")),
@@ -82,9 +76,18 @@ def exact_lookup(instruments: DataFrame, exclude: tuple[str, ...] = INDEX_CODES)
                  F.lit(1).alias("p")),
         F.struct(F.lit("spelling").alias("shape"), F.upper(F.trim("long_name")).alias("key"),
                  F.lit(0).alias("p"))))
-    a = inst.select("code", rows.alias("a")).select("a.shape", "a.key", "a.p", "code")
-    return (a.where(_usable(F.col("key")))
-            .groupBy("shape", "key").agg(F.max(F.struct("p", "code")).alias("best"))
+    return (inst.select("code", *columns, rows.alias("a")).select("a.*", "code", *inst.select(*columns).columns)
+            .where(_usable(F.col("key"))))
+
+
+def exact_lookup(instruments: DataFrame, exclude: tuple[str, ...] = INDEX_CODES) -> DataFrame:
+    """Lookup keyed by (shape, key) with shapes ``code``, ``encoded`` and ``spelling``.
+
+    A spelling resolves by short spelling first and by long name only when no
+    short spelling equals it; within a kind the highest code wins. Built in
+    one pass: all alias rows, then one aggregation on (shape, key).
+    """
+    return (alias_rows(listed(instruments, exclude)).groupBy("shape", "key").agg(F.max(F.struct("p", "code")).alias("best"))
             .select("shape", "key", F.col("best.code").alias("code")))
 
 

@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.timecols import minute_of, ts_lit
-from tickerpulse.operators import heat, heat_store, resolve
-from tickerpulse.plans.common import minute_heat, resolved_clicks, table, utc8
+from tickerpulse.functions.timecols import local_date, minute_of, ts_lit
+from tickerpulse.operators import heat, heat_store, names, resolve
+from tickerpulse.plans.common import hits, minute_heat, resolved_clicks, table, utc8
 from tickerpulse.session import materialize, new_run_dir
 
 
@@ -22,6 +22,12 @@ def minute_heat_job(spark: SparkSession, root: str) -> DataFrame:
     return minute_heat(spark, root)
 
 
+def dated_name_heat(spark: SparkSession, root: str, history: DataFrame) -> DataFrame:
+    """Searches and visits per stock and business day, resolved by the names valid at each click (``operators.names``)."""
+    found = names.resolve_dated(hits(spark, root, max_token_chars=None).select("ts", "action", "token"), history)
+    return found.groupBy("action", "code", local_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("count"))
+
+
 def instrument_aliases_job(spark: SparkSession, root: str) -> DataFrame:
     """The alias lookup built from the stock dimension."""
     return resolve.instrument_aliases(table(spark, root, "instruments"))
