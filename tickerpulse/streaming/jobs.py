@@ -25,15 +25,7 @@ from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS, hour_of, local
 from tickerpulse.operators import envelopes, extract, follows, heat, heat_store, ingest, offsets, resolve, sinks
 from tickerpulse.sources import relay
 from tickerpulse.sources.tables import SCHEMAS
-from tickerpulse.streaming.runner import run_to_completion, start_stream
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
-                 partition_by: tuple[str, ...] = ()) -> None:
-    """Replay-safe write of one batch's rows under ``batch_id``."""
-    (df.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", *partition_by).format(fmt).save(path))
+from tickerpulse.streaming.runner import run_to_completion, start_stream, write_batch
 
 
 def land_feed(df: DataFrame, path: str, by: str = "arrival", offset_hours: int = BUSINESS_OFFSET_HOURS,
@@ -76,9 +68,9 @@ def run_extract_hits(spark: SparkSession, landed: str, rules_df: DataFrame, allo
         h = extract.extract_hits(clicks.select("ad", "ts", "host", "uri", "srcip", "arrival"), rules)
         keyed = extract.with_hit_key(h, prefix=f"{batch_id}-").select(
             "ad", "ts", "srcip", "token", "rule_id", "action", "hit_key").persist()
-        _write_batch(keyed, f"{out}/hits", batch_id)
+        write_batch(keyed, f"{out}/hits", batch_id)
         value = envelopes.hit_value(F.col("token"), F.col("ts"), F.col("rule_id"))
-        _write_batch(keyed.select(F.col("hit_key").alias("key"),
+        write_batch(keyed.select(F.col("hit_key").alias("key"),
                                   envelopes.keyed_message("hits", 1, F.col("hit_key"), value).alias("value")),
                      f"{out}/messages", batch_id)
         kept = ingest.keep_allowed_hosts(clicks, hosts)
@@ -86,7 +78,7 @@ def run_extract_hits(spark: SparkSession, landed: str, rules_df: DataFrame, allo
             [F.col(c).cast("string") if c != "ts" else F.unix_millis("ts").cast("string")
              for c in ("ad", "ts", "host", "uri", "referrer", "ua", "cookie")],
             F.col("keyword"), F.pmod(F.xxhash64("ad", "ts", "uri"), F.lit(500)).cast("int")).alias("envelope"))
-        _write_batch(packed, f"{out}/relay", batch_id)
+        write_batch(packed, f"{out}/relay", batch_id)
         keyed.unpersist()
 
     stream = read_landed(spark, landed, "click_log")
@@ -141,9 +133,9 @@ def _heat_writer(spark: SparkSession, rules_df: DataFrame, instruments_path: str
         future = (F.col("action") == "search") & (minute_of("ts") > minute_of("arrival"))
         inc = heat.minute_heat(ev.where(~future)).persist()
         heat_store.add_batch(inc, f"{out}/heat", batch_id, offset_hours)
-        _write_batch(heat.bucket_totals(inc), f"{out}/minute_totals", batch_id)
-        _write_batch(heat.freshness(inc), f"{out}/freshness", batch_id)
-        _write_batch(batch_message(inc, batch_id, offset_hours), f"{out}/messages", batch_id)
+        write_batch(heat.bucket_totals(inc), f"{out}/minute_totals", batch_id)
+        write_batch(heat.freshness(inc), f"{out}/freshness", batch_id)
+        write_batch(batch_message(inc, batch_id, offset_hours), f"{out}/messages", batch_id)
         inc.unpersist()
 
     return add
@@ -165,7 +157,7 @@ def run_bus_heat(spark: SparkSession, messages: DataFrame, rules_df: DataFrame,
         clicks = relay.bus_clicks(new)
         add(clicks.where("usable").select("ad", "ts", "host", "uri", "arrival"),
             new.select(F.max(local_date("arrival", offset_hours))).first()[0], batch_id)
-        _write_batch(clicks.where("NOT usable").select(*batch.columns), f"{out}/rejects", batch_id)
+        write_batch(clicks.where("NOT usable").select(*batch.columns), f"{out}/rejects", batch_id)
         offsets.record(new, f"{out}/offsets", batch_id)
         new.unpersist()
 
@@ -230,16 +222,16 @@ def run_relay_archive(spark: SparkSession, landed: str, out: str, checkpoint: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = unseen(batch.drop("land_day"), batch_id).persist()
-        _write_batch(lines.select("offset", "slot"), seen, batch_id, partition_by=("slot",))
+        write_batch(lines.select("offset", "slot"), seen, batch_id, partition_by=("slot",))
         rows = ingest.archive_rows(relay.parse_valid(lines)).persist()
         text = rows.select(F.concat_ws("\t", F.col("offset").cast("string"),
                                        F.unix_millis("ts").cast("string"), *ARCHIVE_FIELDS).alias("value"),
                            "day", "hour", "has_keyword")
-        _write_batch(text.drop("has_keyword"), f"{out}/archive", batch_id, fmt="text",
+        write_batch(text.drop("has_keyword"), f"{out}/archive", batch_id, fmt="text",
                      partition_by=("day", "hour"))
-        _write_batch(text.where("has_keyword").drop("has_keyword"), f"{out}/keywords", batch_id, fmt="text",
+        write_batch(text.where("has_keyword").drop("has_keyword"), f"{out}/keywords", batch_id, fmt="text",
                      partition_by=("day", "hour"))
-        _write_batch(ingest.ingest_quality(lines), f"{out}/ingest_counts", batch_id)
+        write_batch(ingest.ingest_quality(lines), f"{out}/ingest_counts", batch_id)
         rows.unpersist()
         lines.unpersist()
 
@@ -277,8 +269,8 @@ def run_hourly_follows(spark: SparkSession, landed: str, instruments: DataFrame,
         pages = batch.drop("land_day")
         f = (follows.page_codes(pages).join(listed, "code", "left_semi")
              .groupBy("code", hour_of("ts").alias("hour")).agg(F.count(F.lit(1)).alias("count")))
-        _write_batch(f, f"{out}/follow_increments", batch_id)
-        _write_batch(follows.snapshot_counts(pages), f"{out}/pages_scanned", batch_id)
+        write_batch(f, f"{out}/follow_increments", batch_id)
+        write_batch(follows.snapshot_counts(pages), f"{out}/pages_scanned", batch_id)
 
     stream = read_landed(spark, landed, "page_snapshots")
     if processing_time:
@@ -350,7 +342,7 @@ def run_daily_from_messages(spark: SparkSession, messages: str, out: str, checkp
         parts = (m.select("action", local_date("minute", offset_hours).alias("day"), entries.alias("e"))
                  .groupBy("action", "day", F.col("e.code").alias("code"))
                  .agg(F.sum("e.value").alias("count")))
-        _write_batch(parts, f"{out}/daily_increments", batch_id)
+        write_batch(parts, f"{out}/daily_increments", batch_id)
         batch_newest = m.select(F.max(local_date("minute", offset_hours))).first()[0]
         previous = read_pointer(batch_id)
         newest = max(d for d in (previous, batch_newest) if d is not None) if (previous or batch_newest) else None
@@ -420,9 +412,9 @@ def run_batch_total_deltas(spark: SparkSession, landed: str, rules_df: DataFrame
                   .select("action", "code", F.coalesce("cur", F.lit(0)).alias("count"),
                           (F.coalesce("cur", F.lit(0)) - F.coalesce("prev", F.lit(0))).alias("delta"),
                           F.lit(prev_id).cast("bigint").alias("previous_batch")))
-        _write_batch(deltas, f"{out}/deltas", batch_id)
-        _write_batch(totals, path, batch_id)
-        _write_batch(spark.createDataFrame([(True,)], "filled boolean"), pointer, batch_id)
+        write_batch(deltas, f"{out}/deltas", batch_id)
+        write_batch(totals, path, batch_id)
+        write_batch(spark.createDataFrame([(True,)], "filled boolean"), pointer, batch_id)
         totals.unpersist()
 
     stream = read_landed(spark, landed, "click_log", files_per_batch)
