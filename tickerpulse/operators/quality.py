@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.timecols import (BUSINESS_OFFSET_HOURS, hour_of, local_date, minute_of,
+from tickerpulse.functions.timecols import (BUSINESS_OFFSET_HOURS, hour_of, local_date, local_instant, minute_of,
                                             month_of_date, ts_lit)
 from tickerpulse.operators import resolve
 
@@ -144,16 +145,15 @@ def visit_minute_heat(scored: DataFrame, instruments: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def backfill_visits(scored: DataFrame, instruments: DataFrame, first: dt.date, last: dt.date,
-                    max_level: int | None = 2,
-                    offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
-    """Minute visit heat rebuilt from stored hits of business days [first, last]."""
-    zone = dt.timezone(dt.timedelta(hours=offset_hours))
-    start = dt.datetime(first.year, first.month, first.day, tzinfo=zone)
-    end = dt.datetime(last.year, last.month, last.day, tzinfo=zone) + dt.timedelta(days=1)
-    kept = filter_level(scored.where((F.col("ts") >= ts_lit(start)) & (F.col("ts") < ts_lit(end))),
-                        max_level)
-    return visit_minute_heat(kept, instruments)
+def backfill_visits(scored: DataFrame, instruments: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
+                    max_level: int | None = 2, offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
+    """Minute visit heat rebuilt from stored hits of business days [first, last]; without a bound, from all on that side."""
+    at = lambda day: ts_lit(local_instant(day.year, day.month, day.day, offset_hours=offset_hours))
+    if first is not None:
+        scored = scored.where(F.col("ts") >= at(first))
+    if last is not None:
+        scored = scored.where(F.col("ts") < at(last + dt.timedelta(days=1)))
+    return visit_minute_heat(filter_level(scored, max_level), instruments)
 
 
 def fuzzy_events(scored: DataFrame, instruments: DataFrame) -> DataFrame:

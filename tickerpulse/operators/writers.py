@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.timecols import local_stamp
 from tickerpulse.operators import alerts as alert_ops
 
 
@@ -84,8 +85,12 @@ def write_export_shards(export: DataFrame, path: str) -> None:
 
 
 def deliver_alerts(alerts: DataFrame, path: str) -> DataFrame:
-    """Append the raised alerts to the notifier table and return the largest delta per action."""
-    alerts.where("alert").write.mode("append").parquet(f"{path}/notifier")
+    """Write the raised alerts to the notifier table and return the largest delta per action.
+
+    The table has a folder for each hour, so delivering an hour again replaces its alerts.
+    """
+    (alerts.where("alert").withColumn("slot", local_stamp("hour", "yyyyMMddHHmm")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(f"{path}/notifier"))
     largest = alert_ops.largest_deltas(alerts)
     largest.write.mode("overwrite").parquet(f"{path}/largest")
     return largest

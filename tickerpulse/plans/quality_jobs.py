@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.timecols import local_date, ts_lit
-from tickerpulse.operators import audience, heat, quality, resolve, sinks, traffic_levels
+from tickerpulse.operators import audience, day_store, heat, quality, resolve, sinks, traffic_levels
 from tickerpulse.plans.common import hits, minute_heat, region_of, table, utc8
-from tickerpulse.session import materialize
+from tickerpulse.session import materialize, new_run_dir
 from tickerpulse.sources import logs
 from tickerpulse.sources.tables import SCHEMAS
 
+VISIT_HEAT = "code string, minute timestamp, count bigint"
+
 
 def scored(spark: SparkSession, root: str) -> DataFrame:
     """Scored hits of the folder."""
@@ -85,14 +87,27 @@ def corrected_visit_heat_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.discount_heat(daily, shares)
 
 
-def visit_heat_backfill_job(spark: SparkSession, root: str, first: dt.date | None = None,
-                            last: dt.date | None = None) -> DataFrame:
-    """Minute visit heat of normal traffic rebuilt for a date range (default: whole span)."""
-    s = scored(spark, root).select("ts", "token", "rule_id", "level")
-    if first is None or last is None:
-        span = s.select(F.min(local_date("ts")).alias("a"), F.max(local_date("ts")).alias("b")).first()
-        first, last = first or span.a, last or span.b
-    return quality.backfill_visits(s, table(spark, root, "instruments"), first, last, max_level=2)
+def visit_heat_backfill_job(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Minute visit heat of normal traffic rebuilt for a date range (default: all days) in a new heat table."""
+    hits = scored(spark, root).select("ts", "token", "rule_id", "level")
+    store = new_run_dir(spark, "visit-heat")
+    return backfill_visit_heat(spark, hits, table(spark, root, "instruments"), store, first, last).drop("day")
+
+
+def backfill_visit_heat(spark: SparkSession, hits: DataFrame, instruments: DataFrame, store: str,
+                        first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Rebuild the visit heat of some days in the heat table at ``store`` (``operators.day_store``); returns the table.
+
+    The minutes that the hits still hold replace those in the table, other minutes of these
+    days stay, and other days are neither read nor written. ``hits`` may be a table kept by
+    day (``sources.logs.read_period``), of which only the days asked for are read; days that
+    never landed are skipped. A rerun gives the same table.
+    """
+    rebuilt = materialize(quality.backfill_visits(hits, instruments, first, last).withColumn("day", local_date("minute")))
+    days = [r.day for r in rebuilt.select("day").distinct().collect()]
+    replaced = sinks.replace_counts(day_store.read_days(spark, store, VISIT_HEAT, days), rebuilt, ["code", "minute"])
+    day_store.replace_days(replaced, store, days)
+    return day_store.read_days(spark, store, VISIT_HEAT)
 
 
 def additive_heat_supply_job(spark: SparkSession, root: str) -> DataFrame:

@@ -69,19 +69,3 @@ def run_relay_pack_roundtrip(spark: SparkSession, root: str, out: str) -> None:
     result = materialize(ingest_jobs.unpacked_relay(spark, root))
     result.where("ok").drop("envelope").write.mode("overwrite").parquet(f"{out}/unpacked")
     result.where("NOT ok").select("offset", "envelope").write.mode("overwrite").parquet(f"{out}/rejects")
-
-
-def run_visit_backfill(spark: SparkSession, hits: DataFrame, instruments: DataFrame, heat_table: DataFrame,
-                       first, last, out: str) -> DataFrame:
-    """Rebuild minute visit heat of business days first..last from stored hits of normal
-    traffic and write the heat table with those keys replaced (other keys unchanged).
-
-    ``hits`` may be a date-partitioned read (``sources.logs.read_period``), so only the
-    requested days' files are read and days that never landed are skipped. The result
-    goes to ``out`` (a new folder), so rerunning gives the same table.
-    """
-    from tickerpulse.operators import quality, sinks
-    rebuilt = quality.backfill_visits(hits, instruments, first, last, max_level=2)
-    replaced = sinks.replace_counts(heat_table.select("code", "minute", "count"), rebuilt, ["code", "minute"])
-    replaced.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)

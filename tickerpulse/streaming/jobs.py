@@ -268,20 +268,22 @@ def run_hourly_follows(spark: SparkSession, landed: str, instruments: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.drop("land_day")
         f = (follows.page_codes(pages).join(listed, "code", "left_semi")
-             .groupBy("code", hour_of("ts").alias("hour")).agg(F.count(F.lit(1)).alias("count")))
-        write_batch(f, f"{out}/follow_increments", batch_id)
+             .groupBy("code", hour_of("ts").alias("hour")).agg(F.count(F.lit(1)).alias("count"))).persist()
         write_batch(follows.snapshot_counts(pages), f"{out}/pages_scanned", batch_id)
+        if not f.isEmpty():
+            write_batch(f, f"{out}/follow_increments", batch_id)
+            publish_follow_views(spark, out)
+        f.unpersist()
 
     stream = read_landed(spark, landed, "page_snapshots")
     if processing_time:
         return start_stream(stream, handle, checkpoint, "hourly_follows", processing_time)
     run_to_completion(stream, handle, checkpoint, "hourly_follows")
-    publish_follow_views(spark, out)
     return follows.follow_deltas(follow_counts(spark, out))
 
 
 def publish_follow_views(spark: SparkSession, out: str) -> None:
-    """Write the hourly totals, hottest stock per hour and month table of deltas after a run."""
+    """Write the hourly totals, hottest stock per hour and month table of deltas after a batch."""
     for name, view in follow_views(spark, out).items():
         view.write.mode("overwrite").parquet(f"{out}/views/{name}")
 
