@@ -7,7 +7,7 @@ quotes and its user as ``['userid'] = '<digits>'``. Codes are pulled out with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.timecols import BUSINESS_OFFSET_HOURS, hour_of, local_date
@@ -99,3 +99,28 @@ def follow_gains(follow: DataFrame, offset_hours: int = BUSINESS_OFFSET_HOURS) -
     grain = (F.when(F.col("gid") == 0, "code_hour").when(F.col("gid") == 1, "hour")
              .when(F.col("gid") == 2, "code_day").otherwise("day"))
     return out.select(grain.alias("grain"), "code", "hour", "day", "gain")
+
+
+def portfolio_changes(snapshots: DataFrame, instruments: DataFrame, offset_hours: int = BUSINESS_OFFSET_HOURS) -> DataFrame:
+    """Pages that added or dropped a stock per business day, and the users who then have it.
+
+    Each page is compared with the same user's page before it; pages without content or user
+    are left out. A day's pages of a user are compared first, then each day's first page with
+    the last one of the user's day before, so a user with very many pages is not one task's.
+    """
+    page = F.struct("ts", "snapshot")
+    codes = F.regexp_extract_all("content", F.lit(QUOTED_CODE), 1)
+    named = (snapshots.select("snapshot", "ts", user_id().alias("user"), F.array_distinct(codes).alias("codes"))
+             .where(F.col("user").isNotNull()).withColumn("day", local_date("ts", offset_hours)))
+    in_day = Window.partitionBy("user", "day").orderBy("ts", "snapshot")
+    pages = named.select("user", "day", "codes", F.lag("codes").over(in_day).alias("before"))
+    ends = named.groupBy("user", "day").agg(F.min_by("codes", page).alias("codes"), F.max_by("codes", page).alias("last"))
+    over_days = F.lag("last").over(Window.partitionBy("user").orderBy("day"))
+    firsts = ends.select("user", "day", "codes", F.coalesce(over_days, F.array().cast("array<string>")).alias("before"))
+    compared = pages.where(F.col("before").isNotNull()).unionByName(firsts)
+    changes = F.concat(F.transform(F.array_except("codes", "before"), lambda c: F.struct(c.alias("code"), F.lit(1).alias("change"))),
+                       F.transform(F.array_except("before", "codes"), lambda c: F.struct(c.alias("code"), F.lit(-1).alias("change"))))
+    daily = (compared.select("day", F.inline(changes)).join(resolve.listed_codes(instruments), "code", "left_semi")
+             .groupBy("code", "day").agg(F.count_if(F.col("change") > 0).alias("added"), F.count_if(F.col("change") < 0).alias("dropped")))
+    so_far = F.sum(F.col("added") - F.col("dropped")).over(Window.partitionBy("code").orderBy("day"))
+    return daily.select("day", "code", "added", "dropped", so_far.alias("followers"))

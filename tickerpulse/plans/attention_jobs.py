@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerpulse.operators import attention, follows
-from tickerpulse.plans.common import hits, minute_heat, table
+from tickerpulse.operators import attention, audience, follows
+from tickerpulse.plans.common import hits, minute_heat, resolved_clicks, table
 from tickerpulse.plans.heat_jobs import attach_sectors_job
 
 
@@ -19,6 +19,21 @@ def unresolved_searches_job(spark: SparkSession, root: str) -> DataFrame:
     return attention.unresolved_searches(hits(spark, root, max_token_chars=None), table(spark, root, "instruments"))
 
 
+def stock_audience_job(spark: SparkSession, root: str) -> DataFrame:
+    """The people behind each stock's clicks: subscribers per day and week, and those new to the stock."""
+    return audience.stock_audience(resolved_clicks(spark, root).select("ad", "code", "ts"))
+
+
+def search_conversion_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many searches for a stock lead the same subscriber to its page within half an hour."""
+    return audience.search_conversion(resolved_clicks(spark, root))
+
+
+def portfolio_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stocks that users add to and drop from their portfolio pages, and how many follow them."""
+    return follows.portfolio_changes(table(spark, root, "page_snapshots"), table(spark, root, "instruments"))
+
+
 def tagged_news(spark: SparkSession, root: str) -> DataFrame:
     """Articles of the folder with the listed stocks their tags name."""
     return attention.tagged_news(*(table(spark, root, t) for t in ("news_articles", "news_tags", "instruments")))
