@@ -62,3 +62,30 @@ def test_extract_hits_drops_empty_and_long_tokens(spark):
     toks = {(r.uri, r.token) for r in extract.extract_hits(df, RULES).collect()}
     assert ("//", "") not in toks and all(len(t) <= 6000 for _, t in toks)
     assert ("/600002/x.html", "600002") in toks
+
+
+def test_fixed_texts_stand_in_every_match():
+    cases = {  # pattern: its fixed texts, and strings that it matches
+        r"api.site\.example.*q=(\d{6})": ({"api", "site.example", "q="}, ["api_site.example/q=600000"]),
+        r"ab?c+d*e{0,2}f{1}g": ({"a", "c", "g"}, ["acfg", "abccddfg"]),
+        r"x(yz|w)?[)(\]a]v\)": ({"x", "v)"}, ["x(v)", "xyz]v)", "xav)"]),
+        r"s([^&)]*)&t": ({"s", "&t"}, ["sabc&t"]),
+        r"one|two": (set(), ["one", "two"]),
+        r"(?i)Case": (set(), ["case"]),
+        r"\Qa.b\E": (set(), []),
+        r"p\?q\w/": ({"p?q", "/"}, ["p?q1/"]),
+        r"": (set(), ["anything"]),
+    }
+    for pattern, (want, strings) in cases.items():
+        assert R.fixed_texts(pattern) == want, pattern
+        for s in strings:
+            assert re.search(pattern, s) and all(t in s for t in want)
+
+
+def test_fixed_texts_of_the_url_rules(sf):
+    import brute
+    rules = [R.Rule(i, a, p.pattern) for i, a, p in brute.compiled_rules(sf)]
+    texts = R.tell_tales(rules)
+    assert all(texts) and texts.count("example") <= 1
+    for url in {brute.url(r) for r in brute.rows(sf, "click_log")}:
+        assert all(text in url for r, text in zip(rules, texts) if re.search(r.pattern, url, re.ASCII))

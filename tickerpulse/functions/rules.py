@@ -19,6 +19,8 @@ built with the Column API only when a pattern contains a quote character.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +54,50 @@ def url_string(host: str = "host", uri: str = "uri") -> Column:
     return F.concat(F.coalesce(F.col(host), F.lit("")), F.coalesce(F.col(uri), F.lit("")))
 
 
+# ------------------------------------------------------------ required text
+
+def fixed_texts(pattern: str) -> set[str]:
+    """Texts that every match of ``pattern`` contains; none where that is not plain to see.
+
+    Only characters outside groups and classes count, and none that may be left out.
+    """
+    if re.search(r"\(\?[a-z]*[ix]|\\[QEkx0]|\\u|\\c|\\p", pattern):
+        return set()
+    found, run, at, depth, in_class = set(), "", 0, 0, 0
+    while at < len(pattern):
+        c, escaped = pattern[at], pattern[at] == "\\"
+        if escaped:
+            at += 1
+            c = pattern[at:at + 1]
+        at += 1
+        if in_class or depth or not escaped and c in "([":
+            if not escaped:
+                in_class += {"[": 1, "]": -1}.get(c, 0) if in_class or c == "[" else 0
+                depth += {"(": 1, ")": -1}.get(c, 0) if not in_class else 0
+            found, run = found | {run}, ""
+        elif not escaped and c == "|":
+            return set()
+        elif c not in ".^$?*+{}" + ")]" and not escaped or escaped and not c.isalnum():
+            run += c
+        else:
+            if not escaped and c in "?*{":  # the character before may be missing
+                run = run[:-1]
+            found, run = found | {run}, ""
+            if not escaped and c == "{":
+                at = pattern.find("}", at) + 1 or len(pattern)
+    return (found | {run}) - {""}
+
+
+def tell_tales(rules: list[Rule]) -> list[str | None]:
+    """For each rule, a text that all its matches contain and that fewest other rules share, if it has one.
+
+    Looking for it is much faster than trying the pattern, and most clicks are none of the rule's.
+    """
+    texts = [fixed_texts(r.pattern) for r in rules]
+    shared = Counter(t for found in texts for t in found)
+    return [min(found, key=lambda t: (shared[t], -len(t), t), default=None) for found in texts]
+
+
 # ------------------------------------------------------------ SQL expression form
 
 def _sql_text(spark: SparkSession, value: str) -> str | None:
@@ -62,13 +108,26 @@ def _sql_text(spark: SparkSession, value: str) -> str | None:
     return f"'{value}'" if plain else f"r'{value}'"
 
 
+def _sql_found(spark: SparkSession, col: str, rules: list[Rule]) -> list[str] | None:
+    """SQL conditions for ``col`` to match each rule, or None if a pattern has no SQL form."""
+    out = []
+    for r, text in zip(rules, tell_tales(rules)):
+        pattern, text = _sql_text(spark, r.pattern), _sql_text(spark, text)
+        if pattern is None:
+            return None
+        out.append((f"contains(`{col}`, {text}) AND " if text else "") + f"`{col}` RLIKE {pattern}")
+    return out
+
+
 def _sql_chain(spark: SparkSession, col: str, ordered: list[Rule]) -> Column | None:
-    branches = []
-    for r in ordered:
+    conditions, branches = _sql_found(spark, col, ordered), []
+    if conditions is None:
+        return None
+    for r, found in zip(ordered, conditions):
         pat, act = _sql_text(spark, r.pattern), _sql_text(spark, r.action)
         if pat is None or act is None:
             return None
-        branches.append(f"WHEN `{col}` RLIKE {pat} THEN named_struct('rule_id', {r.rule_id}, "
+        branches.append(f"WHEN {found} THEN named_struct('rule_id', {r.rule_id}, "
                         f"'token', regexp_extract(`{col}`, {pat}, 1), 'action', {act})")
     if not branches:
         return F.lit(None).cast("struct<rule_id:int,token:string,action:string>")
@@ -76,22 +135,18 @@ def _sql_chain(spark: SparkSession, col: str, ordered: list[Rule]) -> Column | N
 
 
 def _sql_any(spark: SparkSession, col: str, rules: list[Rule]) -> Column | None:
-    pats = [_sql_text(spark, r.pattern) for r in rules]
-    if any(p is None for p in pats):
+    found = _sql_found(spark, col, rules)
+    if found is None:
         return None
-    if not pats:
-        return F.lit(False)
-    return F.expr(" OR ".join(f"`{col}` RLIKE {p}" for p in pats))
+    return F.expr(" OR ".join(f"({c})" for c in found)) if found else F.lit(False)
 
 
 def _sql_all(spark: SparkSession, col: str, rules: list[Rule]) -> Column | None:
-    pats = [_sql_text(spark, r.pattern) for r in rules]
-    if any(p is None for p in pats):
+    found = _sql_found(spark, col, rules)
+    if found is None:
         return None
-    if not pats:
-        return F.array().cast("array<int>")
-    ids = ", ".join(f"CASE WHEN `{col}` RLIKE {p} THEN {r.rule_id} END" for p, r in zip(pats, rules))
-    return F.expr(f"array_compact(array({ids}))")
+    ids = ", ".join(f"CASE WHEN {c} THEN {r.rule_id} END" for r, c in zip(rules, found))
+    return F.expr(f"array_compact(array({ids}))") if found else F.array().cast("array<int>")
 
 
 # ------------------------------------------------------------- Column API form
