@@ -164,29 +164,19 @@ def resolve_fuzzy(hits: DataFrame, instruments: DataFrame, token: str = "token",
                   action: str = "action", exclude: tuple[str, ...] = INDEX_CODES) -> DataFrame:
     """Add ``code`` per resolved stock: searches fan out, visits need an equal code.
 
-    Search tokens are first reduced to distinct (family, needle) values, so
-    the containment check runs once per distinct token, not once per hit.
+    One join of the hits with the gram index, in which a listed code is the only gram of
+    its own family for visits. The index is bounded by the stock dimension, so a popular
+    search word does not gather its hits in one task.
     """
-    t = F.col(token)
-    visits = hits.where(F.col(action) == "visit").join(
-        listed_codes(instruments, exclude).withColumnRenamed("code", "__code"),
-        t == F.col("__code")).withColumnRenamed("__code", "code")
-
-    searches = (hits.where(F.col(action) == "search")
-                .withColumn("__family", _fuzzy_family(t))
-                .where(F.col("__family").isNotNull())
-                .withColumn("__needle", _fuzzy_needle(t, F.col("__family"))))
-    needles = searches.select("__family", "__needle").distinct()
-    gram_len = (F.when(F.col("__family") == "digit", GRAM["digit"])
-                .when(F.col("__family") == "percent", GRAM["percent"])
-                .otherwise(GRAM["letter"]))
-    probes = needles.withColumn("__gram", F.substring(F.col("__needle"), F.lit(1), gram_len))
-    index = fuzzy_index(instruments, exclude)
-    matches = (probes.join(index, (probes["__family"] == index["family"]) &
-                           (probes["__gram"] == index["gram"]))
-               .where(F.col("alias").contains(F.col("__needle")))
-               .select("__family", "__needle", F.col("code").alias("__code"))
-               .distinct())
-    resolved = (searches.join(matches, ["__family", "__needle"])
-                .drop("__family", "__needle").withColumnRenamed("__code", "code"))
-    return visits.unionByName(resolved)
+    t, family, needle = F.col(token), F.col("__family"), F.col("__needle")
+    is_visit = F.col(action) == "visit"
+    keyed = hits.withColumn("__family", F.when(is_visit, "listed").when(F.col(action) == "search", _fuzzy_family(t))).withColumn(
+        "__needle", F.when(is_visit, t).otherwise(_fuzzy_needle(t, family)))
+    gram = needle
+    for name, length in GRAM.items():
+        gram = F.when(family == name, F.substring(needle, 1, length)).otherwise(gram)
+    codes = listed_codes(instruments, exclude).select(F.lit("listed").alias("family"), F.col("code").alias("gram"), F.col("code").alias("alias"), "code")
+    index = (fuzzy_index(instruments, exclude).unionByName(codes)
+             .groupBy("family", "gram", F.col("code").alias("__code")).agg(F.collect_set("alias").alias("aliases")))
+    found = keyed.join(index, (family == F.col("family")) & (gram == F.col("gram")))
+    return found.where(F.exists("aliases", lambda a: a.contains(needle))).select(*hits.columns, F.col("__code").alias("code"))
