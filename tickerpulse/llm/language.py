@@ -96,7 +96,7 @@ def fit(docs: DataFrame, per_lang: int = 4_000) -> LanguageModel:
     """
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
     share = labelled.groupBy("lang").agg((F.lit(float(per_lang)) / F.count("*")).alias("share"))
-    sample = (labelled.join(share, "lang")
+    sample = (labelled.join(F.broadcast(share), "lang")  # as few rows as the model has languages
               .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("text", "lang"))
     counts = sample.mapInPandas(_count, "lang string, at long, n double").groupBy("lang", "at").agg(
         F.sum("n").alias("n")).toPandas()
@@ -128,17 +128,19 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     gains = np.cumsum(np.vstack([np.zeros(k), scores - scores[:, [best]]]), axis=0)
     if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty / 2:
         return np.full(n, best)
-    total, back = scores[0].copy(), np.zeros((n, k), np.int16)
-    for i in range(1, n):
-        top = int(total.argmax())
-        stay = total >= total[top] - penalty
-        back[i] = np.where(stay, np.arange(k), top)
-        total = np.where(stay, total, total[top] - penalty) + scores[i]
-    path = np.empty(n, int)
-    path[-1] = total.argmax()
-    for i in range(n - 1, 0, -1):
-        path[i - 1] = back[i][path[i]]
-    return path
+    # Plain lists: for a handful of languages they are ten times faster than arrays.
+    total, *rest = scores.tolist()
+    back = []
+    for row in rest:
+        top = max(total)
+        change = top - penalty
+        best = total.index(top)
+        back.append([j if t >= change else best for j, t in enumerate(total)])
+        total = [(t if t >= change else change) + s for t, s in zip(total, row)]
+    path = [total.index(max(total))]
+    for came_from in reversed(back):
+        path.append(came_from[path[-1]])
+    return np.array(path[::-1])
 
 
 def label_texts(texts: list[str | None], model: LanguageModel, penalty: float) -> list[tuple]:
