@@ -8,6 +8,8 @@ them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,28 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(*(named.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields)))
 
 
+def _placeholder(kind: Column) -> Column:
+    """``<|kind|>``, with a sign more where that would be a control string."""
+    name = F.regexp_replace(kind, "[^A-Za-z0-9_]", "_")
+    taken = F.concat(F.lit("<|"), name, F.lit("|>")).isin(TURN, TEXT, END)
+    return F.concat(F.lit("<|"), name, F.when(taken, "_").otherwise(""), F.lit("|>"))
+
+
+def _content(parts: Column, is_text: Callable[[Column], Column]) -> Column:
+    """Texts and placeholders of a message in their order.
+
+    Texts that follow each other are escaped as one, or their pieces could add up to a control string.
+    """
+    def add(so_far: Column, part: Column) -> Column:
+        text = F.concat(so_far["text"], F.when(is_text(part), F.coalesce(part["text"], F.lit(""))).otherwise(""))
+        closed = F.concat(so_far["done"], escape(so_far["text"]), _placeholder(part["kind"]))
+        return F.when(is_text(part), F.struct(so_far["done"].alias("done"), text.alias("text"))).otherwise(
+            F.struct(closed.alias("done"), F.lit("").alias("text")))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, nothing, add, lambda end: F.concat(end["done"], escape(end["text"])))
+
+
 def format_chats(messages: DataFrame, patch: int = 28, tokens_per_second: float = 25.0, tokens_per_page: int = 1024) -> DataFrame:
     """One row for each conversation of ``messages`` (conv_id, turn, role, parts of type ``PART``).
 
@@ -39,19 +63,18 @@ def format_chats(messages: DataFrame, patch: int = 28, tokens_per_second: float
     its seconds, documents by their pages, at least one; ``attachment_tokens`` is their sum.
     ``loss`` holds the trained spans, all content of assistant turns: the turn, and start
     and length in characters within that turn. Null parts, texts and roles are empty; a part
-    of unknown kind becomes a placeholder of that kind with one token.
+    of unknown kind becomes a placeholder of that kind with one token; kinds named like a
+    control string (``turn``, ``end``) get a ``_`` behind their name.
     """
     part_count = lambda p: F.greatest(F.lit(1), F.coalesce(
         F.when(p["kind"] == "image", F.ceil(p["width"] / patch) * F.ceil(p["height"] / patch))
         .when(p["kind"] == "audio", F.ceil(p["seconds"] * tokens_per_second))
         .when(p["kind"] == "document", p["pages"].cast("long") * tokens_per_page), F.lit(1))).cast("long")
     is_text = lambda p: F.coalesce(p["kind"], F.lit("text")) == "text"
-    placed = lambda p: F.when(is_text(p), escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(p["kind"], "[^A-Za-z0-9_]", "_"), F.lit("|>")))
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
     turns = messages.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, placed), "").alias("content"),
+        _content(parts, is_text).alias("content"),
         F.transform(F.filter(parts, lambda p: ~is_text(p)), lambda p: F.struct(
             p["kind"].alias("kind"), p["ref"].alias("ref"), part_count(p).alias("tokens"))).alias("attachments"))
     turns = turns.withColumn("head", F.concat(F.lit(TURN), escape("role"), F.lit(TEXT)))
