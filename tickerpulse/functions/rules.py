@@ -194,7 +194,7 @@ def all_matches(s: Column, rules: list[Rule]) -> Column:
 # ------------------------------------------------------------------ DataFrames
 
 def with_url(df: DataFrame, host: str = "host", uri: str = "uri") -> DataFrame:
-    """Rows spread for matching, with the matched string as ``__url``."""
+    """Rows with the matched string as ``__url``."""
     return df.withColumn(URL, url_string(host, uri))
 
 
