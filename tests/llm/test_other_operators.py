@@ -1,6 +1,7 @@
 """Archives, vectors and chats on small made-up rows."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -93,3 +94,13 @@ def test_attachments_become_placeholders(spark):
     assert [(a.turn, a.kind, a.ref, a.tokens) for a in r.attachments] == [
         (0, "image", "a.png", 3), (0, "audio", "b.wav", 50), (0, "document", "c.pdf", 3_072), (0, "image", None, 1)]
     assert r.attachment_tokens == 3_126
+
+
+def test_centroids_of_many_points_fit_in_little_memory():
+    """Distances of all points to all centroids would take 160 MB here."""
+    points = np.random.default_rng(0).normal(size=(20_000, 8))
+    tracemalloc.start()
+    centroids = vector_search.balanced_centroids(points, 1_000, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert centroids.shape == (1_000, 8) and peak < 60_000_000
