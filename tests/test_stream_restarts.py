@@ -8,7 +8,7 @@ from tickerpulse.functions.timecols import minute_of, ts_lit
 from tickerpulse.operators import sinks
 from tickerpulse.plans import common
 from tickerpulse.sources.tables import table_path
-from tickerpulse.streaming import jobs
+from tickerpulse.streaming import jobs, runner
 
 UTC8 = dt.timezone(dt.timedelta(hours=8))
 
@@ -189,3 +189,13 @@ def test_late_messages_reach_their_closed_days(spark, tmp_path):
         jobs.run_daily_from_messages(spark, str(tmp_path / "msgs"), str(tmp_path / "out"), str(tmp_path / "ck"))
     closed = {(r.day.day, r["count"]) for r in spark.read.parquet(str(tmp_path / "out/closed_days")).collect()}
     assert closed == {(3, 6), (4, 4)}
+
+
+def test_folders_get_few_files(spark, tmp_path):
+    """Rows of two hours and two days, spread over 20 tasks, end in one file for each folder."""
+    rows = spark.range(0, 2_000, 1, 20).select(F.col("id").cast("string").alias("value"), (F.col("id") % 2).alias("hour"))
+    runner.write_batch(rows, str(tmp_path / "hours"), 0, partition_by=("hour",))
+    assert len(list((tmp_path / "hours").rglob("part-*"))) == 2
+    assert spark.read.parquet(str(tmp_path / "hours")).count() == 2_000
+    jobs.land_feed(rows.select("value", F.timestamp_seconds(F.col("hour") * 86_400).alias("arrival")), str(tmp_path / "days"))
+    assert len(list((tmp_path / "days").rglob("part-*"))) == 2
