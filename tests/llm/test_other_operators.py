@@ -2,11 +2,13 @@
 
 import hashlib
 import tracemalloc
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import chat_format, vector_search, warc
+from tickerpulse.llm import chat_format, store, vector_search, warc
 
 
 def test_archives_give_back_every_payload(spark, tmp_path):
@@ -104,3 +106,15 @@ def test_centroids_of_many_points_fit_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert centroids.shape == (1_000, 8) and peak < 60_000_000
+
+
+def test_work_tables_go_and_the_result_stays(spark):
+    made = []
+
+    def make():
+        made.append(store.stored(spark.range(5), "inner"))
+        return made[0].where("id > 2")
+    kept = store.stored(spark.range(3), "kept")
+    result = store.stored_alone(spark, make, "result")
+    assert sorted(r.id for r in result.collect()) == [3, 4] and kept.count() == 3
+    assert not Path(urlparse(made[0].inputFiles()[0]).path).exists()
