@@ -118,3 +118,21 @@ def test_alignment_equals_comparison_of_all_tokens(spark, monkeypatch):
     digests = {r.doc_id: r.groups for r in token_alignment.align_tokenizers(docs.where("doc_id < 5"), *files, digest=True).collect()}
     assert len(digests[0]) == 64 and digests[3] == digests[4] == ""
     assert token_alignment.align_tokenizers(docs.limit(0), *files).count() == 0
+
+
+def test_repeated_chunks_are_looked_up_once():
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, key):
+            self.asked += 1
+            return super().__getitem__(key)
+
+    folder = os.environ["TOKENIZER_DIR"]
+    a = token_alignment.ByteLevelVocabulary(open(os.path.join(folder, "byte_bpe_50k.json")).read())
+    b = token_alignment.PieceVocabulary(open(os.path.join(folder, "piece_bpe_32k.model"), "rb").read())
+    block = token_alignment.Block(a, b, token_alignment.marked_ids(max(len(a.tokens), len(b.tokens))))
+    block.numbers = Counted()
+    (chunks, counts, groups), = block.add([" ".join(["again"] * 1_000)], False)
+    assert len(chunks) == 1_000 and counts[0] == 1_000 * len(a.encode(["again"])[0]) and groups.count(";") == 999
+    assert block.numbers.asked == 1
